@@ -59,10 +59,11 @@ def number_within(df: DataFrame, groups: list[str], order: list[Column], name: s
     subtracted.  Null group values form their own group.
     """
     keyed = number_rows(df, [F.col(g).asc_nulls_first() for g in groups] + order, "_g")
-    firsts = keyed.groupBy(*groups).agg(F.min("_g").alias("_g0"))
-    cond = [keyed[g].eqNullSafe(firsts[g]) for g in groups]
+    renamed = {g: f"_grp{i}" for i, g in enumerate(groups)}
+    firsts = keyed.groupBy(*[F.col(g).alias(r) for g, r in renamed.items()]).agg(F.min("_g").alias("_g0"))
+    cond = [F.col(g).eqNullSafe(F.col(r)) for g, r in renamed.items()]
     joined = keyed.join(firsts, cond, "inner")
     return joined.select(
-        *[keyed[c] for c in keyed.columns if c != "_g"],
-        (keyed["_g"] - firsts["_g0"] + 1).cast("int").alias(name),
+        *[c for c in keyed.columns if c != "_g"],
+        (F.col("_g") - F.col("_g0") + 1).cast("int").alias(name),
     )

@@ -235,7 +235,15 @@ def credits_summary_per_student(wh: Warehouse) -> DataFrame:
         F.count_if(F.col("letter") == FAIL_LETTER).alias("failed_attempts"),
         F.count_if(F.col("letter").isNull()).alias("ungraded_attempts"),
     )
-    return per.join(wh.student_dim.select("student_sk", "student_id"), "student_sk").drop("student_sk")
+    return per.join(wh.student_dim.select("student_sk", "student_id"), "student_sk").select(
+        "student_id",
+        "attempts",
+        "credits_taken",
+        "credits_earned",
+        "passed_credits",
+        "failed_attempts",
+        "ungraded_attempts",
+    )
 
 
 def course_grade_distribution(wh: Warehouse) -> DataFrame:
@@ -390,3 +398,270 @@ def course_name_variants(course_dim: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set("course_code")).alias("codes"),
     )
     return g.where((F.size("spellings") > 1) | (F.size("codes") > 1))
+
+
+# ---------------------------------------------------------------- SQL
+# The same reports in DuckDB SQL over the stored tables, used to test the
+# jobs.  Exact half-up rounding of a ratio a/b of integers is written as
+# (2*S*a + b) // (2*b) / S.
+
+_GPA_SUMS = """
+  SELECT f.student_sk,
+         SUM(CAST(f.weighted_points * 100 AS BIGINT)) AS a,
+         SUM(CAST(f.credits_taken AS BIGINT)) * 100 AS b
+  FROM enrollment_fact f JOIN grade_dim g ON f.grade_sk = g.grade_sk
+  WHERE g.passed
+  GROUP BY f.student_sk
+"""
+
+_GPA = "CAST(CASE WHEN b = 0 THEN NULL ELSE ((2 * 1000000 * a + b) // (2 * b)) / 1000000.0 END AS DECIMAL(12,6))"
+
+STUDENT_GPA_SQL = f"""
+WITH sums AS ({_GPA_SUMS})
+SELECT s.student_id, s.student_name, {_GPA} AS gpa
+FROM sums JOIN student_dim s ON s.student_sk = sums.student_sk
+"""
+
+GPA_RANKING_SQL = f"""
+WITH gpa AS ({STUDENT_GPA_SQL}),
+ranked AS (
+  SELECT CAST(row_number() OVER (ORDER BY gpa DESC NULLS LAST, student_id) AS INT) AS rank,
+         student_id, student_name, gpa
+  FROM gpa
+)
+SELECT rank, student_id, student_name, gpa,
+       CASE WHEN gpa IS NULL THEN NULL
+            ELSE CAST(rank AS VARCHAR) || '. ' || student_name || ': ' || format('{{:.2f}}', CAST(gpa AS DOUBLE)) END AS line
+FROM ranked
+"""
+
+COURSE_FAILURE_RATE_SQL = """
+WITH g AS (
+  SELECT min(c.course_name) AS course_name,
+         SUM(CASE WHEN gr.letter = 'E' THEN 1 ELSE 0 END) AS a, COUNT(*) AS b
+  FROM enrollment_fact f
+  JOIN course_dim c ON f.course_sk = c.course_sk
+  JOIN grade_dim gr ON f.grade_sk = gr.grade_sk
+  GROUP BY lower(c.course_name)
+), r AS (
+  SELECT course_name, CAST(((2 * 10000 * a + b) // (2 * b)) / 10000.0 AS DECIMAL(10,4)) AS failure_rate FROM g
+)
+SELECT course_name, failure_rate, CAST(CAST(failure_rate * 100 AS DECIMAL(10,2)) AS VARCHAR) || '%' AS failure_pct
+FROM r
+"""
+
+TERM_GPA_SQL = """
+WITH sums AS (
+  SELECT f.student_sk, f.term_sk,
+         SUM(CAST(f.weighted_points * 100 AS BIGINT)) AS a,
+         SUM(CAST(f.credits_taken AS BIGINT)) * 100 AS b
+  FROM enrollment_fact f JOIN grade_dim g ON f.grade_sk = g.grade_sk
+  WHERE g.passed
+  GROUP BY f.student_sk, f.term_sk
+)
+SELECT s.student_id, t.term_label,
+       CAST(CASE WHEN b = 0 THEN NULL ELSE ((2 * 1000000 * a + b) // (2 * b)) / 1000000.0 END AS DECIMAL(12,6)) AS term_gpa,
+       CAST(b / 100 AS BIGINT) AS passed_credits
+FROM sums JOIN student_dim s ON s.student_sk = sums.student_sk JOIN term_dim t ON t.term_sk = sums.term_sk
+"""
+
+CREDITS_SUMMARY_SQL = """
+SELECT s.student_id,
+       COUNT(*) AS attempts,
+       CAST(SUM(f.credits_taken) AS BIGINT) AS credits_taken,
+       CAST(SUM(f.credits_earned) AS BIGINT) AS credits_earned,
+       CAST(COALESCE(SUM(CASE WHEN g.passed THEN f.credits_taken END), 0) AS BIGINT) AS passed_credits,
+       CAST(SUM(CASE WHEN g.letter = 'E' THEN 1 ELSE 0 END) AS BIGINT) AS failed_attempts,
+       CAST(SUM(CASE WHEN g.grade_sk IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS ungraded_attempts
+FROM enrollment_fact f
+JOIN student_dim s ON s.student_sk = f.student_sk
+LEFT JOIN grade_dim g ON g.grade_sk = f.grade_sk
+GROUP BY s.student_id
+"""
+
+COURSE_GRADE_DISTRIBUTION_SQL = """
+WITH g AS (
+  SELECT c.course_code, gr.letter, COUNT(*) AS attempts
+  FROM enrollment_fact f
+  JOIN course_dim c ON c.course_sk = f.course_sk
+  LEFT JOIN grade_dim gr ON gr.grade_sk = f.grade_sk
+  GROUP BY c.course_code, gr.letter
+)
+SELECT course_code, letter, attempts,
+       CAST(attempts AS DOUBLE) / SUM(attempts) OVER (PARTITION BY course_code) AS share
+FROM g
+"""
+
+COURSE_FAILURE_RATE_BY_TERM_SQL = """
+WITH g AS (
+  SELECT c.course_code, t.term_label, COUNT(*) AS attempts,
+         SUM(CASE WHEN gr.letter = 'E' THEN 1 ELSE 0 END) AS failures
+  FROM enrollment_fact f
+  JOIN course_dim c ON c.course_sk = f.course_sk
+  JOIN term_dim t ON t.term_sk = f.term_sk
+  JOIN grade_dim gr ON gr.grade_sk = f.grade_sk
+  GROUP BY c.course_code, t.term_label
+)
+SELECT course_code, term_label, attempts, CAST(failures AS BIGINT) AS failures,
+       CAST(((2 * 10000 * failures + attempts) // (2 * attempts)) / 10000.0 AS DECIMAL(10,4)) AS failure_rate
+FROM g
+"""
+
+COURSE_ENROLLMENT_BY_TERM_SQL = """
+SELECT c.course_code, t.term_label, COUNT(*) AS attempts, COUNT(DISTINCT f.student_sk) AS students
+FROM enrollment_fact f
+JOIN course_dim c ON c.course_sk = f.course_sk
+JOIN term_dim t ON t.term_sk = f.term_sk
+GROUP BY c.course_code, t.term_label
+"""
+
+ACTIVE_STUDENTS_BY_TERM_SQL = """
+SELECT s.entry_year, t.term_label, COUNT(DISTINCT s.student_id) AS active_students
+FROM enrollment_fact f
+JOIN student_dim s ON s.student_sk = f.student_sk
+JOIN term_dim t ON t.term_sk = f.term_sk
+GROUP BY s.entry_year, t.term_label
+"""
+
+WAREHOUSE_RECONCILIATION_SQL = """
+SELECT (SELECT COUNT(*) FROM student_dim) AS students,
+       (SELECT COUNT(*) FROM course_dim) AS courses,
+       (SELECT COUNT(*) FROM term_dim) AS terms,
+       (SELECT COUNT(*) FROM enrollment_fact) AS facts,
+       (SELECT COUNT(*) FROM enrollment_fact WHERE grade_sk IS NULL) AS null_grade_facts,
+       (SELECT CAST(COALESCE(SUM(credits_taken), 0) AS BIGINT) FROM enrollment_fact) AS sum_taken,
+       (SELECT CAST(COALESCE(SUM(credits_earned), 0) AS BIGINT) FROM enrollment_fact) AS sum_earned,
+       (SELECT CAST(COALESCE(SUM(weighted_points), 0) AS DECIMAL(20,2)) FROM enrollment_fact) AS sum_weighted
+"""
+
+WEIGHTED_POINTS_MISMATCH_SQL = """
+WITH f AS (
+  SELECT f.enrollment_pk, f.weighted_points, f.credits_earned, f.credits_taken,
+         CAST(g.points * f.credits_taken AS DECIMAL(10,2)) AS expected_weighted,
+         CASE WHEN g.passed THEN f.credits_taken ELSE 0 END AS expected_earned
+  FROM enrollment_fact f JOIN grade_dim g ON g.grade_sk = f.grade_sk
+)
+SELECT enrollment_pk,
+       CASE WHEN weighted_points IS DISTINCT FROM expected_weighted AND credits_earned IS DISTINCT FROM expected_earned THEN 'both'
+            WHEN weighted_points IS DISTINCT FROM expected_weighted THEN 'weighted'
+            ELSE 'earned' END AS reason,
+       expected_weighted, weighted_points
+FROM f
+WHERE weighted_points IS DISTINCT FROM expected_weighted OR credits_earned IS DISTINCT FROM expected_earned
+"""
+
+_TIMED = """
+  SELECT s.student_id, c.course_code, t.term_label,
+         t.academic_year * 2 + CASE WHEN t.semester = 'Genap' THEN 1 ELSE 0 END AS term_index,
+         g.points, g.letter, g.passed
+  FROM enrollment_fact f
+  JOIN student_dim s ON s.student_sk = f.student_sk
+  JOIN course_dim c ON c.course_sk = f.course_sk
+  JOIN term_dim t ON t.term_sk = f.term_sk
+"""
+
+REPEATED_ATTEMPTS_SQL = f"""
+WITH f AS ({_TIMED} LEFT JOIN grade_dim g ON g.grade_sk = f.grade_sk)
+SELECT student_id, course_code, COUNT(*) AS attempts,
+       arg_min(term_label, term_index) AS first_term,
+       arg_max(term_label, term_index) AS last_term,
+       max(points) AS best_points
+FROM f GROUP BY student_id, course_code HAVING COUNT(*) >= 2
+"""
+
+TIME_TO_PASS_SQL = f"""
+WITH f AS ({_TIMED} JOIN grade_dim g ON g.grade_sk = f.grade_sk),
+first AS (SELECT student_id, course_code, min(term_index) AS t0 FROM f GROUP BY student_id, course_code),
+flags AS (
+  SELECT f.student_id, f.course_code, fi.t0,
+         bool_or(f.term_index = fi.t0 AND f.letter = 'E') AS first_fail,
+         bool_or(f.term_index = fi.t0 AND f.passed) AS first_pass,
+         min(CASE WHEN f.term_index > fi.t0 AND f.passed THEN f.term_index END) AS t1
+  FROM f JOIN first fi USING (student_id, course_code)
+  GROUP BY f.student_id, f.course_code, fi.t0
+)
+SELECT fl.student_id, fl.course_code,
+       (SELECT any_value(term_label) FROM f WHERE f.student_id = fl.student_id AND f.course_code = fl.course_code AND f.term_index = fl.t0) AS first_term,
+       (SELECT any_value(term_label) FROM f WHERE f.student_id = fl.student_id AND f.course_code = fl.course_code AND f.term_index = fl.t1) AS pass_term,
+       CAST(t1 - t0 AS INT) AS terms_to_pass
+FROM flags fl
+WHERE first_fail AND NOT first_pass AND t1 IS NOT NULL
+"""
+
+_TRANSCRIPT = """
+  SELECT s.student_id, s.student_name,
+         CAST(row_number() OVER (PARTITION BY s.student_id
+                                 ORDER BY t.academic_year, t.semester, c.course_code, f.enrollment_pk) AS INT) AS position,
+         t.term_label, c.course_name, c.credits, g.letter, f.weighted_points
+  FROM enrollment_fact f
+  JOIN student_dim s ON s.student_sk = f.student_sk
+  JOIN term_dim t ON t.term_sk = f.term_sk
+  JOIN course_dim c ON c.course_sk = f.course_sk
+  JOIN grade_dim g ON g.grade_sk = f.grade_sk
+"""
+
+ALL_TRANSCRIPTS_SQL = _TRANSCRIPT
+
+TOP_STUDENT_TRANSCRIPT_SQL = f"""
+WITH ranking AS ({GPA_RANKING_SQL}), rows AS ({_TRANSCRIPT})
+SELECT rows.* FROM rows JOIN ranking ON ranking.student_id = rows.student_id AND ranking.rank = 1
+"""
+
+COURSE_NAME_VARIANTS_SQL = """
+SELECT lower(course_name) AS folded_name,
+       list_sort(list(DISTINCT course_name)) AS spellings,
+       list_sort(list(DISTINCT course_code)) AS codes
+FROM course_dim
+GROUP BY lower(course_name)
+HAVING COUNT(DISTINCT course_name) > 1 OR COUNT(DISTINCT course_code) > 1
+"""
+
+COHORT_GPA_SQL = f"""
+WITH sums AS ({_GPA_SUMS}),
+per AS (
+  SELECT s.entry_year, a, b, {_GPA} AS gpa
+  FROM sums JOIN student_dim s ON s.student_sk = sums.student_sk
+)
+SELECT entry_year, COUNT(*) AS students, CAST(AVG(gpa) AS DOUBLE) AS mean_gpa,
+       CASE WHEN SUM(b) = 0 THEN NULL ELSE CAST(SUM(a) AS DOUBLE) / CAST(SUM(b) AS DOUBLE) END AS pooled_gpa
+FROM per GROUP BY entry_year
+"""
+
+TOP_STUDENTS_PER_COHORT_SQL = f"""
+WITH sums AS ({_GPA_SUMS}),
+per AS (
+  SELECT s.entry_year, s.student_id, {_GPA} AS gpa
+  FROM sums JOIN student_dim s ON s.student_sk = sums.student_sk
+),
+ranked AS (
+  SELECT entry_year,
+         CAST(row_number() OVER (PARTITION BY entry_year ORDER BY gpa DESC NULLS LAST, student_id) AS INT) AS cohort_rank,
+         student_id, gpa
+  FROM per
+)
+SELECT * FROM ranked WHERE cohort_rank <= 10
+"""
+
+CUMULATIVE_GPA_BY_TERM_SQL = """
+WITH per AS (
+  SELECT s.student_id, t.term_label, t.academic_year, t.semester,
+         SUM(CASE WHEN g.passed THEN CAST(f.weighted_points * 100 AS BIGINT) ELSE 0 END) AS a,
+         SUM(CASE WHEN g.passed THEN f.credits_taken ELSE 0 END) AS c,
+         bool_or(g.passed) AS any_passed
+  FROM enrollment_fact f
+  JOIN student_dim s ON s.student_sk = f.student_sk
+  JOIN term_dim t ON t.term_sk = f.term_sk
+  JOIN grade_dim g ON g.grade_sk = f.grade_sk
+  GROUP BY s.student_id, t.term_label, t.academic_year, t.semester
+), run AS (
+  SELECT student_id, term_label,
+         SUM(a) OVER w AS a, SUM(c) OVER w * 100 AS b, SUM(c) OVER w AS c,
+         bool_or(any_passed) OVER w AS passed_yet
+  FROM per
+  WINDOW w AS (PARTITION BY student_id ORDER BY academic_year, semester ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT student_id, term_label,
+       CAST(CASE WHEN NOT passed_yet OR b = 0 THEN NULL ELSE ((2 * 1000000 * a + b) // (2 * b)) / 1000000.0 END AS DECIMAL(12,6)) AS cumulative_gpa,
+       CAST(c AS BIGINT) AS cumulative_credits
+FROM run
+"""

@@ -33,6 +33,16 @@ FILES = T.StructType(
     ]
 )
 
+# The fixed schema of Spark's binaryFile source.
+BINARY_FILE = T.StructType(
+    [
+        T.StructField("path", T.StringType(), False),
+        T.StructField("modificationTime", T.TimestampType(), False),
+        T.StructField("length", T.LongType(), False),
+        T.StructField("content", T.BinaryType(), True),
+    ]
+)
+
 LOAD_SEQ = T.StructType(
     [
         T.StructField("doc_id", T.StringType()),

@@ -2,7 +2,8 @@
 
 Jobs that cut lineage or stage side outputs write under the folder that the
 cluster names in ``spark.checkpoint.dir``; it must be shared storage that every
-executor and the Spark driver can reach.
+executor and the Spark driver can reach.  When the setting is absent, a folder
+inside ``spark.sql.warehouse.dir`` is used instead.
 """
 
 from __future__ import annotations
@@ -44,9 +45,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder on shared storage"
-        )
+        # Unset: use a folder inside the session's table warehouse, which a
+        # cluster keeps on shared storage.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        configured = f"{warehouse}/_gradelake_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
