@@ -15,6 +15,15 @@ COURSE_CODE = r"\A[A-Z]{2}[0-9]{4,6}\z"
 TERM = r"([0-9]{4})/(Gs|Gn)"
 # Leading or trailing Unicode white space.
 EDGE_SPACE = r"(?U)\A\s+|\s+\z"
+# The characters of the Unicode White_Space property: tab to carriage return,
+# space, next line, no-break space, Ogham space mark, en quad to hair space,
+# line separator, paragraph separator, narrow no-break space, medium
+# mathematical space and ideographic space.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 # Credits: ASCII digits only.
 DIGITS = r"\A[0-9]+\z"
 # Grade letter: one or more Unicode letters.

@@ -14,7 +14,7 @@ from gradelake.functions import patterns as P
 
 def strip_space(c: Column) -> Column:
     """Remove leading and trailing Unicode white space (``str.strip``)."""
-    return F.regexp_replace(c, P.EDGE_SPACE, "")
+    return F.btrim(c, F.lit(P.WHITE_SPACE))
 
 
 def clean_cell(c: Column) -> Column:
@@ -52,16 +52,26 @@ def is_letter_grade(c: Column) -> Column:
     return F.coalesce(c.rlike(P.LETTERS), F.lit(False))
 
 
-def header_student_id(text: Column) -> Column:
-    return F.nullif(F.regexp_extract(text, P.HEADER, 1), F.lit(""))
+def header_match(text: Column) -> Column:
+    """The first header match in a document's text ('' when there is none).
 
+    Only this call scans the whole text; the groups are then taken from the
+    short matched string, where the same pattern matches at its start with
+    the same groups.
+    """
+    return F.regexp_extract(text, P.HEADER, 0)
 
-def header_student_name(text: Column) -> Column:
-    """Name from the first header match: stripped, cut before 'SKS Tempuh',
+
+def header_student_id(match: Column) -> Column:
+    return F.nullif(F.regexp_extract(match, P.HEADER, 1), F.lit(""))
+
+
+def header_student_name(match: Column) -> Column:
+    """Name from the header match: stripped, cut before 'SKS Tempuh',
     stripped again.  Null when there is no header, '' for a blank name."""
-    raw = F.regexp_extract(text, P.HEADER, 2)
+    raw = F.regexp_extract(match, P.HEADER, 2)
     cut = F.element_at(F.split(strip_space(raw), P.NAME_END, 2), 1)
-    return F.when(F.regexp_extract(text, P.HEADER, 1) != "", strip_space(cut))
+    return F.when(match != "", strip_space(cut))
 
 
 def entry_year_of(student_id: Column) -> Column:

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,22 +27,36 @@ ID_LIMIT = 20
 WEIGHTED_LIMIT = "999.99"
 
 
+def spread_pages(pages: DataFrame) -> DataFrame:
+    """Hash-partition pages by (doc_id, page_no).
+
+    Copies of a page land in one partition, so removing repeated rows later
+    needs no further shuffle, and the pages of one long document spread over
+    many tasks.
+    """
+    return pages.repartition("doc_id", "page_no")
+
+
 def table_rows(pages: DataFrame) -> DataFrame:
-    """Every row of every table of every page, cells cleaned, copies removed.
+    """Every row of every table of every page, with its position.
 
-    Pages of documents with a decode error carry no tables.  Returns doc_id,
-    page_no, table_no, row_no and cells.
+    Pages of documents with a decode error carry no tables; a null row is an
+    empty one.  Returns doc_id, page_no, table_no, row_no and the raw cells.
     """
     tables = pages.where(F.col("error").isNull() & F.col("page_no").isNotNull()).select(
         "doc_id", "page_no", F.posexplode("tables").alias("table_no", "rows")
     )
     rows = tables.select("doc_id", "page_no", "table_no", F.posexplode("rows").alias("row_no", "cells"))
-    return rows.select(*POSITION, TX.clean_cells(F.coalesce("cells", F.array().cast("array<string>"))).alias("cells"))
+    return rows.select(*POSITION, F.coalesce("cells", F.array().cast("array<string>")).alias("cells"))
 
 
 def _code_like(rows: DataFrame) -> DataFrame:
-    """Rows whose first cleaned cell looks like a course code, deduplicated."""
-    return rows.where(TX.is_course_code(F.get("cells", 0))).dropDuplicates(POSITION)
+    """Rows whose first cleaned cell looks like a course code, deduplicated.
+
+    Only the first cell is cleaned here; the other cells are cleaned once
+    the row is known to matter.
+    """
+    return rows.where(TX.is_course_code(TX.clean_cell(F.get("cells", 0)))).dropDuplicates(POSITION)
 
 
 def _parsed(rows: DataFrame) -> DataFrame:
@@ -49,11 +64,11 @@ def _parsed(rows: DataFrame) -> DataFrame:
     return rows.select(
         *POSITION,
         "cells",
-        F.get(c, 0).alias("course_code"),
-        F.get(c, 1).alias("course_name"),
-        F.get(c, 2).alias("credits_text"),
-        F.get(c, 3).alias("history"),
-        F.get(c, 4).alias("letter"),
+        TX.clean_cell(F.get(c, 0)).alias("course_code"),
+        TX.clean_cell(F.get(c, 1)).alias("course_name"),
+        TX.clean_cell(F.get(c, 2)).alias("credits_text"),
+        TX.clean_cell(F.get(c, 3)).alias("history"),
+        TX.clean_cell(F.get(c, 4)).alias("letter"),
     ).select(
         "*",
         TX.parse_credits(F.col("credits_text")).alias("credits"),
@@ -86,7 +101,9 @@ def course_lines(pages: DataFrame) -> DataFrame:
 def rejected_course_lines(pages: DataFrame) -> DataFrame:
     """Code-like rows that validation drops, with the first failing reason."""
     parsed = _parsed(_code_like(table_rows(pages)))
-    return parsed.select(*POSITION, _reason().alias("reason"), "cells").where(F.col("reason").isNotNull())
+    return parsed.select(*POSITION, _reason().alias("reason"), "cells").where(F.col("reason").isNotNull()).select(
+        *POSITION, "reason", TX.clean_cells(F.col("cells")).alias("cells")
+    )
 
 
 def document_text(pages: DataFrame) -> DataFrame:
@@ -109,13 +126,14 @@ def _documents(pages: DataFrame) -> DataFrame:
 
 def headers_of(doc_text: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Student number, name and entry year from each document's header."""
-    t = F.col("text")
-    sid = TX.header_student_id(t)
-    return doc_text.select(
+    matched = doc_text.select("doc_id", *(keep or []), TX.header_match(F.col("text")).alias("_match"))
+    m = F.col("_match")
+    sid = TX.header_student_id(m)
+    return matched.select(
         "doc_id",
         *(keep or []),
         sid.alias("student_id"),
-        TX.header_student_name(t).alias("student_name"),
+        TX.header_student_name(m).alias("student_name"),
         F.when(sid.isNotNull(), TX.entry_year_of(sid)).alias("entry_year"),
     )
 
@@ -169,6 +187,12 @@ class Extraction:
     rejections: DataFrame
     staged: DataFrame
     graded_lines: DataFrame
+    cached: tuple = ()
+
+    def release(self) -> None:
+        """Drop the frames that ``extract(..., persist=True)`` kept."""
+        for df in self.cached:
+            df.unpersist()
 
 
 STAGED_COLUMNS = [
@@ -184,10 +208,19 @@ STAGED_COLUMNS = [
 ]
 
 
-def extract(pages: DataFrame, grade_dim: DataFrame) -> Extraction:
-    """Run the row walk, header parse and document checks over a page batch."""
+def extract(pages: DataFrame, grade_dim: DataFrame, persist: bool = False) -> Extraction:
+    """Run the row walk, header parse and document checks over a page batch.
+
+    With ``persist`` the graded lines and the per-document results are kept
+    (memory, spilling to disk) for jobs that write several outputs from one
+    batch; they are recomputed from the pages if an executor is lost.
+    """
+    pages = spread_pages(pages)
     lines = course_lines(pages)
     docs = _documents(pages)
+    if persist:
+        lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
+        docs = docs.persist(StorageLevel.MEMORY_AND_DISK)
     doc_text = docs.where(~F.col("has_error")).select("doc_id", "text")
     headers = headers_of(doc_text)
 
@@ -261,6 +294,7 @@ def extract(pages: DataFrame, grade_dim: DataFrame) -> Extraction:
         rejections=rejections,
         staged=staged_full.select(*STAGED_COLUMNS),
         graded_lines=staged_full,
+        cached=(lines, docs) if persist else (),
     )
 
 

@@ -8,6 +8,7 @@ location, which is shared storage on a cluster.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,16 +83,24 @@ def _staged_job(spark: SparkSession, ex: Extraction, name: str) -> DataFrame:
     base = run_folder(spark, name)
     ex.status.write.mode("overwrite").parquet(f"{base}/document_status")
     ex.staged.write.mode("overwrite").parquet(f"{base}/staged")
+    ex.release()
     return spark.read.parquet(f"{base}/staged").select(*STAGED_COLUMNS)
 
 
 def extract_enrollments(spark: SparkSession, folder: str) -> DataFrame:
-    return _staged_job(spark, _extraction(spark, folder)[1], "extract")
+    wh = read_stored(spark, folder)
+    return _staged_job(spark, extract(read_pages(spark, folder), wh.grade_dim, persist=True), "extract")
 
 
 def files_batch(spark: SparkSession, folder: str, wh: Warehouse, landing: str = DEFAULT_FOLDER) -> Extraction:
     """Scan, decode and extract the stored file listing as one batch."""
-    return extract(decode_files(scan_files(read_files(spark, folder), landing)), wh.grade_dim)
+    return extract(decoded_landing(spark, folder, landing), wh.grade_dim, persist=True)
+
+
+def decoded_landing(spark: SparkSession, folder: str, landing: str = DEFAULT_FOLDER) -> DataFrame:
+    """Pages decoded from the stored file listing, kept for reuse: the
+    decoder runs once per file however many outputs read the pages."""
+    return decode_files(scan_files(read_files(spark, folder), landing)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def extract_enrollments_from_files(spark: SparkSession, folder: str, landing: str = DEFAULT_FOLDER) -> DataFrame:
@@ -167,8 +176,7 @@ def load_two_batches(spark: SparkSession, folder: str, landing: str = DEFAULT_FO
     wh = read_stored(spark, folder)
     base = run_folder(spark, "two-batches")
     first = load_pages(wh, read_pages(spark, folder), f"{base}/first")
-    files = decode_files(scan_files(read_files(spark, folder), landing))
-    second = load_pages(first.warehouse, files, f"{base}/second")
+    second = load_pages(first.warehouse, decoded_landing(spark, folder, landing), f"{base}/second")
     return with_natural_keys(second.warehouse)
 
 
@@ -209,8 +217,7 @@ def run_transcript_batch(spark: SparkSession, folder: str, landing: str = DEFAUL
     the GPA ranking of the loaded warehouse."""
     wh = read_stored(spark, folder)
     base = run_folder(spark, "run")
-    pages = decode_files(scan_files(read_files(spark, folder), landing))
-    loaded = load_pages(wh, pages, f"{base}/load").warehouse
+    loaded = load_pages(wh, decoded_landing(spark, folder, landing), f"{base}/load").warehouse
     ranking = R.gpa_ranking(loaded)
     ranking.write.mode("overwrite").parquet(f"{base}/reports/gpa_ranking")
     R.course_failure_rate(loaded).write.mode("overwrite").parquet(f"{base}/reports/course_failure_rate")
@@ -328,3 +335,29 @@ def approx_gpa_quantiles(spark, folder):
 
 def audit_sample_transcripts(spark, folder, fraction: float = 0.01, seed: int = 0):
     return AN.audit_sample(_stored(spark, folder).student_dim, fraction, seed)
+
+
+# ------------------------------------------------------------ models
+
+def course_difficulty(spark, folder):
+    from gradelake.operators.models import course_difficulty as fit
+
+    return fit(_stored(spark, folder))
+
+
+def failure_risk_model(spark, folder):
+    from gradelake.operators.models import failure_risk
+
+    return failure_risk(_stored(spark, folder))
+
+
+def gpa_forecast(spark, folder):
+    from gradelake.operators.models import gpa_forecast as forecast
+
+    return forecast(_stored(spark, folder))
+
+
+def student_profile_clusters(spark, folder):
+    from gradelake.operators.models import student_profile_clusters as clusters
+
+    return clusters(_stored(spark, folder))

@@ -99,8 +99,9 @@ def load_staged(wh: Warehouse, batch: DataFrame, location: str, latest_grade: bo
 
 def load_pages(wh: Warehouse, pages: DataFrame, location: str, latest_grade: bool = False) -> LoadResult:
     """Load one page batch into the warehouse; see the module docstring."""
-    ex = extract(pages, wh.grade_dim)
+    ex = extract(pages, wh.grade_dim, persist=True)
     status, rejections, staged = stage_batch(ex, f"{location.rstrip('/')}/batch")
+    ex.release()
     new_wh = load_staged(wh, staged, location, latest_grade=latest_grade)
     return LoadResult(new_wh, status, rejections, staged, location)
 

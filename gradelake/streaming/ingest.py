@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,9 +77,12 @@ def stream_extract(spark: SparkSession, landing: str, grade_dim: DataFrame, out:
     ``out/staged/epoch=N``, with document statuses under ``out/status``."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        ex = extract(decode_files(scan_files(batch, landing)), grade_dim)
+        pages = decode_files(scan_files(batch, landing)).persist(StorageLevel.MEMORY_AND_DISK)
+        ex = extract(pages, grade_dim, persist=True)
         ex.staged.write.mode("overwrite").parquet(_epoch_dir(out, "staged", epoch))
         ex.status.write.mode("overwrite").parquet(_epoch_dir(out, "status", epoch))
+        ex.release()
+        pages.unpersist()
 
     _run(landing_stream(spark, landing, max_files_per_trigger), handle, checkpoint)
     return _read_epochs(spark, out, "staged", S.STAGED).select(*STAGED_COLUMNS)
@@ -144,7 +148,8 @@ def stream_load(spark: SparkSession, landing: str, stored: Warehouse, out: str,
 
     def handle(batch: DataFrame, epoch: int) -> None:
         files = scan_files(batch, landing)
-        ex = extract(decode_files(files), stored.grade_dim)
+        pages = decode_files(files).persist(StorageLevel.MEMORY_AND_DISK)
+        ex = extract(pages, stored.grade_dim, persist=True)
         base = _epoch_dir(out, "warehouse", epoch)
         ex.status.write.mode("overwrite").parquet(f"{base}/batch/document_status")
         ex.rejections.write.mode("overwrite").parquet(f"{base}/batch/rejected_documents")
@@ -157,6 +162,8 @@ def stream_load(spark: SparkSession, landing: str, stored: Warehouse, out: str,
                      rows["load_seq"]["row_no"].alias("row_no")).alias("load_seq"),
         )
         ordered.write.mode("overwrite").parquet(f"{base}/batch/staged")
+        ex.release()
+        pages.unpersist()
         staged = spark.read.parquet(f"{base}/batch/staged")
         current = current_warehouse(spark, stored, out, before=epoch)
         loaded = load_staged(current, staged, base)

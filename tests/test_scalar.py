@@ -30,7 +30,8 @@ def one(spark, expr, value, type_name="string"):
 )
 def test_header(spark, text, expected):
     df = spark.createDataFrame([(text,)], "t string")
-    r = df.select(TX.header_student_id(F.col("t")).alias("i"), TX.header_student_name(F.col("t")).alias("n")).first()
+    m = TX.header_match(F.col("t"))
+    r = df.select(TX.header_student_id(m).alias("i"), TX.header_student_name(m).alias("n")).first()
     assert (r.i, r.n) == expected
 
 
