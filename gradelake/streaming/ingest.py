@@ -135,6 +135,23 @@ def current_warehouse(spark: SparkSession, stored: Warehouse, out: str, before:
     return read_written(spark, f"{out.rstrip('/')}/warehouse/epoch={epochs[-1]}/warehouse")
 
 
+def mtime_ordered(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Graded rows whose load order leads with the file's modification time:
+    load_seq becomes (modification_time, doc_id, page_no, table_no, row_no)."""
+    times = files.select(F.col("doc_id").alias("_doc"), "modification_time")
+    seq = rows["load_seq"]
+    return rows.join(times, seq["doc_id"] == times["_doc"]).select(
+        *[rows[c] for c in rows.columns if c != "load_seq"],
+        F.struct(
+            F.col("modification_time"),
+            seq["doc_id"].alias("doc_id"),
+            seq["page_no"].alias("page_no"),
+            seq["table_no"].alias("table_no"),
+            seq["row_no"].alias("row_no"),
+        ).alias("load_seq"),
+    )
+
+
 def stream_load(spark: SparkSession, landing: str, stored: Warehouse, out: str, checkpoint: str,
                 max_files_per_trigger: int | None = None, rank: bool = False) -> Warehouse:
     """Merge every landed file into the warehouse, one version per micro-batch.
@@ -153,15 +170,7 @@ def stream_load(spark: SparkSession, landing: str, stored: Warehouse, out: str,
         base = _epoch_dir(out, "warehouse", epoch)
         ex.status.write.mode("overwrite").parquet(f"{base}/batch/document_status")
         ex.rejections.write.mode("overwrite").parquet(f"{base}/batch/rejected_documents")
-        times = files.select("doc_id", "modification_time")
-        rows = loadable_rows(ex)
-        ordered = rows.join(times, rows["load_seq.doc_id"] == times["doc_id"]).select(
-            *[rows[c] for c in rows.columns if c != "load_seq"],
-            F.struct(F.col("modification_time"), rows["load_seq"]["doc_id"].alias("doc_id"),
-                     rows["load_seq"]["page_no"].alias("page_no"), rows["load_seq"]["table_no"].alias("table_no"),
-                     rows["load_seq"]["row_no"].alias("row_no")).alias("load_seq"),
-        )
-        ordered.write.mode("overwrite").parquet(f"{base}/batch/staged")
+        mtime_ordered(loadable_rows(ex), files).write.mode("overwrite").parquet(f"{base}/batch/staged")
         ex.release()
         pages.unpersist()
         staged = spark.read.parquet(f"{base}/batch/staged")
