@@ -177,7 +177,7 @@ def cumulative_gpa_by_term(wh: Warehouse) -> DataFrame:
         .join(wh.student_dim.select("student_sk", "student_id"), "student_sk")
     )
     # At most one row per student and term reaches this window.
-    upto = Window.partitionBy("student_id").orderBy("academic_year", "semester").rowsBetween(
+    upto = Window.partitionBy("student_id").orderBy("academic_year", "semester", "term_label").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     cum_w = F.sum("w").over(upto)
@@ -304,8 +304,8 @@ def repeated_attempts(wh: Warehouse) -> DataFrame:
     f = _timed_facts(wh, "left")
     g = f.groupBy("student_id", "course_code").agg(
         F.count(F.lit(1)).alias("attempts"),
-        F.min_by("term_label", "term_index").alias("first_term"),
-        F.max_by("term_label", "term_index").alias("last_term"),
+        F.min_by("term_label", F.struct("term_index", "term_label")).alias("first_term"),
+        F.max_by("term_label", F.struct("term_index", "term_label")).alias("last_term"),
         F.max("points").alias("best_points"),
     )
     return g.where(F.col("attempts") >= 2)
@@ -315,30 +315,29 @@ def time_to_pass(wh: Warehouse) -> DataFrame:
     """For courses failed in their first term: terms until the first pass."""
     f = _timed_facts(wh, "inner")
     per_term = f.groupBy("student_id", "course_code", "term_index").agg(
-        F.first("term_label").alias("term_label"),
+        F.min("term_label").alias("label"),
+        F.min(F.when(F.col("passed"), F.col("term_label"))).alias("pass_label"),
         F.max(F.col("letter") == FAIL_LETTER).alias("has_fail"),
         F.max("passed").alias("has_pass"),
     )
     # At most one row per student, course and term reaches this window.
-    w = Window.partitionBy("student_id", "course_code")
-    t0 = F.min("term_index").over(w)
+    t0 = F.min("term_index").over(Window.partitionBy("student_id", "course_code"))
     marked = per_term.withColumn("t0", t0)
+    first = F.col("term_index") == F.col("t0")
+    later_pass = (F.col("term_index") > F.col("t0")) & F.col("has_pass")
     g = marked.groupBy("student_id", "course_code").agg(
-        F.max(F.when(F.col("term_index") == F.col("t0"), F.col("has_fail"))).alias("first_fail"),
-        F.max(F.when(F.col("term_index") == F.col("t0"), F.col("has_pass"))).alias("first_pass"),
-        F.min_by("term_label", "term_index").alias("first_term"),
-        F.min(F.when((F.col("term_index") > F.col("t0")) & F.col("has_pass"), F.col("term_index"))).alias("t1"),
+        F.max(F.when(first, F.col("has_fail"))).alias("first_fail"),
+        F.max(F.when(first, F.col("has_pass"))).alias("first_pass"),
+        F.min(F.when(first, F.col("label"))).alias("first_term"),
+        F.min(F.when(later_pass, F.col("term_index"))).alias("t1"),
+        F.min_by(F.when(later_pass, F.col("pass_label")), F.when(later_pass, F.col("term_index"))).alias("pass_term"),
         F.min("t0").alias("t0"),
-        F.min_by(
-            F.when((F.col("term_index") > F.col("t0")) & F.col("has_pass"), F.col("term_label")),
-            F.when((F.col("term_index") > F.col("t0")) & F.col("has_pass"), F.col("term_index")),
-        ).alias("pass_term_any"),
     )
     return g.where(F.col("first_fail") & ~F.col("first_pass") & F.col("t1").isNotNull()).select(
         "student_id",
         "course_code",
         "first_term",
-        F.col("pass_term_any").alias("pass_term"),
+        "pass_term",
         (F.col("t1") - F.col("t0")).cast("int").alias("terms_to_pass"),
     )
 
@@ -563,8 +562,8 @@ _TIMED = """
 REPEATED_ATTEMPTS_SQL = f"""
 WITH f AS ({_TIMED} LEFT JOIN grade_dim g ON g.grade_sk = f.grade_sk)
 SELECT student_id, course_code, COUNT(*) AS attempts,
-       arg_min(term_label, term_index) AS first_term,
-       arg_max(term_label, term_index) AS last_term,
+       arg_min(term_label, (term_index, term_label)) AS first_term,
+       arg_max(term_label, (term_index, term_label)) AS last_term,
        max(points) AS best_points
 FROM f GROUP BY student_id, course_code HAVING COUNT(*) >= 2
 """
@@ -581,8 +580,8 @@ flags AS (
   GROUP BY f.student_id, f.course_code, fi.t0
 )
 SELECT fl.student_id, fl.course_code,
-       (SELECT any_value(term_label) FROM f WHERE f.student_id = fl.student_id AND f.course_code = fl.course_code AND f.term_index = fl.t0) AS first_term,
-       (SELECT any_value(term_label) FROM f WHERE f.student_id = fl.student_id AND f.course_code = fl.course_code AND f.term_index = fl.t1) AS pass_term,
+       (SELECT min(term_label) FROM f WHERE f.student_id = fl.student_id AND f.course_code = fl.course_code AND f.term_index = fl.t0) AS first_term,
+       (SELECT min(term_label) FROM f WHERE f.student_id = fl.student_id AND f.course_code = fl.course_code AND f.term_index = fl.t1 AND f.passed) AS pass_term,
        CAST(t1 - t0 AS INT) AS terms_to_pass
 FROM flags fl
 WHERE first_fail AND NOT first_pass AND t1 IS NOT NULL
@@ -591,7 +590,8 @@ WHERE first_fail AND NOT first_pass AND t1 IS NOT NULL
 _TRANSCRIPT = """
   SELECT s.student_id, s.student_name,
          CAST(row_number() OVER (PARTITION BY s.student_id
-                                 ORDER BY t.academic_year, t.semester, c.course_code, f.enrollment_pk) AS INT) AS position,
+                                 ORDER BY t.academic_year NULLS FIRST, t.semester NULLS FIRST, c.course_code NULLS FIRST,
+                                          f.enrollment_pk) AS INT) AS position,
          t.term_label, c.course_name, c.credits, g.letter, f.weighted_points
   FROM enrollment_fact f
   JOIN student_dim s ON s.student_sk = f.student_sk
@@ -658,7 +658,8 @@ WITH per AS (
          SUM(a) OVER w AS a, SUM(c) OVER w * 100 AS b, SUM(c) OVER w AS c,
          bool_or(any_passed) OVER w AS passed_yet
   FROM per
-  WINDOW w AS (PARTITION BY student_id ORDER BY academic_year, semester ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+  WINDOW w AS (PARTITION BY student_id ORDER BY academic_year NULLS FIRST, semester NULLS FIRST, term_label
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 )
 SELECT student_id, term_label,
        CAST(CASE WHEN NOT passed_yet OR b = 0 THEN NULL ELSE ((2 * 1000000 * a + b) // (2 * b)) / 1000000.0 END AS DECIMAL(12,6)) AS cumulative_gpa,

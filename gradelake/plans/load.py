@@ -29,7 +29,7 @@ from gradelake.operators.upsert import (
     upsert_students,
     upsert_terms,
 )
-from gradelake.sources.warehouse import Warehouse, is_committed, read_written, write_warehouse
+from gradelake.sources.warehouse import Warehouse, commit, is_committed, read_written, write_table
 
 BATCH_COLUMNS = [
     "student_id",
@@ -89,11 +89,22 @@ def stage_batch(ex: Extraction, location: str) -> tuple[DataFrame, DataFrame, Da
 
 
 def load_staged(wh: Warehouse, batch: DataFrame, location: str, latest_grade: bool = False) -> Warehouse:
-    """Merge a graded batch and commit the five tables under ``location``."""
+    """Merge a graded batch and commit the five tables under ``location``.
+
+    Each merged dimension is written and read back before the fact merge
+    looks up its keys, so the fact plan starts from stored files instead of
+    repeating the dimension merges.
+    """
     spark = batch.sparkSession
     target = f"{location.rstrip('/')}/warehouse"
     if not is_committed(spark, target):
-        write_warehouse(merge_batch(wh, batch, latest_grade=latest_grade), target)
+        students = write_table(upsert_students(wh.student_dim, batch), "student_dim", target)
+        courses = write_table(upsert_courses(wh.course_dim, batch), "course_dim", target)
+        terms = write_table(upsert_terms(wh.term_dim, batch), "term_dim", target)
+        write_table(wh.grade_dim, "grade_dim", target)
+        keyed = keyed_batch(batch, students, courses, terms)
+        write_table(upsert_enrollments(wh.enrollment_fact, keyed, latest_grade=latest_grade), "enrollment_fact", target)
+        commit(spark, target)
     return read_written(spark, target)
 
 

@@ -72,24 +72,34 @@ def is_committed(spark: SparkSession, location: str) -> bool:
     return bool(fs.exists(path))
 
 
+def write_table(df: DataFrame, name: str, location: str) -> DataFrame:
+    """Write one warehouse table under ``location`` and return it read back."""
+    spark = df.sparkSession
+    path = f"{location.rstrip('/')}/{name}"
+    out = df.select(*S.WAREHOUSE_TABLES[name].fieldNames())
+    if name == "enrollment_fact":
+        out = out.sortWithinPartitions("student_sk", "course_sk", "term_sk")
+    out.write.mode("overwrite").parquet(path)
+    return spark.read.schema(S.WAREHOUSE_TABLES[name]).parquet(path)
+
+
+def commit(spark: SparkSession, location: str) -> None:
+    """Mark a folder whose five tables are all written as a warehouse."""
+    names = list(S.WAREHOUSE_TABLES)
+    spark.createDataFrame([(n,) for n in names], "table_name string").coalesce(1).write.mode("overwrite").json(
+        f"{location.rstrip('/')}/{MANIFEST}"
+    )
+
+
 def write_warehouse(wh: Warehouse, location: str) -> None:
     """Write all five tables under ``location``, then the manifest.
 
     Facts are sorted by student key inside each file so Parquet row-group
     statistics let a lookup by student skip most of a file.
     """
-    base = location.rstrip("/")
-    counts = []
     for name, df in wh.tables().items():
-        out = df.select([c for c in S.WAREHOUSE_TABLES[name].fieldNames()])
-        if name == "enrollment_fact":
-            out = out.sortWithinPartitions("student_sk", "course_sk", "term_sk")
-        out.write.mode("overwrite").parquet(f"{base}/{name}")
-        counts.append(name)
-    spark = wh.student_dim.sparkSession
-    spark.createDataFrame([(n,) for n in counts], "table_name string").coalesce(1).write.mode(
-        "overwrite"
-    ).json(f"{base}/{MANIFEST}")
+        write_table(df, name, location)
+    commit(wh.student_dim.sparkSession, location)
 
 
 def read_written(spark: SparkSession, location: str) -> Warehouse:
@@ -127,10 +137,3 @@ def with_natural_keys(wh: Warehouse, facts: DataFrame | None = None) -> DataFram
             "weighted_points",
         )
     )
-
-
-FACT_VIEW_COLUMNS = "enrollment_pk bigint, student_id string, course_code string, term_label string, letter string, credits_taken int, credits_earned int, weighted_points decimal(5,2)"
-
-
-def literal_null(type_name: str):
-    return F.lit(None).cast(type_name)
