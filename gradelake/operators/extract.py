@@ -187,6 +187,8 @@ class Extraction:
     rejections: DataFrame
     staged: DataFrame
     graded_lines: DataFrame
+    documents: DataFrame = None
+    graded: DataFrame = None
     cached: tuple = ()
 
     def release(self) -> None:
@@ -256,17 +258,42 @@ def extract(pages: DataFrame, grade_dim: DataFrame, persist: bool = False) -> Ex
         "student_name",
         "entry_year",
     )
-    status_view = doc_status.select(
+    staged_full = staged_rows(g, doc_status)
+    return Extraction(
+        lines=lines,
+        rejected_lines=rejected_course_lines(pages),
+        doc_text=doc_text,
+        headers=headers,
+        status=status_view(doc_status),
+        rejections=rejections_view(doc_status),
+        staged=staged_full.select(*STAGED_COLUMNS),
+        graded_lines=staged_full,
+        documents=doc_status,
+        graded=g,
+        cached=(lines, docs) if persist else (),
+    )
+
+
+def status_view(documents: DataFrame) -> DataFrame:
+    """doc_id, status and rows (course lines of loaded and constraint documents)."""
+    return documents.select(
         "doc_id",
         "status",
         F.when(F.col("status").isin("loaded", "constraint"), F.col("lines")).otherwise(F.lit(0)).alias("rows"),
     )
-    rejections = doc_status.where(F.col("status") == "constraint").select("doc_id", "reason", "lines")
 
-    accepted = doc_status.where(F.col("status").isin("loaded", "constraint")).select(
+
+def rejections_view(documents: DataFrame) -> DataFrame:
+    return documents.where(F.col("status") == "constraint").select("doc_id", "reason", "lines")
+
+
+def staged_rows(g: DataFrame, documents: DataFrame) -> DataFrame:
+    """Graded lines of documents with a header and course lines, stamped with
+    the header's student and the row's load order."""
+    accepted = documents.where(F.col("status").isin("loaded", "constraint")).select(
         "doc_id", "student_id", "student_name", "entry_year", "status"
     )
-    staged_full = g.join(accepted, "doc_id", "inner").select(
+    return g.join(accepted, "doc_id", "inner").select(
         "student_id",
         "student_name",
         "entry_year",
@@ -285,17 +312,6 @@ def extract(pages: DataFrame, grade_dim: DataFrame, persist: bool = False) -> Ex
         "credits_earned",
         "weighted_points",
     )
-    return Extraction(
-        lines=lines,
-        rejected_lines=rejected_course_lines(pages),
-        doc_text=doc_text,
-        headers=headers,
-        status=status_view,
-        rejections=rejections,
-        staged=staged_full.select(*STAGED_COLUMNS),
-        graded_lines=staged_full,
-        cached=(lines, docs) if persist else (),
-    )
 
 
 def loadable_batch(ex: Extraction) -> DataFrame:

@@ -16,7 +16,7 @@ from gradelake.operators import analytics as AN
 from gradelake.operators import audit as AU
 from gradelake.operators import integrity as IN
 from gradelake.operators import reports as R
-from gradelake.operators.extract import STAGED_COLUMNS, Extraction, extract
+from gradelake.operators.extract import STAGED_COLUMNS, Extraction, extract, staged_rows, status_view
 from gradelake.operators.upsert import keyed_batch, upsert_courses, upsert_enrollments, upsert_students, upsert_terms
 from gradelake.plans.load import load_pages, load_staged, loadable_rows, stage_batch
 from gradelake.session import run_folder
@@ -81,8 +81,10 @@ def _staged_job(spark: SparkSession, ex: Extraction, name: str) -> DataFrame:
     """Write statuses and staged rows under a run folder and return the
     staged rows of every document that has a header and course lines."""
     base = run_folder(spark, name)
-    ex.status.write.mode("overwrite").parquet(f"{base}/document_status")
-    ex.staged.write.mode("overwrite").parquet(f"{base}/staged")
+    ex.documents.write.mode("overwrite").parquet(f"{base}/documents")
+    documents = spark.read.parquet(f"{base}/documents")
+    status_view(documents).write.mode("overwrite").parquet(f"{base}/document_status")
+    staged_rows(ex.graded, documents).select(*STAGED_COLUMNS).write.mode("overwrite").parquet(f"{base}/staged")
     ex.release()
     return spark.read.parquet(f"{base}/staged").select(*STAGED_COLUMNS)
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradelake import schemas as S
-from gradelake.operators.extract import Extraction, extract
+from gradelake.operators.extract import Extraction, extract, rejections_view, staged_rows, status_view
 from gradelake.operators.upsert import (
     keyed_batch,
     upsert_courses,
@@ -75,17 +75,20 @@ class LoadResult:
 
 def stage_batch(ex: Extraction, location: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Write the batch's side outputs and return them read back: document
-    statuses, rejected documents and the loadable graded rows."""
+    statuses, rejected documents and the loadable graded rows.
+
+    The per-document table (status, reason, line count, header) is written
+    first; statuses and rejections are views of it, and the course lines are
+    joined to the written table, whose size Spark knows when it plans the
+    join.
+    """
     spark = ex.status.sparkSession
     base = location.rstrip("/")
-    ex.status.write.mode("overwrite").parquet(f"{base}/document_status")
-    ex.rejections.write.mode("overwrite").parquet(f"{base}/rejected_documents")
-    loadable_rows(ex).write.mode("overwrite").parquet(f"{base}/staged")
-    return (
-        spark.read.parquet(f"{base}/document_status"),
-        spark.read.parquet(f"{base}/rejected_documents"),
-        spark.read.parquet(f"{base}/staged"),
-    )
+    ex.documents.write.mode("overwrite").parquet(f"{base}/documents")
+    documents = spark.read.parquet(f"{base}/documents")
+    loaded = staged_rows(ex.graded, documents).where(F.col("status") == "loaded").select(*BATCH_COLUMNS)
+    loaded.write.mode("overwrite").parquet(f"{base}/staged")
+    return status_view(documents), rejections_view(documents), spark.read.parquet(f"{base}/staged")
 
 
 def load_staged(wh: Warehouse, batch: DataFrame, location: str, latest_grade: bool = False) -> Warehouse:
