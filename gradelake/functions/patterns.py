@@ -13,8 +13,6 @@ NAME_END = r"(?U)\bSKS Tempuh\b"
 COURSE_CODE = r"\A[A-Z]{2}[0-9]{4,6}\z"
 # Term in a course history cell: "2023/Gs" (odd semester) or "2023/Gn" (even).
 TERM = r"([0-9]{4})/(Gs|Gn)"
-# Leading or trailing Unicode white space.
-EDGE_SPACE = r"(?U)\A\s+|\s+\z"
 # The characters of the Unicode White_Space property: tab to carriage return,
 # space, next line, no-break space, Ogham space mark, en quad to hair space,
 # line separator, paragraph separator, narrow no-break space, medium

@@ -313,7 +313,3 @@ def staged_rows(g: DataFrame, documents: DataFrame) -> DataFrame:
         "weighted_points",
     )
 
-
-def loadable_batch(ex: Extraction) -> DataFrame:
-    """Graded staged rows of documents whose status is 'loaded'."""
-    return ex.graded_lines.where(F.col("status") == "loaded").drop("status")

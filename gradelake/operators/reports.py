@@ -110,9 +110,9 @@ TRANSCRIPT_COLUMNS = [
 ]
 
 
-def _positioned(rows: DataFrame) -> DataFrame:
-    numbered = number_within(rows, ["student_id"], transcript_order(), "position")
-    return numbered.select(*TRANSCRIPT_COLUMNS).orderBy("student_id", "position")
+def _positioned(rows: DataFrame, ordered: bool = True) -> DataFrame:
+    numbered = number_within(rows, ["student_id"], transcript_order(), "position").select(*TRANSCRIPT_COLUMNS)
+    return numbered.orderBy("student_id", "position") if ordered else numbered
 
 
 def student_transcript(wh: Warehouse, student_id: str) -> DataFrame:
@@ -122,17 +122,19 @@ def student_transcript(wh: Warehouse, student_id: str) -> DataFrame:
 
 
 def all_transcripts(wh: Warehouse) -> DataFrame:
-    """Every student's transcript in one pass."""
-    return _positioned(transcript_rows(wh))
+    """Every student's transcript in one pass.
+
+    The rows come out range-partitioned by student from the numbering, so no
+    global sort is added; ``write_transcripts`` only sorts inside partitions.
+    """
+    return _positioned(transcript_rows(wh), ordered=False)
 
 
 def write_transcripts(transcripts: DataFrame, location: str) -> None:
-    """Write transcripts grouped by student: range-partitioned on the student
-    and position, so each student's rows are contiguous and in order."""
-    n = int(transcripts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    transcripts.repartitionByRange(n, "student_id", "position").sortWithinPartitions(
-        "student_id", "position"
-    ).write.mode("overwrite").parquet(location)
+    """Write transcripts grouped by student, each student's rows in position
+    order.  The input must keep a student's rows in one partition or in
+    adjacent ranges, as ``all_transcripts`` does."""
+    transcripts.sortWithinPartitions("student_id", "position").write.mode("overwrite").parquet(location)
 
 
 def top_student_transcript(wh: Warehouse) -> DataFrame:

@@ -8,6 +8,8 @@ location, which is shared storage on a cluster.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from gradelake.operators import integrity as IN
 from gradelake.operators import reports as R
 from gradelake.operators.extract import STAGED_COLUMNS, Extraction, extract, staged_rows, status_view
 from gradelake.operators.upsert import keyed_batch, upsert_courses, upsert_enrollments, upsert_students, upsert_terms
-from gradelake.plans.load import load_pages, load_staged, loadable_rows, stage_batch
+from gradelake.plans.load import load_pages, load_staged, stage_batch
 from gradelake.session import run_folder
 from gradelake.sources.files import DEFAULT_FOLDER, decode_files, scan_files
 from gradelake.sources.tables import read_files, read_pages
@@ -96,7 +98,9 @@ def extract_enrollments(spark: SparkSession, folder: str) -> DataFrame:
 
 def files_batch(spark: SparkSession, folder: str, wh: Warehouse, landing: str = DEFAULT_FOLDER) -> Extraction:
     """Scan, decode and extract the stored file listing as one batch."""
-    return extract(decoded_landing(spark, folder, landing), wh.grade_dim, persist=True)
+    pages = decoded_landing(spark, folder, landing)
+    ex = extract(pages, wh.grade_dim, persist=True)
+    return replace(ex, cached=ex.cached + (pages,))
 
 
 def decoded_landing(spark: SparkSession, folder: str, landing: str = DEFAULT_FOLDER) -> DataFrame:
@@ -178,7 +182,9 @@ def load_two_batches(spark: SparkSession, folder: str, landing: str = DEFAULT_FO
     wh = read_stored(spark, folder)
     base = run_folder(spark, "two-batches")
     first = load_pages(wh, read_pages(spark, folder), f"{base}/first")
-    second = load_pages(first.warehouse, decoded_landing(spark, folder, landing), f"{base}/second")
+    pages = decoded_landing(spark, folder, landing)
+    second = load_pages(first.warehouse, pages, f"{base}/second")
+    pages.unpersist()
     return with_natural_keys(second.warehouse)
 
 
@@ -219,7 +225,9 @@ def run_transcript_batch(spark: SparkSession, folder: str, landing: str = DEFAUL
     the GPA ranking of the loaded warehouse."""
     wh = read_stored(spark, folder)
     base = run_folder(spark, "run")
-    loaded = load_pages(wh, decoded_landing(spark, folder, landing), f"{base}/load").warehouse
+    pages = decoded_landing(spark, folder, landing)
+    loaded = load_pages(wh, pages, f"{base}/load").warehouse
+    pages.unpersist()
     ranking = R.gpa_ranking(loaded)
     ranking.write.mode("overwrite").parquet(f"{base}/reports/gpa_ranking")
     R.course_failure_rate(loaded).write.mode("overwrite").parquet(f"{base}/reports/course_failure_rate")

@@ -119,6 +119,3 @@ def load_pages(wh: Warehouse, pages: DataFrame, location: str, latest_grade: boo
     new_wh = load_staged(wh, staged, location, latest_grade=latest_grade)
     return LoadResult(new_wh, status, rejections, staged, location)
 
-
-def empty_pages(spark) -> DataFrame:
-    return spark.createDataFrame([], S.PAGES)

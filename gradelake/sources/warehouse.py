@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gradelake import schemas as S
 from gradelake.sources.tables import read_table

@@ -6,7 +6,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from gradelake.operators.extract import STAGED_COLUMNS, extract
 from gradelake.plans.load import load_staged, loadable_rows
