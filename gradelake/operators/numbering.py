@@ -23,11 +23,23 @@ def _partitions(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def number_rows(df: DataFrame, order: list[Column], name: str, start: int = 0) -> DataFrame:
+# Inputs known to hold at most this many rows are numbered in one task.
+SINGLE_TASK_ROWS = 1_000_000
+
+
+def number_rows(df: DataFrame, order: list[Column], name: str, start: int = 0, at_most: int | None = None) -> DataFrame:
     """Add ``name`` = start + 1, start + 2, ... following ``order``.
 
     ``order`` must be a total order (ties would be numbered arbitrarily).
+    When the caller knows the input holds at most ``SINGLE_TASK_ROWS`` rows
+    (``at_most``), one ordered window numbers them; otherwise the rows are
+    numbered across partitions as described above.
     """
+    if at_most is not None and at_most <= SINGLE_TASK_ROWS:
+        # Bounded input: a single window task is cheaper than the range
+        # shuffle, checkpoint and count of the general path.
+        w = Window.orderBy(*order)
+        return df.withColumn(name, F.lit(start).cast("long") + F.row_number().over(w))
     checkpoint_dir(df.sparkSession)
     tagged = (
         df.repartitionByRange(_partitions(df), *order)

@@ -72,9 +72,12 @@ def test_report_matches_sql(spark, small, duck, name):
 def test_numbering_matches_row_number(spark):
     rows = [(i % 7, (i * 37) % 101, i) for i in range(500)]
     df = spark.createDataFrame(rows, "g int, o int, k int").repartition(5)
-    n = number_rows(df, [F.col("o").desc(), F.col("k")], "n", start=10).collect()
     order = sorted(rows, key=lambda r: (-r[1], r[2]))
-    assert sorted((r.k, r.n) for r in n) == sorted((r[2], 11 + i) for i, r in enumerate(order))
+    want = sorted((r[2], 11 + i) for i, r in enumerate(order))
+    n = number_rows(df, [F.col("o").desc(), F.col("k")], "n", start=10).collect()
+    assert sorted((r.k, r.n) for r in n) == want
+    bounded = number_rows(df, [F.col("o").desc(), F.col("k")], "n", start=10, at_most=500).collect()
+    assert sorted((r.k, r.n) for r in bounded) == want
     w = number_within(df, ["g"], [F.col("o"), F.col("k")], "p").collect()
     expected = {}
     for g in range(7):
