@@ -19,8 +19,32 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Let Spark delete checkpoint files of frames that are no longer referenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# Target size of one shuffle partition or input split on a cluster.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def cluster_conf(input_bytes: int, executor_cores_total: int) -> dict:
+    """Settings sized for an input of ``input_bytes`` on a cluster with
+    ``executor_cores_total`` task slots.
+
+    Shuffles start with enough partitions for about 256 MiB each (at least two
+    waves of tasks) and AQE coalesces the small ones; input splits are 256 MiB;
+    broadcasts stay at 64 MiB, well inside executor memory.
+    """
+    partitions = max(2 * executor_cores_total, -(-input_bytes // PARTITION_BYTES))
+    return {
+        **DEFAULT_CONF,
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(PARTITION_BYTES),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(PARTITION_BYTES),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    }
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """A session with the settings the jobs are written for."""
