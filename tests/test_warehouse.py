@@ -141,3 +141,24 @@ def test_rejected_documents_leave_no_trace(spark, small):
     assert not (rejected & staged_docs)
     without = load_pages(wh, pages.where(~F.col("doc_id").isin(list(rejected))), run_folder(spark, "without")).warehouse
     assert _facts(res.warehouse) == _facts(without)
+
+
+def test_rerun_after_a_stop_gives_the_same_tables(spark, small):
+    from gradelake.operators.upsert import upsert_students
+    from gradelake.plans.load import load_staged, stage_batch
+    from gradelake.sources.warehouse import is_committed, write_table
+
+    wh = read_stored(spark, small)
+    ex = extract(read_pages(spark, small), wh.grade_dim)
+    _, _, staged = stage_batch(ex, run_folder(spark, "stop-batch"))
+    clean = load_staged(wh, staged, run_folder(spark, "clean"))
+    stopped = run_folder(spark, "stopped")
+    # A load that stopped after its first table: no manifest yet.
+    write_table(upsert_students(wh.student_dim, staged), "student_dim", f"{stopped}/warehouse")
+    assert not is_committed(spark, f"{stopped}/warehouse")
+    rerun = load_staged(wh, staged, stopped)
+    assert is_committed(spark, f"{stopped}/warehouse")
+    assert _facts(rerun) == _facts(clean)
+    assert _dims(rerun) == _dims(clean)
+    again = load_staged(wh, staged, stopped)
+    assert _facts(again) == _facts(clean)
