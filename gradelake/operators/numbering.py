@@ -27,15 +27,24 @@ def _partitions(df: DataFrame) -> int:
 SINGLE_TASK_ROWS = 1_000_000
 
 
-def number_rows(df: DataFrame, order: list[Column], name: str, start: int = 0, at_most: int | None = None) -> DataFrame:
+def number_rows(
+    df: DataFrame,
+    order: list[Column],
+    name: str,
+    start: int = 0,
+    at_most: int | None = None,
+    single_task_rows: int = SINGLE_TASK_ROWS,
+) -> DataFrame:
     """Add ``name`` = start + 1, start + 2, ... following ``order``.
 
     ``order`` must be a total order (ties would be numbered arbitrarily).
-    When the caller knows the input holds at most ``SINGLE_TASK_ROWS`` rows
-    (``at_most``), one ordered window numbers them; otherwise the rows are
-    numbered across partitions as described above.
+    ``at_most`` is a known bound on the row count; without one the rows are
+    counted.  Up to ``single_task_rows`` rows one ordered window numbers them;
+    more are numbered across partitions as described above.
     """
-    if at_most is not None and at_most <= SINGLE_TASK_ROWS:
+    if at_most is None:
+        at_most = df.count()
+    if at_most <= single_task_rows:
         # Bounded input: a single window task is cheaper than the range
         # shuffle, checkpoint and count of the general path.
         w = Window.orderBy(*order)
@@ -62,15 +71,31 @@ def number_rows(df: DataFrame, order: list[Column], name: str, start: int = 0, a
     )
 
 
-def number_within(df: DataFrame, groups: list[str], order: list[Column], name: str) -> DataFrame:
+def number_within(
+    df: DataFrame,
+    groups: list[str],
+    order: list[Column],
+    name: str,
+    at_most: int | None = None,
+    single_task_rows: int = SINGLE_TASK_ROWS,
+) -> DataFrame:
     """Number rows from 1 inside each group of ``groups`` following ``order``.
 
-    Equivalent to ``row_number()`` over a partitioned window, but a group that
-    holds a large share of all rows is spread over many tasks: rows are
-    numbered globally by (groups, order) and each group's first number is
-    subtracted.  Null group values form their own group.
+    Equivalent to ``row_number()`` over a partitioned window.  Up to
+    ``single_task_rows`` rows in all (``at_most``, or counted) that window is
+    used, since no group can then be large.  Beyond that a group holding a
+    large share of all rows is spread over many tasks: rows are numbered
+    globally by (groups, order) and each group's first number is subtracted.
+    Null group values form their own group.
     """
-    keyed = number_rows(df, [F.col(g).asc_nulls_first() for g in groups] + order, "_g")
+    if at_most is None:
+        at_most = df.count()
+    if at_most <= single_task_rows:
+        w = Window.partitionBy(*groups).orderBy(*order)
+        return df.withColumn(name, F.row_number().over(w).cast("int"))
+    keyed = number_rows(
+        df, [F.col(g).asc_nulls_first() for g in groups] + order, "_g", at_most=at_most, single_task_rows=single_task_rows
+    )
     renamed = {g: f"_grp{i}" for i, g in enumerate(groups)}
     firsts = keyed.groupBy(*[F.col(g).alias(r) for g, r in renamed.items()]).agg(F.min("_g").alias("_g0"))
     cond = [F.col(g).eqNullSafe(F.col(r)) for g, r in renamed.items()]

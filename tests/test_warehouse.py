@@ -74,17 +74,18 @@ def test_numbering_matches_row_number(spark):
     df = spark.createDataFrame(rows, "g int, o int, k int").repartition(5)
     order = sorted(rows, key=lambda r: (-r[1], r[2]))
     want = sorted((r[2], 11 + i) for i, r in enumerate(order))
-    n = number_rows(df, [F.col("o").desc(), F.col("k")], "n", start=10).collect()
-    assert sorted((r.k, r.n) for r in n) == want
-    bounded = number_rows(df, [F.col("o").desc(), F.col("k")], "n", start=10, at_most=500).collect()
-    assert sorted((r.k, r.n) for r in bounded) == want
-    w = number_within(df, ["g"], [F.col("o"), F.col("k")], "p").collect()
+    spread = number_rows(df, [F.col("o").desc(), F.col("k")], "n", start=10, single_task_rows=0).collect()
+    assert sorted((r.k, r.n) for r in spread) == want
+    one_task = number_rows(df, [F.col("o").desc(), F.col("k")], "n", start=10).collect()
+    assert sorted((r.k, r.n) for r in one_task) == want
     expected = {}
     for g in range(7):
         members = sorted((r for r in rows if r[0] == g), key=lambda r: (r[1], r[2]))
         for i, r in enumerate(members):
             expected[r[2]] = i + 1
-    assert {r.k: r.p for r in w} == expected
+    for limit in (0, 10_000):
+        w = number_within(df, ["g"], [F.col("o"), F.col("k")], "p", single_task_rows=limit).collect()
+        assert {r.k: r.p for r in w} == expected
 
 
 def _facts(wh):
