@@ -21,9 +21,6 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     # Let Spark delete checkpoint files of frames that are no longer referenced.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Input splits shrink to the bytes per core for small inputs; a low open
-    # cost lets that happen at row-group granularity.
-    "spark.sql.files.openCostInBytes": str(1024 * 1024),
 }
 
 # Target size of one shuffle partition or input split on a cluster.

@@ -20,16 +20,6 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType
     return spark.read.schema(schema).parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Redistribute a scan that yields fewer splits than the session has task
-    slots (an unsplittable file, e.g. one row group), so the operators after
-    it run in parallel.  A scan with enough splits is returned unchanged."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots)
-
-
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded transcript pages: doc_id, page_no, text, tables, error."""
     return read_table(spark, folder, "transcript_pages", S.PAGES)

@@ -15,7 +15,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from gradelake import schemas as S
-from gradelake.sources.tables import read_table, spread
+from gradelake.sources.tables import read_table
 
 MANIFEST = "_manifest"
 
@@ -33,13 +33,10 @@ class Warehouse:
 
 
 def read_stored(spark: SparkSession, folder: str) -> Warehouse:
-    """The warehouse snapshot stored as ``<folder>/<table>.parquet``.
-
-    The fact table, by far the largest, is spread over the task slots when
-    its files give too few splits (see ``tables.spread``)."""
-    tables = {name: read_table(spark, folder, name, schema) for name, schema in S.WAREHOUSE_TABLES.items()}
-    tables["enrollment_fact"] = spread(tables["enrollment_fact"])
-    return Warehouse(**tables)
+    """The warehouse snapshot stored as ``<folder>/<table>.parquet``."""
+    return Warehouse(
+        **{name: read_table(spark, folder, name, schema) for name, schema in S.WAREHOUSE_TABLES.items()}
+    )
 
 
 def grade_scale(spark: SparkSession) -> DataFrame:
