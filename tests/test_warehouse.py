@@ -163,3 +163,16 @@ def test_rerun_after_a_stop_gives_the_same_tables(spark, small):
     assert _dims(rerun) == _dims(clean)
     again = load_staged(wh, staged, stopped)
     assert _facts(again) == _facts(clean)
+
+
+def test_hot_group_is_split_across_tasks(spark):
+    # One group holds a third of all rows.
+    rows = [(0 if i % 3 == 0 else 1 + i % 50, i) for i in range(6000)]
+    df = spark.createDataFrame(rows, "g int, k int").repartition(4)
+    spark_partitions = number_rows(df, [F.col("g"), F.col("k")], "n", single_task_rows=0).where(F.col("g") == 0).select(
+        F.spark_partition_id().alias("p")
+    ).distinct().count()
+    assert spark_partitions > 1
+    w = number_within(df, ["g"], [F.col("k")], "p", single_task_rows=0).where(F.col("g") == 0).collect()
+    assert sorted(r.p for r in w) == list(range(1, 2001))
+    assert all(r.p == r.k // 3 + 1 for r in w)
