@@ -93,6 +93,12 @@ def stream_extract(spark: SparkSession, landing: str, grade_dim: DataFrame, out:
 COUNT_SCHEMA = "upload_date date, status string, files bigint"
 
 
+def utc_date(ts):
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    days = F.floor(ts.cast("long") / 86400).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)
+
+
 def stream_status_counts(spark: SparkSession, landing: str, grade_dim: DataFrame, out: str, checkpoint: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Files per (upload day, document status), counted per micro-batch and
@@ -101,7 +107,7 @@ def stream_status_counts(spark: SparkSession, landing: str, grade_dim: DataFrame
     def handle(batch: DataFrame, epoch: int) -> None:
         files = scan_files(batch, landing)
         ex = extract(decode_files(files), grade_dim)
-        days = files.select("doc_id", F.to_date("modification_time").alias("upload_date"))
+        days = files.select("doc_id", utc_date(F.col("modification_time")).alias("upload_date"))
         counts = ex.status.join(days, "doc_id").groupBy("upload_date", "status").agg(F.count(F.lit(1)).alias("files"))
         counts.write.mode("overwrite").parquet(_epoch_dir(out, "counts", epoch))
 
