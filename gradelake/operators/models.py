@@ -65,7 +65,7 @@ def course_difficulty(wh: Warehouse, reg: float = 1.0, tol: float = 1e-11, max_i
         .join(pairs.groupBy("course_code").agg(F.sum(F.col("k") * F.col("k") * F.col("w")).alias("kkw")), "course_code")
     )
     if course_stats.count() > MAX_COURSES:
-        raise ValueError("too many courses to keep the difficulty vector on the driver")
+        raise ValueError("too many courses to keep the difficulty vector on the Spark driver")
     stats = course_stats.orderBy("course_code").collect()
     codes = [r.course_code for r in stats]
     index = {c: i for i, c in enumerate(codes)}

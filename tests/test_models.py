@@ -114,6 +114,7 @@ def test_gpa_deciles_within_rank_bound(wh):
 
 
 def test_audit_sample_is_reproducible_and_bounded(spark):
+    # Student ids and entry years made up for the test.
     rows = [(f"{i:010d}", 2000 + i % 5) for i in range(20000)] + [(f"9{i:09d}", None) for i in range(3000)]
     students = spark.createDataFrame(rows, "student_id string, entry_year int").repartition(3)
     a = AN.audit_sample(students, 0.05, seed=11)

@@ -14,6 +14,7 @@ def one(spark, expr, value, type_name="string"):
     return df.select(expr(F.col("v")).alias("r")).first()["r"]
 
 
+# Header lines, ids and names below are made up for the test.
 @pytest.mark.parametrize(
     "text,expected",
     [
