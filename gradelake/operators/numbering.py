@@ -1,12 +1,13 @@
-"""Consecutive numbering of rows in a total order, without a single-task window.
+"""Consecutive numbering of rows in a total order.
 
-``row_number()`` over an unpartitioned window moves every row into one task.
-Here rows are range-partitioned on the sort key and sorted inside each
-partition; each row's partition and position come from
-``monotonically_increasing_id`` (partition id in the upper bits, position in
-the lower 33).  The tagged rows are checkpointed so every later read sees the
-same partitions, then per-partition counts (one row per partition) give each
-partition's offset.
+``row_number()`` over an unpartitioned window moves every row into one task,
+so it is used only for inputs with a known bound of at most
+``SINGLE_TASK_ROWS`` rows.  Larger inputs are range-partitioned on the sort
+key and sorted inside each partition; each row's partition and position come
+from ``monotonically_increasing_id`` (partition id in the upper bits, position
+in the lower 33).  The tagged rows are checkpointed so every later read sees
+the same partitions, then per-partition counts (one row per partition) give
+each partition's offset.
 """
 
 from __future__ import annotations
