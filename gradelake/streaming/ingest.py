@@ -106,10 +106,12 @@ def stream_status_counts(spark: SparkSession, landing: str, grade_dim: DataFrame
 
     def handle(batch: DataFrame, epoch: int) -> None:
         files = scan_files(batch, landing)
-        ex = extract(decode_files(files), grade_dim)
+        pages = decode_files(files).persist(StorageLevel.MEMORY_AND_DISK)
+        ex = extract(pages, grade_dim)
         days = files.select("doc_id", utc_date(F.col("modification_time")).alias("upload_date"))
         counts = ex.status.join(days, "doc_id").groupBy("upload_date", "status").agg(F.count(F.lit(1)).alias("files"))
         counts.write.mode("overwrite").parquet(_epoch_dir(out, "counts", epoch))
+        pages.unpersist()
 
     _run(landing_stream(spark, landing, max_files_per_trigger), handle, checkpoint)
     parts = _read_epochs(spark, out, "counts", COUNT_SCHEMA)
