@@ -107,3 +107,22 @@ def test_ratio_half_up(spark, a, b, places, expected):
 def test_gpa_of_exact(spark):
     df = spark.createDataFrame([(Decimal("38.00"), 11)], "w decimal(15,2), c long")
     assert str(df.select(N.gpa_of(F.col("w"), F.col("c")).alias("g")).first().g) == "3.454545"
+
+
+@pytest.mark.parametrize("folder", ["file:/landing/transkrip/", "file:///landing/transkrip", "/landing/transkrip/"])
+def test_scan_folder_spellings(spark, folder):
+    from gradelake.sources.files import scan_files
+
+    # Made-up listing rows.
+    listing = spark.createDataFrame(
+        [
+            ("file:/landing/transkrip/a%20b.pdf", 1, b"x"),
+            ("file:/landing/transkrip/arsip/c.pdf", 1, b"x"),
+            ("file:/landing/transkrip/d.PDF", 1, b"x"),
+            ("file:/landing/transkrip/_e.pdf", 1, b"x"),
+            ("file:/landing/transkrip/f+g.pdf", 1, b"x"),
+            ("file:/landing/transkrip/empty.pdf", 0, b""),
+        ],
+        "path string, length long, content binary",
+    ).withColumn("modification_time", F.current_timestamp())
+    assert sorted(r.doc_id for r in scan_files(listing, folder).collect()) == ["a b.pdf", "f+g.pdf"]
