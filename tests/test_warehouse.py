@@ -176,3 +176,14 @@ def test_hot_group_is_split_across_tasks(spark):
     w = number_within(df, ["g"], [F.col("k")], "p", single_task_rows=0).where(F.col("g") == 0).collect()
     assert sorted(r.p for r in w) == list(range(1, 2001))
     assert all(r.p == r.k // 3 + 1 for r in w)
+
+
+def test_empty_batch_changes_nothing(spark, small):
+    from gradelake import schemas as S
+
+    wh = read_stored(spark, small)
+    empty = spark.createDataFrame([], S.PAGES)
+    res = load_pages(wh, empty, run_folder(spark, "empty"))
+    assert _facts(res.warehouse) == _facts(wh)
+    assert _dims(res.warehouse) == _dims(wh)
+    assert res.status.count() == 0
