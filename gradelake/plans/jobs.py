@@ -169,11 +169,12 @@ def upsert_enrollments_latest_grade(spark: SparkSession, folder: str) -> DataFra
     return _upsert_facts(spark, folder, latest_grade=True)
 
 
-def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+def load_warehouse(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Load the page batch into the stored warehouse; returns the fact table
-    by natural keys."""
+    by natural keys.  Rerunning with the same ``location`` after a stop
+    finishes or reuses that load."""
     wh = read_stored(spark, folder)
-    res = load_pages(wh, read_pages(spark, folder), run_folder(spark, "load"))
+    res = load_pages(wh, read_pages(spark, folder), location or run_folder(spark, "load"))
     return with_natural_keys(res.warehouse)
 
 
@@ -220,11 +221,15 @@ def student_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return AU.identity_clusters(wh.student_dim, staged)
 
 
-def run_transcript_batch(spark: SparkSession, folder: str, landing: str = DEFAULT_FOLDER) -> DataFrame:
+def run_transcript_batch(
+    spark: SparkSession, folder: str, landing: str = DEFAULT_FOLDER, location: str | None = None
+) -> DataFrame:
     """Ingest the landing folder, load it, write the three reports and return
-    the GPA ranking of the loaded warehouse."""
+    the GPA ranking of the loaded warehouse.  Rerunning with the same
+    ``location`` after a stop reuses a committed load and rewrites the
+    reports, giving the same outputs."""
     wh = read_stored(spark, folder)
-    base = run_folder(spark, "run")
+    base = location or run_folder(spark, "run")
     pages = decoded_landing(spark, folder, landing)
     loaded = load_pages(wh, pages, f"{base}/load").warehouse
     pages.unpersist()

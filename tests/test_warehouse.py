@@ -187,3 +187,12 @@ def test_empty_batch_changes_nothing(spark, small):
     assert _facts(res.warehouse) == _facts(wh)
     assert _dims(res.warehouse) == _dims(wh)
     assert res.status.count() == 0
+
+
+def test_batch_job_rerun_into_same_location(spark, small):
+    from gradelake.plans.jobs import run_transcript_batch
+
+    where = run_folder(spark, "rerun-job")
+    first = sorted(map(tuple, run_transcript_batch(spark, small, location=where).collect()))
+    second = sorted(map(tuple, run_transcript_batch(spark, small, location=where).collect()))
+    assert first == second and first
