@@ -84,6 +84,14 @@ class _Powers:
         return cls.up, cls.down
 
 
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the byte runs ``data[start:end]``."""
+    up, down = _Powers.of(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * up[: len(data)], out=sums[1:])
+    return mixed((sums[end] - sums[start]) * down[start])
+
+
 def split_words(column: pa.Array, lower: bool) -> Words:
     """Words ``[^\\x20\\x09-\\x0D]+`` of every text, A-Z lower-cased on request."""
     data, offsets = text_bytes(column)
@@ -97,10 +105,7 @@ def split_words(column: pa.Array, lower: bool) -> Words:
     begins[cuts] = solid[1:-1][cuts]
     ends[cuts - 1] = solid[1:-1][cuts - 1]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    up, down = _Powers.of(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * up[: len(data)], out=sums[1:])
-    hashes = mixed((sums[end] - sums[start]) * down[start])
+    hashes = span_hashes(data, start, end)
     return Words(data, start, end, hashes, np.searchsorted(start, offsets), offsets)
 
 
