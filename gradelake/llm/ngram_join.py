@@ -251,3 +251,16 @@ def ngram_components(documents: DataFrame, doc_id: str = "doc_id", text: str = "
     linked = signed.where("n > 0").join(named, "set_id").select("id", "n", "component_id")
     alone = signed.where("n = 0").select("id", "n", F.col("id").alias("component_id"))
     return linked.union(alone).select(F.col("id").alias(doc_id), F.col("n").alias("n_shingles"), "component_id")
+
+
+def first_of_groups(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``documents`` with one row of each group of linked texts: the one with
+    the smallest id.  Of rows that repeat this id one stays.  Texts without
+    words and rows without an id all stay."""
+    stage = Stage(documents.sparkSession, "first-of-groups")
+    found = stage.write(ngram_components(documents, doc_id, text).select(F.col(doc_id).alias("known_id"), "n_shingles", "component_id"))
+    copies = stage.write(found.where("known_id != component_id").select("known_id").distinct())
+    again = stage.write(found.where("n_shingles > 0 and known_id is not null").groupBy("known_id").count().where("count > 1").select("known_id"))
+    firsts = documents.join(small_side(copies), documents[doc_id] == copies["known_id"], "left_anti")
+    single = firsts.join(small_side(again), firsts[doc_id] == again["known_id"], "left_anti")
+    return single.union(firsts.join(small_side(again), firsts[doc_id] == again["known_id"], "left_semi").dropDuplicates([doc_id]))
