@@ -31,7 +31,9 @@ from gradelake.llm.words import mixed, pieces, shingle_sets, split_words
 from gradelake.operators.components import connected_components
 
 FREQUENT = 1 << 17
-SUFFIX_PARTS = 16
+#: Hash ranges whose shingle counts bound what two sets can share; a count of
+#: ``FULL`` stands for that many or more.
+SUFFIX_PARTS, FULL = 256, 127
 _COUNT_AT_ONCE = 4_000_000
 
 
@@ -55,9 +57,9 @@ def _signatures(size: int):
             for s in shingle_sets(split_words(piece.column(2), lower=True), size):
                 ids.append(_set_id(s) if len(s) else 0)
                 ns.append(len(s))
-                parts.append(np.bincount((s >> np.uint64(60)).astype(np.int64), minlength=SUFFIX_PARTS).astype(np.int32))
+                parts.append(np.minimum(np.bincount((s >> np.uint64(56)).astype(np.int64), minlength=SUFFIX_PARTS), FULL).astype(np.int8))
             yield pa.RecordBatch.from_arrays(
-                [piece.column(0), piece.column(1), _long(ids), pa.array(ns, pa.int64()), pa.array(parts, pa.list_(pa.int32()))],
+                [piece.column(0), piece.column(1), _long(ids), pa.array(ns, pa.int64()), pa.ListArray.from_arrays(np.arange(len(parts) + 1, dtype=np.int32) * SUFFIX_PARTS, np.concatenate(parts))],
                 ["id", "text_hash", "set_id", "n", "parts"],
             )
 
@@ -171,7 +173,8 @@ def _may_link(percent: int) -> Column:
 def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, percent: int, stage: Stage) -> DataFrame:
     """Those of ``pairs`` (a, b) whose whole sets link, as (src, dst)."""
     side = lambda x: classes.select(F.col("set_id").alias(x), F.col("n").alias(f"{x}_n"), F.col("parts").alias(f"{x}_parts"))
-    shared = F.aggregate(F.zip_with("a_parts", "b_parts", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
+    least = F.zip_with("a_parts", "b_parts", lambda x, y: F.least(x, y))
+    shared = F.when(F.array_contains(least, F.lit(FULL).cast("tinyint")), F.least("a_n", "b_n")).otherwise(F.aggregate(least, F.lit(0), lambda s, x: s + x))
     pairs = stage.write(pairs.join(side("a"), "a").join(side("b"), "b").where(shared >= _needed(percent)).select("a", "b", "a_n", "b_n"))
     ends = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
     wanted = stage.write(classes.join(ends, "set_id").select("id", "text_hash", "set_id"))
@@ -200,9 +203,9 @@ def ngram_components(documents: DataFrame, doc_id: str = "doc_id", text: str = "
     stage = Stage(spark, "ngram-join")
     docs = documents.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
     kind = docs.schema["id"].dataType.simpleString()
-    signed = stage.write(docs.mapInArrow(_signatures(size), f"id {kind}, text_hash long, set_id long, n long, parts array<int>"))
+    signed = stage.write(docs.mapInArrow(_signatures(size), f"id {kind}, text_hash long, set_id long, n long, parts array<tinyint>"))
     classes = stage.write(
-        signed.where("n > 0").groupBy("set_id").agg(F.min(F.struct("id", "text_hash", "n", "parts")).alias("r"), F.min("id").alias("least_id"))
+        signed.where("n > 0").groupBy("set_id").agg(F.min_by(F.struct("id", "text_hash", "n", "parts"), F.struct("id", "text_hash")).alias("r"), F.min("id").alias("least_id"))
         .select("set_id", "r.id", "r.text_hash", "r.n", "r.parts", "least_id")
     )
 
