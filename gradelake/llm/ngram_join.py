@@ -12,8 +12,8 @@ order, so only that prefix is indexed:
 3. Classes that share a prefix shingle meet at the one with the fewest rarer
    shingles before it, its centre.  Length, positional and suffix filters drop
    hopeless pairs; the others are verified once on their whole sets.
-4. Where a shingle still joins several components, the pairs between these are
-   verified too.  So every link is found or implied, without emitting all
+4. Linked classes take the smallest label within a few links.  Where a shingle
+   still joins several labels, the pairs between these are verified too.  So every link is found or implied, without emitting all
    pairs of a group of copies.
 """
 
@@ -163,11 +163,12 @@ def _needed(percent: int, a: str = "a_n", b: str = "b_n") -> Column:
 
 
 def _may_link(percent: int) -> Column:
-    """Length filter, and the positional filter: behind a shared shingle, the
-    shorter rest bounds what else the sets can share."""
+    """Length filter, and the positional filter: from the first shingle that two
+    sets share, the shorter rest bounds what they share.  At a later shingle the
+    filter may drop the pair, which then stands at its first one."""
     short, long = F.least("a_n", "b_n"), F.greatest("a_n", "b_n")
     rest = F.least(F.col("a_n") - F.col("a_pos"), F.col("b_n") - F.col("b_pos"))
-    return (short * 100 >= long * percent) & (F.least("a_pos", "b_pos") + rest >= _needed(percent))
+    return (short * 100 >= long * percent) & (rest >= _needed(percent))
 
 
 def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, percent: int, stage: Stage) -> DataFrame:
@@ -191,6 +192,17 @@ def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int,
     return stage.write(both.where(linked).select(F.col("a").alias("src"), F.col("b").alias("dst")))
 
 
+def _near_labels(links: DataFrame, reach: int = 4) -> DataFrame:
+    """(node, component): the smallest node within ``reach`` links.  Nodes with
+    the same label are connected; the reverse needn't hold."""
+    both = links.union(links.select("dst", "src")).union(links.select("src", "src")).union(links.select("dst", "dst")).distinct()
+    labels = both.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("component"))
+    for _ in range(reach - 1):
+        near = both.join(labels, both["dst"] == labels["node"])
+        labels = near.groupBy(F.col("src").alias("node")).agg(F.min("component").alias("component"))
+    return labels
+
+
 def ngram_components(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5, percent: int = 75) -> DataFrame:
     """One row per document: (doc_id, n_shingles, component_id).
 
@@ -229,16 +241,15 @@ def ngram_components(documents: DataFrame, doc_id: str = "doc_id", text: str = "
     ordered = lambda df: df.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     first = stage.write(ordered(met.where(_may_link(percent))))
     links = _verified(first, classes, docs, size, percent, stage)
-    roots = stage.write(connected_components(links))
+    roots = stage.write(_near_labels(links))
 
-    # Shingles that still join several components: compare across these.
+    # Shingles that still join several labels: compare across these.
     members = (
         met.select("shingle", F.col("b").alias("set_id"), F.col("b_n").alias("n"), F.col("b_pos").alias("pos"))
         .union(met.select("shingle", "a", "a_n", "a_pos")).distinct()
         .join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
         .withColumn("component", F.coalesce("component", "set_id"))
     )
-    members = stage.write(members)
     open_keys = members.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("shingle")
     members = stage.write(members.join(open_keys, "shingle"))
     side = lambda x: members.select("shingle", F.col("set_id").alias(x), F.col("n").alias(f"{x}_n"), F.col("pos").alias(f"{x}_pos"), F.col("component").alias(f"{x}_c"))
