@@ -17,7 +17,8 @@ def ratio_half_up(numerator: Column, denominator: Column, places: int, precision
     scale = 10**places
     a = numerator.cast("decimal(38,0)")
     b = denominator.cast("decimal(38,0)")
-    magnitude = F.floor((F.abs(a) * (2 * scale) + F.abs(b)) / (F.abs(b) * 2))
+    # Decimal division would round the quotient to a few places; div doesn't.
+    magnitude = F.call_function("div", F.abs(a) * (2 * scale) + F.abs(b), F.nullif(F.abs(b) * 2, F.lit(0).cast("decimal(38,0)")))
     sign = F.when((a < 0) != (b < 0), F.lit(-1)).otherwise(F.lit(1))
     value = (magnitude * sign).cast("decimal(38,0)") / F.lit(scale).cast("decimal(38,0)")
     return F.when(b != 0, value.cast(f"decimal({precision},{places})"))

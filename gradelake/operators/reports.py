@@ -367,13 +367,13 @@ def warehouse_reconciliation(wh: Warehouse) -> DataFrame:
         )
     )
     return rows.agg(
-        F.sum("s").alias("students"),
-        F.sum("c").alias("courses"),
-        F.sum("t").alias("terms"),
-        F.sum("f").alias("facts"),
-        F.sum("ng").alias("null_grade_facts"),
-        F.sum("tk").alias("sum_taken"),
-        F.sum("er").alias("sum_earned"),
+        F.coalesce(F.sum("s"), zero).alias("students"),
+        F.coalesce(F.sum("c"), zero).alias("courses"),
+        F.coalesce(F.sum("t"), zero).alias("terms"),
+        F.coalesce(F.sum("f"), zero).alias("facts"),
+        F.coalesce(F.sum("ng"), zero).alias("null_grade_facts"),
+        F.coalesce(F.sum("tk"), zero).alias("sum_taken"),
+        F.coalesce(F.sum("er"), zero).alias("sum_earned"),
         F.coalesce(F.sum("w"), F.lit(0)).cast("decimal(20,2)").alias("sum_weighted"),
     )
 

@@ -94,13 +94,21 @@ def stage_batch(ex: Extraction, location: str) -> tuple[DataFrame, DataFrame, Da
 def load_staged(wh: Warehouse, batch: DataFrame, location: str, latest_grade: bool = False) -> Warehouse:
     """Merge a graded batch and commit the five tables under ``location``.
 
+    A committed location is read back for the same batch and refused for any
+    other one.
+
     Each merged dimension is written and read back before the fact merge
     looks up its keys, so the fact plan starts from stored files instead of
     repeating the dimension merges.
     """
     spark = batch.sparkSession
     target = f"{location.rstrip('/')}/warehouse"
-    if not is_committed(spark, target):
+    identity = batch.agg(F.count(F.lit(1)).alias("rows"), F.sum(F.xxhash64(*batch.columns).cast("decimal(38,0)")).alias("hashes"))
+    if is_committed(spark, target):
+        if identity.exceptAll(spark.read.parquet(f"{target}/loaded_batch")).count():
+            raise ValueError(f"{location} holds the load of another batch; give this one a new location")
+    else:
+        identity.write.mode("overwrite").parquet(f"{target}/loaded_batch")
         students = write_table(upsert_students(wh.student_dim, batch), "student_dim", target)
         courses = write_table(upsert_courses(wh.course_dim, batch), "course_dim", target)
         terms = write_table(upsert_terms(wh.term_dim, batch), "term_dim", target)
