@@ -29,6 +29,9 @@ STEPS = 16
 PRIOR_CHARACTERS = 100
 #: Interquartile ranges above the third quartile that are still accepted.
 FENCE = 8.0
+#: One in so many trusted documents is held out of training: the limits come from
+#: text that the model hasn't seen.  A language needs ``LEAST_HELD_OUT`` of them.
+HOLD_OUT, LEAST_HELD_OUT = 5, 20
 
 
 def _symbol_table() -> np.ndarray:
@@ -150,21 +153,22 @@ def judged(documents: DataFrame, trusted_ids: DataFrame, doc_id: str = "doc_id",
     """``documents`` with ``surprise``, ``perplexity``, ``threshold`` and ``kept``.
 
     ``trusted_ids`` has the ids of trusted documents in column ``doc_id``.  A
-    language without trusted text (a null language counts as one) takes the
+    language with little trusted text (a null language counts as one) takes the
     limits of all trusted text; with none at all, everything is kept.  An empty
     or null text is kept.  Repeated rows each keep their own result.
     """
     stage = Stage(documents.sparkSession, "language-model")
     ids = stage.write(trusted_ids.select(F.col(doc_id).alias("trusted_id")).where("trusted_id is not null").distinct())
     trusted = documents.select(doc_id, F.coalesce(lang, F.lit("")).alias("language"), F.col(text).alias("text"))
-    trusted = trusted.join(small_side(ids), F.col(doc_id) == F.col("trusted_id")).select("language", "text")
-    model = train(trusted)
+    trusted = trusted.join(small_side(ids), F.col(doc_id) == F.col("trusted_id"))
+    unseen = F.pmod(F.xxhash64("trusted_id"), F.lit(HOLD_OUT)) == 0
+    model = train(trusted.where(~unseen))
     quartiles = F.percentile_approx("surprise", [0.25, 0.75], 10_000).alias("q")
     fence = lambda q: q[1] + FENCE * (q[1] - q[0])
-    known = stage.write(surprise(trusted, model).select("language", "surprise"))
+    known = stage.write(surprise(trusted.where(unseen).select("language", "text"), model).select("language", "surprise"))
     everywhere = known.agg(quartiles).first()["q"]
     default = F.lit(float(fence(everywhere)) if everywhere else float("inf"))
-    limits = stage.write(known.groupBy("language").agg(quartiles).select("language", fence(F.col("q")).alias("limit")))
+    limits = stage.write(known.groupBy("language").agg(quartiles, F.count(F.lit(1)).alias("n")).where(F.col("n") >= LEAST_HELD_OUT).select("language", fence(F.col("q")).alias("limit")))
     scored = surprise(documents.drop("threshold", "kept"), model, text)
     return (
         scored.join(small_side(limits), F.coalesce(scored[lang], F.lit("")) == limits["language"], "left")

@@ -99,7 +99,7 @@ def mixing_rates(
 
     ``weights`` are the target shares; domains without one get 0.  The mix is as
     large as it can be without any domain growing.  A text without words has no
-    tokens and keeps a rate by its posteriors; repeated rows each have a rate.
+    tokens and keeps the rate 1; repeated rows each have a rate.
     """
     model = fit_domains(documents, labels, doc_id, text)
     stage = Stage(documents.sparkSession, "mixing")
@@ -119,7 +119,7 @@ def mixing_rates(
             return F.lit(1.0)
         taken = F.array(*[F.array(*[F.lit(float(x)) for x in s]) for s in steps])
         move = lambda s: sum(F.col("p")[k] * s[k] for k in domains)
-        return F.aggregate(taken, F.lit(1.0), lambda r, s: F.greatest(F.lit(0.0), r - move(s)))
+        return F.when(F.col("n") == 0, 1.0).otherwise(F.aggregate(taken, F.lit(1.0), lambda r, s: F.greatest(F.lit(0.0), r - move(s))))
 
     def totals(steps: list[list[float]]) -> list[float]:
         rated = table.withColumn("r", rates(steps))
