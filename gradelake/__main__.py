@@ -9,6 +9,7 @@ The job's result is written as Parquet to ``--out`` or shown with ``--show``.
 from __future__ import annotations
 
 import argparse
+from inspect import isfunction
 
 from pyspark.sql import SparkSession
 
@@ -16,7 +17,7 @@ from gradelake.plans import jobs
 
 
 def main(argv: list[str] | None = None) -> None:
-    names = sorted(n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n)))
+    names = sorted(n for n, f in vars(jobs).items() if not n.startswith("_") and isfunction(f) and f.__module__ == jobs.__name__)
     parser = argparse.ArgumentParser(prog="gradelake")
     parser.add_argument("job", choices=names)
     parser.add_argument("tables", help="folder holding <table>.parquet inputs")

@@ -1,13 +1,12 @@
 """Consecutive numbering of rows in a total order.
 
-``row_number()`` over an unpartitioned window moves every row into one task,
-so it is used only for inputs with a known bound of at most
-``SINGLE_TASK_ROWS`` rows.  Larger inputs are range-partitioned on the sort
-key and sorted inside each partition; each row's partition and position come
-from ``monotonically_increasing_id`` (partition id in the upper bits, position
-in the lower 33).  The tagged rows are checkpointed so every later read sees
-the same partitions, then per-partition counts (one row per partition) give
-each partition's offset.
+``row_number()`` over an unpartitioned window would move every row into one
+task.  Instead rows are range-partitioned on the sort key and sorted inside each
+partition; each row's partition and position come from
+``monotonically_increasing_id`` (partition id in the upper bits, position in the
+lower 33).  The tagged rows are checkpointed so every later read sees the same
+partitions, then per-partition counts (one row per partition) give each
+partition's offset.
 """
 
 from __future__ import annotations
@@ -24,32 +23,9 @@ def _partitions(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-# Inputs known to hold at most this many rows are numbered in one task.
-SINGLE_TASK_ROWS = 1_000_000
-
-
-def number_rows(
-    df: DataFrame,
-    order: list[Column],
-    name: str,
-    start: int = 0,
-    at_most: int | None = None,
-    single_task_rows: int = SINGLE_TASK_ROWS,
-) -> DataFrame:
-    """Add ``name`` = start + 1, start + 2, ... following ``order``.
-
-    ``order`` must be a total order (ties would be numbered arbitrarily).
-    ``at_most`` is a known bound on the row count; without one the rows are
-    counted.  Up to ``single_task_rows`` rows one ordered window numbers them;
-    more are numbered across partitions as described above.
-    """
-    if at_most is None:
-        at_most = df.count()
-    if at_most <= single_task_rows:
-        # Bounded input: a single window task is cheaper than the range
-        # shuffle, checkpoint and count of the general path.
-        w = Window.orderBy(*order)
-        return df.withColumn(name, F.lit(start).cast("long") + F.row_number().over(w))
+def number_rows(df: DataFrame, order: list[Column], name: str, start: int = 0) -> DataFrame:
+    """Add ``name`` = start + 1, start + 2, ... following ``order``, which must
+    be a total order (ties would be numbered arbitrarily)."""
     checkpoint_dir(df.sparkSession)
     tagged = (
         df.repartitionByRange(_partitions(df), *order)
@@ -70,38 +46,3 @@ def number_rows(
         .withColumn(name, F.lit(start).cast("long") + F.col("_off") + F.col("_pos") + 1)
         .drop("_mid", "_part", "_pos", "_off")
     )
-
-
-def number_within(
-    df: DataFrame,
-    groups: list[str],
-    order: list[Column],
-    name: str,
-    at_most: int | None = None,
-    single_task_rows: int = SINGLE_TASK_ROWS,
-) -> DataFrame:
-    """Number rows from 1 inside each group of ``groups`` following ``order``.
-
-    Equivalent to ``row_number()`` over a partitioned window.  Up to
-    ``single_task_rows`` rows in all (``at_most``, or counted) that window is
-    used, since no group can then be large.  Beyond that a group holding a
-    large share of all rows is spread over many tasks: rows are numbered
-    globally by (groups, order) and each group's first number is subtracted.
-    Null group values form their own group.
-    """
-    if at_most is None:
-        at_most = df.count()
-    if at_most <= single_task_rows:
-        w = Window.partitionBy(*groups).orderBy(*order)
-        return df.withColumn(name, F.row_number().over(w).cast("int"))
-    keyed = number_rows(
-        df, [F.col(g).asc_nulls_first() for g in groups] + order, "_g", at_most=at_most, single_task_rows=single_task_rows
-    )
-    renamed = {g: f"_grp{i}" for i, g in enumerate(groups)}
-    firsts = keyed.groupBy(*[F.col(g).alias(r) for g, r in renamed.items()]).agg(F.min("_g").alias("_g0"))
-    cond = [F.col(g).eqNullSafe(F.col(r)) for g, r in renamed.items()]
-    joined = keyed.join(firsts, cond, "inner")
-    return joined.select(
-        *[c for c in keyed.columns if c != "_g"],
-        (F.col("_g") - F.col("_g0") + 1).cast("int").alias(name),
-    )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradelake.functions.numeric import gpa_of, percent_text, rate_of, two_decimals
-from gradelake.operators.numbering import number_rows, number_within
+from gradelake.operators.numbering import number_rows
 from gradelake.sources.warehouse import Warehouse
 
 FAIL_LETTER = "E"
@@ -66,15 +66,15 @@ def gpa_ranking(wh: Warehouse) -> DataFrame:
 def course_failure_rate(wh: Warehouse) -> DataFrame:
     """Share of attempts graded E per course name (case folded, so codes that
     share a name merge), highest first."""
-    f = (
-        wh.enrollment_fact.select("course_sk", "grade_sk")
-        .join(wh.course_dim.select("course_sk", "course_name"), "course_sk")
-        .join(wh.grade_dim.select("grade_sk", "letter"), "grade_sk")
+    # Names join one row per course and grade, not one per attempt.
+    counts = wh.enrollment_fact.groupBy("course_sk", "grade_sk").agg(F.count(F.lit(1)).alias("n"))
+    f = counts.join(wh.course_dim.select("course_sk", "course_name"), "course_sk").join(
+        wh.grade_dim.select("grade_sk", "letter"), "grade_sk"
     )
     g = f.groupBy(F.lower("course_name").alias("folded")).agg(
         F.min("course_name").alias("course_name"),
-        F.count_if(F.col("letter") == FAIL_LETTER).alias("failures"),
-        F.count(F.lit(1)).alias("attempts"),
+        F.sum(F.when(F.col("letter") == FAIL_LETTER, F.col("n")).otherwise(0)).alias("failures"),
+        F.sum("n").alias("attempts"),
     )
     rate = rate_of(F.col("failures"), F.col("attempts"))
     return g.select("course_name", rate.alias("failure_rate"), percent_text(rate).alias("failure_pct")).orderBy(
@@ -111,7 +111,9 @@ TRANSCRIPT_COLUMNS = [
 
 
 def _positioned(rows: DataFrame, ordered: bool = True) -> DataFrame:
-    numbered = number_within(rows, ["student_id"], transcript_order(), "position").select(*TRANSCRIPT_COLUMNS)
+    # A student has few attempts, so each window is short.
+    place = F.row_number().over(Window.partitionBy("student_id").orderBy(*transcript_order()))
+    numbered = rows.withColumn("position", place).select(*TRANSCRIPT_COLUMNS)
     return numbered.orderBy("student_id", "position") if ordered else numbered
 
 
@@ -124,16 +126,16 @@ def student_transcript(wh: Warehouse, student_id: str) -> DataFrame:
 def all_transcripts(wh: Warehouse) -> DataFrame:
     """Every student's transcript in one pass.
 
-    The rows come out range-partitioned by student from the numbering, so no
-    global sort is added; ``write_transcripts`` only sorts inside partitions.
+    The rows come out partitioned by student, so no global sort is added;
+    ``write_transcripts`` only sorts inside partitions.
     """
     return _positioned(transcript_rows(wh), ordered=False)
 
 
 def write_transcripts(transcripts: DataFrame, location: str) -> None:
     """Write transcripts grouped by student, each student's rows in position
-    order.  The input must keep a student's rows in one partition or in
-    adjacent ranges, as ``all_transcripts`` does."""
+    order.  The input must keep a student's rows in one partition, as
+    ``all_transcripts`` does."""
     transcripts.sortWithinPartitions("student_id", "position").write.mode("overwrite").parquet(location)
 
 
@@ -284,7 +286,7 @@ def course_enrollment_by_term(wh: Warehouse) -> DataFrame:
 
 def active_students_by_term(wh: Warehouse) -> DataFrame:
     f = (
-        wh.enrollment_fact.select("student_sk", "term_sk")
+        wh.enrollment_fact.select("student_sk", "term_sk").distinct()
         .join(wh.student_dim.select("student_sk", "student_id", "entry_year"), "student_sk")
         .join(wh.term_dim.select("term_sk", "term_label"), "term_sk")
     )

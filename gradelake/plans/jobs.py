@@ -14,6 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradelake.operators import advising as AD
 from gradelake.operators import analytics as AN
 from gradelake.operators import audit as AU
 from gradelake.operators import integrity as IN
@@ -23,7 +24,7 @@ from gradelake.operators.upsert import keyed_batch, upsert_courses, upsert_enrol
 from gradelake.plans.load import load_pages, load_staged, stage_batch
 from gradelake.session import run_folder
 from gradelake.sources.files import DEFAULT_FOLDER, decode_files, scan_files
-from gradelake.sources.tables import read_files, read_pages
+from gradelake.sources.tables import read_files, read_pages, read_table
 from gradelake.sources.warehouse import Warehouse, read_stored, with_natural_keys
 
 GRADED_COLUMNS = [
@@ -332,6 +333,14 @@ def course_name_variants(spark, folder):
     return R.course_name_variants(_stored(spark, folder).course_dim)
 
 
+def academic_standing(spark, folder):
+    return AD.academic_standing(_stored(spark, folder))
+
+
+def graduation_progress(spark, folder):
+    return AD.graduation_progress(_stored(spark, folder), read_table(spark, folder, "program_requirements", AD.PROGRAM_REQUIREMENTS))
+
+
 def check_columns(spark, folder):
     return IN.check_columns(_stored(spark, folder))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gradelake.operators import reports as R
 from gradelake.operators.extract import extract
-from gradelake.operators.numbering import number_rows, number_within
+from gradelake.operators.numbering import number_rows
 from gradelake.plans.load import load_pages
 from gradelake.session import run_folder
 from gradelake.sources.tables import read_pages
@@ -74,18 +74,8 @@ def test_numbering_matches_row_number(spark):
     df = spark.createDataFrame(rows, "g int, o int, k int").repartition(5)
     order = sorted(rows, key=lambda r: (-r[1], r[2]))
     want = sorted((r[2], 11 + i) for i, r in enumerate(order))
-    spread = number_rows(df, [F.col("o").desc(), F.col("k")], "n", start=10, single_task_rows=0).collect()
-    assert sorted((r.k, r.n) for r in spread) == want
-    one_task = number_rows(df, [F.col("o").desc(), F.col("k")], "n", start=10).collect()
-    assert sorted((r.k, r.n) for r in one_task) == want
-    expected = {}
-    for g in range(7):
-        members = sorted((r for r in rows if r[0] == g), key=lambda r: (r[1], r[2]))
-        for i, r in enumerate(members):
-            expected[r[2]] = i + 1
-    for limit in (0, 10_000):
-        w = number_within(df, ["g"], [F.col("o"), F.col("k")], "p", single_task_rows=limit).collect()
-        assert {r.k: r.p for r in w} == expected
+    numbered = number_rows(df, [F.col("o").desc(), F.col("k")], "n", start=10).collect()
+    assert sorted((r.k, r.n) for r in numbered) == want
 
 
 def _facts(wh):
@@ -169,13 +159,10 @@ def test_hot_group_is_split_across_tasks(spark):
     # One group holds a third of all rows.
     rows = [(0 if i % 3 == 0 else 1 + i % 50, i) for i in range(6000)]
     df = spark.createDataFrame(rows, "g int, k int").repartition(4)
-    spark_partitions = number_rows(df, [F.col("g"), F.col("k")], "n", single_task_rows=0).where(F.col("g") == 0).select(
-        F.spark_partition_id().alias("p")
-    ).distinct().count()
-    assert spark_partitions > 1
-    w = number_within(df, ["g"], [F.col("k")], "p", single_task_rows=0).where(F.col("g") == 0).collect()
-    assert sorted(r.p for r in w) == list(range(1, 2001))
-    assert all(r.p == r.k // 3 + 1 for r in w)
+    numbered = number_rows(df, [F.col("g"), F.col("k")], "n").where(F.col("g") == 0).withColumn("p", F.spark_partition_id()).collect()
+    assert len({r.p for r in numbered}) > 1
+    assert sorted(r.n for r in numbered) == list(range(1, 2001))
+    assert all(r.n == r.k // 3 + 1 for r in numbered)
 
 
 def test_empty_batch_changes_nothing(spark, small):
