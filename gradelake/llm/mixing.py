@@ -4,14 +4,15 @@ Domains come from a labelled table.  A Bernoulli naive Bayes classifier over the
 words that tell the domains apart gives every document soft memberships.  Then
 projected gradient descent finds document rates of at least 0, starting from 1,
 for which the expected tokens of each domain match the targets by least squares.
-Each step is one Spark aggregation over a narrow table; only the errors, one
-number a domain, come back.
+Each step is one Spark aggregation over a narrow table; only sums for each
+domain and pair of domains come back.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -112,7 +113,7 @@ def mixing_rates(
     table = stage.write(model.with_posteriors(known, "held").drop("held"))
     domains = range(len(model.domains))
 
-    def rates(steps: list[list[float]]) -> Column:
+    def rates(steps: list[np.ndarray]) -> Column:
         """The rate after all ``steps``: each moves it against the errors of the
         document's domains and back to 0 if it fell below."""
         if not steps:
@@ -121,23 +122,32 @@ def mixing_rates(
         move = lambda s: sum(F.col("p")[k] * s[k] for k in domains)
         return F.when(F.col("n") == 0, 1.0).otherwise(F.aggregate(taken, F.lit(1.0), lambda r, s: F.greatest(F.lit(0.0), r - move(s))))
 
-    def totals(steps: list[list[float]]) -> list[float]:
+    def totals(steps: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Expected tokens of each domain, and how a step changes them: the
+        domains' products over all documents that still have a rate."""
         rated = table.withColumn("r", rates(steps))
-        return [x or 0.0 for x in rated.agg(*[F.sum(F.col("n") * F.col("p")[k] * F.col("r")) for k in domains]).first()]
-
-    have = totals([])
-    share = [weights.get(d, 0.0) / sum(weights.values()) for d in model.domains]
-    size = min([h / s for h, s in zip(have, share) if s > 0], default=0.0)
-    steps: list[list[float]] = []
-    now, before = have, math.inf
-    while True:
-        # Errors relative to a domain's tokens: the step length 1 then never overshoots.
-        errors = [(t - size * s) / h if h else 0.0 for t, s, h in zip(now, share, have)]
-        loss = sum(e * e * h for e, h in zip(errors, have)) / max(sum(have), 1.0)
-        if loss < PROGRESS**2 or before < math.inf and before - loss <= PROGRESS * before:
+        n, p, open_ = F.col("n"), F.col("p"), (F.col("r") > 0).cast("int")
+        sums = [F.sum(n * p[k] * F.col("r")) for k in domains] + [F.sum(n * open_ * p[j] * p[k]) for j in domains for k in domains]
+        found = np.array([x or 0.0 for x in rated.agg(*sums).first()])
+        return found[: len(domains)], found[len(domains) :].reshape(len(domains), -1)
+
+    now, products = totals([])
+    have = np.maximum(now, 1e-9)
+    share = np.array([weights.get(d, 0.0) / sum(weights.values()) for d in model.domains])
+    goal = share * min([h / s for h, s in zip(now, share) if s > 0], default=0.0)
+    loss = lambda found: float(((found - goal) ** 2 / have).sum() / max(have.sum(), 1.0))
+    steps: list[np.ndarray] = []
+    while loss(now) >= PROGRESS**2:
+        # The gradient, scaled by the products: domains that overlap don't slow it down.
+        step = np.linalg.lstsq(products, now - goal)[0]
+        after, its_products = totals([*steps, step])
+        while loss(after) > loss(now) and np.abs(step).max() > PROGRESS:
+            step = step / 2
+            after, its_products = totals([*steps, step])
+        if loss(now) - loss(after) <= PROGRESS * loss(now):
             break
-        steps.append(errors)
-        before, now = loss, totals(steps)
+        steps.append(step)
+        now, products = after, its_products
     named = F.map_from_arrays(F.array(*[F.lit(d) for d in model.domains]), F.col("p"))
     return table.select(F.col("id").alias(doc_id), "text_hash", F.col("n").alias("n_tokens"), named.alias("domains"), rates(steps).alias("rate"))
 
