@@ -22,8 +22,13 @@ from gradelake.llm.storage import Stage, small_side
 LABELLED = 20_000
 #: Words that the classifier may use, and the evidence (G statistic) each needs.
 FEATURES, EVIDENCE = 256, 25.0
-#: Steps stop when the weighted error falls by less than this share of it.
-PROGRESS = 1e-6
+#: The targets are met when no domain is off by more than this share of all tokens.
+CLOSE = 0.0005
+#: Soft memberships can put targets out of reach: steps also stop when one cuts
+#: the weighted error by less than this share of it.
+PROGRESS = 0.1
+#: A step isn't halved below this change of a rate.
+LEAST_STEP = 1e-6
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -99,7 +104,8 @@ def mixing_rates(
     posterior.
 
     ``weights`` are the target shares; domains without one get 0.  The mix is as
-    large as it can be without any domain growing.  A text without words has no
+    large as it can be without any domain growing, and meets the targets to
+    ``CLOSE`` or as far as steps of some ``PROGRESS`` lead.  A text without words has no
     tokens and keeps the rate 1; repeated rows each have a rate.
     """
     model = fit_domains(documents, labels, doc_id, text)
@@ -137,17 +143,21 @@ def mixing_rates(
     goal = share * min([h / s for h, s in zip(now, share) if s > 0], default=0.0)
     loss = lambda found: float(((found - goal) ** 2 / have).sum() / max(have.sum(), 1.0))
     steps: list[np.ndarray] = []
-    while loss(now) >= PROGRESS**2:
+    while np.abs(now - goal).max() > CLOSE * goal.sum():
         # The gradient, scaled by the products: domains that overlap don't slow it down.
         step = np.linalg.lstsq(products, now - goal)[0]
         after, its_products = totals([*steps, step])
-        while loss(after) > loss(now) and np.abs(step).max() > PROGRESS:
+        while loss(after) > loss(now) and np.abs(step).max() > LEAST_STEP:
             step = step / 2
             after, its_products = totals([*steps, step])
-        if loss(now) - loss(after) <= PROGRESS * loss(now):
+        gain = loss(now) - loss(after)
+        if gain <= 0:
             break
+        enough = gain < PROGRESS * loss(now)
         steps.append(step)
         now, products = after, its_products
+        if enough:
+            break
     named = F.map_from_arrays(F.array(*[F.lit(d) for d in model.domains]), F.col("p"))
     return table.select(F.col("id").alias(doc_id), "text_hash", F.col("n").alias("n_tokens"), named.alias("domains"), rates(steps).alias("rate"))
 
