@@ -13,8 +13,9 @@ order, so only that prefix is indexed:
    shingles before it, its centre.  Length, positional and suffix filters drop
    hopeless pairs; the others are verified once on their whole sets.
 4. Linked classes take the smallest label within a few links.  Where a shingle
-   still joins several labels, the pairs between these are verified too.  So every link is found or implied, without emitting all
-   pairs of a group of copies.
+   still joins several labels, the pairs between these are verified too.  So
+   every link is found or implied, without emitting all pairs of a group of
+   copies.
 """
 
 from __future__ import annotations
@@ -34,7 +35,8 @@ FREQUENT = 1 << 17
 #: Hash ranges whose shingle counts bound what two sets can share; a count of
 #: ``FULL`` stands for that many or more.
 SUFFIX_PARTS, FULL = 256, 127
-_COUNT_AT_ONCE = 4_000_000
+#: Shingles that a task counts at once: some 100 MB.
+_COUNT_AT_ONCE = 1_000_000
 
 
 def _set_id(shingles: np.ndarray) -> np.uint64:
@@ -157,6 +159,29 @@ def _sets(size: int):
     return run
 
 
+def _meetings(prefixes: DataFrame) -> DataFrame:
+    """Rows (meeting, a, a_n, a_pos, b, b_n, b_pos): class b meets centre a.
+
+    All shingles of a shared passage lie in the same classes.  Pairs of these
+    stand at the first such shingle in the order, so one meeting is kept for
+    each set of classes: where the sum of positions is smallest.
+    """
+    same = Window.partitionBy("shingle")
+    mark = F.xxhash64("set_id")
+    halves = [F.sum(half).over(same) for half in (F.shiftrightunsigned(mark, 33), mark.bitwiseAND(F.lit((1 << 31) - 1)))]
+    # Shuffled first, so that only the four columns travel.
+    placed = prefixes.repartition("shingle").select(
+        "set_id", "n", "pos", F.xxhash64(*halves).alias("meeting"), F.sum("pos").over(same).alias("place"),
+        F.min(F.struct("pos", "n", "set_id")).over(same).alias("c"),
+        (F.min("set_id").over(same) != F.max("set_id").over(same)).alias("shared"),
+    )
+    firsts = placed.where("shared").groupBy("meeting", "set_id").agg(F.min(F.struct("place", "n", "pos", "c")).alias("r"))
+    return firsts.where("set_id != r.c.set_id").select(
+        "meeting", F.col("r.c.set_id").alias("a"), F.col("r.c.n").alias("a_n"), F.col("r.c.pos").alias("a_pos"),
+        F.col("set_id").alias("b"), F.col("r.n").alias("b_n"), F.col("r.pos").alias("b_pos"),
+    )
+
+
 def _needed(percent: int, a: str = "a_n", b: str = "b_n") -> Column:
     """The smallest intersection of two sets that link."""
     return F.ceil((F.col(a) + F.col(b)).cast("long") * percent / F.lit(100 + percent) - 1e-9)
@@ -231,29 +256,23 @@ def ngram_components(documents: DataFrame, doc_id: str = "doc_id", text: str = "
     shared = spark.sparkContext.broadcast((keys[order], (len(keys) - np.arange(len(keys)))[order]))
     prefixes = docs.select("text").mapInArrow(_prefixes(size, percent, shared), "shingle long, set_id long, n int, pos int")
 
-    by_centre = Window.partitionBy("shingle").orderBy("pos", "n", "set_id").rowsBetween(Window.unboundedPreceding, 0)
-    met = stage.write(
-        prefixes.withColumn("c", F.first(F.struct("set_id", "n", "pos")).over(by_centre))
-        .where(F.col("set_id") != F.col("c.set_id"))
-        .select("shingle", F.col("c.set_id").alias("a"), F.col("c.n").alias("a_n"), F.col("c.pos").alias("a_pos"),
-                F.col("set_id").alias("b"), F.col("n").alias("b_n"), F.col("pos").alias("b_pos"))
-    )
+    met = stage.write(_meetings(prefixes))
     ordered = lambda df: df.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     first = stage.write(ordered(met.where(_may_link(percent))))
     links = _verified(first, classes, docs, size, percent, stage)
     roots = stage.write(_near_labels(links))
 
-    # Shingles that still join several labels: compare across these.
+    # Meetings that still join several labels: compare across these.
     members = (
-        met.select("shingle", F.col("b").alias("set_id"), F.col("b_n").alias("n"), F.col("b_pos").alias("pos"))
-        .union(met.select("shingle", "a", "a_n", "a_pos")).distinct()
+        met.select("meeting", F.col("b").alias("set_id"), F.col("b_n").alias("n"), F.col("b_pos").alias("pos"))
+        .union(met.select("meeting", "a", "a_n", "a_pos")).distinct()
         .join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
         .withColumn("component", F.coalesce("component", "set_id"))
     )
-    open_keys = members.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("shingle")
-    members = stage.write(members.join(open_keys, "shingle"))
-    side = lambda x: members.select("shingle", F.col("set_id").alias(x), F.col("n").alias(f"{x}_n"), F.col("pos").alias(f"{x}_pos"), F.col("component").alias(f"{x}_c"))
-    across = side("a").join(side("b"), "shingle").where((F.col("a_c") < F.col("b_c")) & _may_link(percent))
+    open_keys = members.groupBy("meeting").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("meeting")
+    members = stage.write(members.join(open_keys, "meeting"))
+    side = lambda x: members.select("meeting", F.col("set_id").alias(x), F.col("n").alias(f"{x}_n"), F.col("pos").alias(f"{x}_pos"), F.col("component").alias(f"{x}_c"))
+    across = side("a").join(side("b"), "meeting").where((F.col("a_c") < F.col("b_c")) & _may_link(percent))
     second = stage.write(ordered(across).join(first, ["a", "b"], "left_anti"))
     links = links.union(_verified(second, classes, docs, size, percent, stage))
 
