@@ -23,9 +23,9 @@ from gradelake.operators.extract import STAGED_COLUMNS, Extraction, extract, sta
 from gradelake.operators.upsert import keyed_batch, upsert_courses, upsert_enrollments, upsert_students, upsert_terms
 from gradelake.plans.load import load_pages, load_staged, stage_batch
 from gradelake.session import run_folder
-from gradelake.sources.files import DEFAULT_FOLDER, decode_files, scan_files
+from gradelake.sources.files import DEFAULT_FOLDER, decode_files, read_landing, scan_files
 from gradelake.sources.tables import read_files, read_pages, read_table
-from gradelake.sources.warehouse import Warehouse, read_stored, with_natural_keys
+from gradelake.sources.warehouse import Warehouse, empty_warehouse, read_stored, with_natural_keys
 
 GRADED_COLUMNS = [
     "load_seq",
@@ -241,6 +241,23 @@ def run_transcript_batch(
     return spark.read.parquet(f"{base}/reports/gpa_ranking").orderBy("rank")
 
 
+def ingest_folder(
+    spark: SparkSession, landing: str, location: str | None = None, stored: str | None = None
+) -> DataFrame:
+    """Load the transcript files that lie in the folder ``landing`` and return
+    the GPA ranking.
+
+    They are merged into the warehouse at ``stored`` (an empty one by default).
+    The result is written under ``location``, which the next ingest can take as
+    ``stored`` and every report job as its folder.
+    """
+    wh = read_stored(spark, stored) if stored else empty_warehouse(spark)
+    pages = decode_files(scan_files(read_landing(spark, landing), landing)).persist(StorageLevel.MEMORY_AND_DISK)
+    loaded = load_pages(wh, pages, location or run_folder(spark, "ingest")).warehouse
+    pages.unpersist()
+    return R.gpa_ranking(loaded)
+
+
 # ------------------------------------------------------------ reports
 
 def _stored(spark: SparkSession, folder: str) -> Warehouse:

@@ -33,7 +33,11 @@ class Warehouse:
 
 
 def read_stored(spark: SparkSession, folder: str) -> Warehouse:
-    """The warehouse snapshot stored as ``<folder>/<table>.parquet``."""
+    """The warehouse that a load committed under ``folder``, or else the
+    snapshot stored as ``<folder>/<table>.parquet``."""
+    loaded = f"{folder.rstrip('/')}/warehouse"
+    if is_committed(spark, loaded):
+        return read_written(spark, loaded)
     return Warehouse(
         **{name: read_table(spark, folder, name, schema) for name, schema in S.WAREHOUSE_TABLES.items()}
     )
