@@ -3,12 +3,14 @@
 Known kinds come from patterns.  Other long strings near a sensitive word are
 measured by zstandard: how many bytes does the string add when the compressor
 already knows the text around it and common identifiers?  Words, names and
-repeated values add little; a random key adds about its own length.
+repeated values add little; a random key adds about as much as its alphabet
+can hold.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from collections.abc import Iterator
 
@@ -29,10 +31,17 @@ KINDS = ["assign", "access", "hex", "novel"]
 #: Words that announce a secret, and the longest way from one to its value.
 SENSITIVE = re.compile(r"password|passwd|pwd|secret|token|api.?key|private.?key|credential|bearer|authorization|signature", re.ASCII | re.IGNORECASE)
 REACH = 48
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: An equals sign belongs to a value as padding at its end only: what stands
+#: before one is a name.
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}+(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
 CONTEXT = 1024
-#: Added bytes per character from which a string counts as novel.
+#: A string is novel from this share of the bytes that random characters would add.
 NOVELTY = 0.85
+#: Bytes that the compressor spends on a code table before characters take less
+#: than a byte each.
+CODE_TABLE = 16
+_ALPHABETS = [(re.compile("[a-z]"), 26), (re.compile("[A-Z]"), 26), (re.compile("[0-9]"), 10), (re.compile("[+/_-]"), 2)]
+_HEX_VALUE = re.compile("[0-9a-f]+|[0-9A-F]+")
 IDENTIFIERS = """abstract access account address admin application argument array async attribute authorization await backend
 base64 bearer boolean buffer bytes cache callback certificate channel class client cluster column command config
 configuration connection const constructor container content context controller cookie count create credential
@@ -54,12 +63,18 @@ _HEX_BYTES[list(b"0123456789abcdef")] = True
 _HINTS = [b"password", b"passwd", b"pwd", b"secret", b"token", b"api", b"private", b"credential", b"bearer", b"authorization", b"signature", b"akia"]
 
 
+def random_bytes(value: str) -> float:
+    """Bytes that random characters of ``value``'s length and alphabet add."""
+    alphabet = 16 if _HEX_VALUE.fullmatch(value) else sum(n for part, n in _ALPHABETS if part.search(value))
+    return min(len(value), len(value) * math.log2(max(alphabet, 2)) / 8 + CODE_TABLE)
+
+
 def novelty(value: str, around: str) -> float:
     """Bytes that ``value`` adds to a compressor that knows ``around`` and the
-    common identifiers, per byte of the value."""
+    common identifiers, as a share of what random characters would add."""
     known = zstandard.ZstdCompressionDict((IDENTIFIERS + around).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     packer = zstandard.ZstdCompressor(level=3, dict_data=known, write_content_size=False, write_checksum=False)
-    return (len(packer.compress(value.encode())) - len(packer.compress(b""))) / len(value.encode())
+    return (len(packer.compress(value.encode())) - len(packer.compress(b""))) / random_bytes(value)
 
 
 def known_spans(text: str) -> list[tuple[int, int, str]]:
@@ -78,7 +93,7 @@ def novel_spans(text: str, taken: list[tuple[int, int, str]]) -> list[tuple[int,
         start, end = m.span()
         while at + 1 < len(ends) and ends[at + 1] <= start:
             at += 1
-        near = ends[at] <= start <= ends[at] + REACH
+        near = ends[at] <= start <= ends[at] + REACH and text[end : end + 1] != "="
         mixed = re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])
         if near and mixed and not any(a < end and start < b for a, b, _ in taken):
             if novelty(m[0], text[max(0, start - CONTEXT) : start] + text[end : end + CONTEXT]) >= NOVELTY:
