@@ -3,8 +3,8 @@
 Every template is a word sequence with a mandatory key phrase.  The rarest word
 of the key phrase over all files (highest IDF) is the template's entry in the
 index.  A file's words are looked up there; each hit fixes where the template
-would start, the key phrase must stand there in full, and the other template
-words are compared at their relative positions.  All steps are column
+would start, and the key phrase must stand there in full.  The other template
+words, compared at their relative positions, only make the score.  All steps are column
 expressions inside one row, so no file is exploded or shuffled.
 """
 
@@ -40,8 +40,6 @@ NOTICES = [
     Template("cc-by", "creative commons attribution", "creative commons attribution"),
     Template("unlicense", "this is free and unencumbered software released into the public domain", "released into the public domain"),
 ]
-#: The share of a template's IDF weight that must stand at the right places.
-LEAST_SCORE = 0.75
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -70,7 +68,10 @@ def _contains_any(text: Column, words: list[str]) -> Column:
 def scan_licenses(documents: DataFrame, text: str = "text", templates: list[Template] | None = None) -> DataFrame:
     """``documents`` with two more columns: ``license_words``, the number of
     words of the text, and ``license_hits``, an array of (label, start, template,
-    score) with each place where a template stands, words counted from 0.
+    score) with each place where a template's key phrase stands.  ``start`` is the
+    template's first word, counted from 0; it is negative if the text begins
+    within the template.  ``score`` is the share of the template's IDF weight that
+    stands at the right places.
 
     A null or empty text has no words and no hits.  Rows, repeated or not, stay
     as they are.  Columns of these two names are replaced.
@@ -109,11 +110,11 @@ def scan_licenses(documents: DataFrame, text: str = "text", templates: list[Temp
     )
 
     def score(t: Column, start: Column) -> Column:
-        same = F.zip_with(t["words"], F.slice(words, start + 1, F.size(t["words"])), lambda a, b: F.coalesce(a == b, F.lit(False)))
+        same = F.transform(t["words"], lambda w, i: F.coalesce(F.get(words, start + i) == w, F.lit(False)))
         return F.aggregate(F.zip_with(same, t["weights"], lambda s, w: F.when(s, w).otherwise(0.0)), F.lit(0.0), lambda a, b: a + b) / t["all"]
 
     def stands(t: Column):
-        return lambda h: (h["word"] == t["anchor"]) & (h["at"] >= t["offset"]) & (
+        return lambda h: (h["word"] == t["anchor"]) & (h["at"] >= t["offset"] - t["key_at"]) & (
             F.slice(words, F.greatest(h["at"] - t["offset"] + t["key_at"] + 1, F.lit(1)), F.size(t["key"])) == t["key"]
         )
 
@@ -122,7 +123,7 @@ def scan_licenses(documents: DataFrame, text: str = "text", templates: list[Temp
         F.least(score(t, h["at"] - t["offset"]), F.lit(1.0)).alias("score"),
     )
     found = F.flatten(F.transform(index, lambda t: F.transform(F.filter(F.col(places), stands(t)), hit(t))))
-    found = F.when(F.size(places) > 0, F.filter(found, lambda h: h["score"] >= LEAST_SCORE))
+    found = F.when(F.size(places) > 0, found)
     empty = F.array().cast("array<struct<label:string,start:bigint,template:string,score:double>>")
     return (
         df.withColumn("license_words", (F.size(words) - blank - last_blank).cast("long"))
