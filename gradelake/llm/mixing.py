@@ -2,7 +2,7 @@
 
 Domains come from a labelled table.  A Bernoulli naive Bayes classifier over the
 words that tell the domains apart gives every document soft memberships.  Then
-projected gradient descent finds document rates of at least 0, starting from 1,
+projected Newton steps find document rates of at least 0, as near to 1 as can be,
 for which the expected tokens of each domain match the targets by least squares.
 Each step is one Spark aggregation over a narrow table; only sums for each
 domain and pair of domains come back.
@@ -11,6 +11,7 @@ domain and pair of domains come back.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -22,12 +23,11 @@ from gradelake.llm.storage import Stage, small_side
 LABELLED = 20_000
 #: Words that the classifier may use, and the evidence (G statistic) each needs.
 FEATURES, EVIDENCE = 256, 25.0
-#: The targets are met when no domain is off by more than this share of all tokens.
-CLOSE = 0.0005
-#: Soft memberships can put targets out of reach: steps also stop when one cuts
-#: the weighted error by less than this share of it.
-PROGRESS = 0.1
-#: A step isn't halved below this change of a rate.
+#: How much the rates' distance from 1 counts beside the errors of the domains.
+NEARNESS = 1e-6
+#: Steps end when the gradient is below this share of all tokens.
+TOLERANCE = 1e-7
+#: A step isn't halved below this part of it.
 LEAST_STEP = 1e-6
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -96,6 +96,37 @@ def fit_domains(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
     return DomainModel(domains, base, {r["word"]: [math.log(rate(r, d) / (1 - rate(r, d))) for d in domains] for r in best})
 
 
+def least_squares_prices(totals: Callable, have: np.ndarray, goal: np.ndarray) -> np.ndarray:
+    """The price of each domain for which the rates meet ``goal`` by least squares.
+
+    The squared errors, relative to what the domains ``have``, are minimized
+    together with ``NEARNESS`` times the squared distance of the rates from 1.
+    Then a price is its domain's relative error over ``NEARNESS``, and the prices
+    minimize a convex function with one variable for each domain.  Newton steps
+    go on until its gradient is below ``TOLERANCE`` of all tokens.
+    """
+    have, prices = np.maximum(have, 1e-9 * max(have.sum(), 1.0)), np.zeros(len(have))
+
+    for nearness in np.geomspace(0.1, NEARNESS, 1 + round(math.log10(0.1 / NEARNESS))):  # each start is near its end
+
+        def at(prices: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+            found, products, squares = totals(prices)
+            value = squares + goal @ prices + nearness / 2 * have @ prices**2
+            return value, nearness * have * prices + goal - found, products + np.diag(nearness * have)
+
+        value, gradient, curvature = at(prices)
+        while np.abs(gradient).max() > TOLERANCE * have.sum():
+            step, size = np.linalg.solve(curvature, -gradient), 1.0
+            after = at(prices + step)
+            while after[0] > value + 1e-4 * size * (gradient @ step) and size > LEAST_STEP:
+                size /= 2
+                after = at(prices + size * step)
+            if size <= LEAST_STEP:  # as exact as the sums are
+                break
+            prices, (value, gradient, curvature) = prices + size * step, after
+    return prices
+
+
 def mixing_rates(
     documents: DataFrame, labels: DataFrame, weights: dict[str, float], doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -104,9 +135,9 @@ def mixing_rates(
     posterior.
 
     ``weights`` are the target shares; domains without one get 0.  The mix is as
-    large as it can be without any domain growing, and meets the targets to
-    ``CLOSE`` or as far as steps of some ``PROGRESS`` lead.  A text without words has no
-    tokens and keeps the rate 1; repeated rows each have a rate.
+    large as it can be without any domain growing.  Where soft memberships put the
+    targets out of reach, it comes as near to them as any rates do.  A text without
+    words has no tokens and keeps the rate 1; repeated rows each have a rate.
     """
     model = fit_domains(documents, labels, doc_id, text)
     stage = Stage(documents.sparkSession, "mixing")
@@ -114,52 +145,35 @@ def mixing_rates(
     blank = (F.element_at(words, 1) == "").cast("int") + ((F.size(words) > 1) & (F.element_at(words, -1) == "")).cast("int")
     known = stage.write(
         documents.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_hash"), _words(F.col(text)).alias("words"), _features(F.col(text)).alias("features"))
-        .select("id", "text_hash", (F.size(words) - blank).cast("long").alias("n"), model.held(F.col("features")).alias("held"))
+        .select("id", "text_hash", (F.size(words) - blank).cast("long").alias("n"), F.array_sort(model.held(F.col("features"))).alias("held"))
     )
     table = stage.write(model.with_posteriors(known, "held").drop("held"))
+    # Documents with equal posteriors have equal rates: one row with all their tokens.
+    alike = stage.write(table.where("n > 0").groupBy("p").agg(F.sum("n").alias("n")))
     domains = range(len(model.domains))
 
-    def rates(steps: list[np.ndarray]) -> Column:
-        """The rate after all ``steps``: each moves it against the errors of the
-        document's domains and back to 0 if it fell below."""
-        if not steps:
-            return F.lit(1.0)
-        taken = F.array(*[F.array(*[F.lit(float(x)) for x in s]) for s in steps])
-        move = lambda s: sum(F.col("p")[k] * s[k] for k in domains)
-        return F.when(F.col("n") == 0, 1.0).otherwise(F.aggregate(taken, F.lit(1.0), lambda r, s: F.greatest(F.lit(0.0), r - move(s))))
-
-    def totals(steps: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """Expected tokens of each domain, and how a step changes them: the
-        domains' products over all documents that still have a rate."""
-        rated = table.withColumn("r", rates(steps))
-        n, p, open_ = F.col("n"), F.col("p"), (F.col("r") > 0).cast("int")
-        sums = [F.sum(n * p[k] * F.col("r")) for k in domains] + [F.sum(n * open_ * p[j] * p[k]) for j in domains for k in domains]
+    def rates(prices: np.ndarray) -> Column:
+        """1, less the prices of the document's domains, but at least 0."""
+        return F.greatest(F.lit(0.0), 1 - sum(F.col("p")[k] * float(prices[k]) for k in domains))
+
+    def totals(prices: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+        """Expected tokens of each domain; how prices change them, which is the
+        domains' products over all documents that still have a rate; and the
+        tokens times half the squared rates."""
+        rated = alike.withColumn("r", rates(prices))
+        n, p, r = F.col("n"), F.col("p"), F.col("r")
+        open_ = (r > 0).cast("int")
+        sums = [F.sum(n * p[k] * r) for k in domains] + [F.sum(n * open_ * p[j] * p[k]) for j in domains for k in domains] + [F.sum(n * r * r / 2)]
         found = np.array([x or 0.0 for x in rated.agg(*sums).first()])
-        return found[: len(domains)], found[len(domains) :].reshape(len(domains), -1)
+        return found[: len(domains)], found[len(domains) : -1].reshape(len(domains), -1), found[-1]
 
-    now, products = totals([])
-    have = np.maximum(now, 1e-9)
+    now = totals(np.zeros(len(domains)))[0]
     share = np.array([weights.get(d, 0.0) / sum(weights.values()) for d in model.domains])
     goal = share * min([h / s for h, s in zip(now, share) if s > 0], default=0.0)
-    loss = lambda found: float(((found - goal) ** 2 / have).sum() / max(have.sum(), 1.0))
-    steps: list[np.ndarray] = []
-    while np.abs(now - goal).max() > CLOSE * goal.sum():
-        # The gradient, scaled by the products: domains that overlap don't slow it down.
-        step = np.linalg.lstsq(products, now - goal)[0]
-        after, its_products = totals([*steps, step])
-        while loss(after) > loss(now) and np.abs(step).max() > LEAST_STEP:
-            step = step / 2
-            after, its_products = totals([*steps, step])
-        gain = loss(now) - loss(after)
-        if gain <= 0:
-            break
-        enough = gain < PROGRESS * loss(now)
-        steps.append(step)
-        now, products = after, its_products
-        if enough:
-            break
+    prices = least_squares_prices(totals, now, goal)
+    rate = F.when(F.col("n") == 0, 1.0).otherwise(rates(prices))
     named = F.map_from_arrays(F.array(*[F.lit(d) for d in model.domains]), F.col("p"))
-    return table.select(F.col("id").alias(doc_id), "text_hash", F.col("n").alias("n_tokens"), named.alias("domains"), rates(steps).alias("rate"))
+    return table.select(F.col("id").alias(doc_id), "text_hash", F.col("n").alias("n_tokens"), named.alias("domains"), rate.alias("rate"))
 
 
 def mixed(documents: DataFrame, labels: DataFrame, weights: dict[str, float], doc_id: str = "doc_id", text: str = "text") -> DataFrame:
