@@ -1,11 +1,12 @@
 """Quality classifier: perplexity under a model of trusted text.
 
-The model is an interpolated modified Kneser-Ney model of character 4-grams.
-Characters fall into 64 symbols, so a table of 64**4 values holds every n-gram
-whatever the corpus.  Spark counts the n-grams of all trusted text, task by task
-and then summed by n-gram; each document's perplexity is read off the finished
-table.  A document is rejected when its perplexity lies far above the quartiles
-of trusted text in its language.
+The model is an interpolated modified Kneser-Ney model of words and word pairs.
+Its tables hold every word and pair of the trusted text, dealt to shards by
+n-gram, and grow with it.  Each document sends its distinct words and pairs there
+and gets back what they save against spelling the words.  Spelling is the model's
+lowest order: character 4-grams over 64 symbols, a table of fixed size.  A document
+is rejected when its perplexity lies far above the quartiles of trusted text in
+its language.
 """
 
 from __future__ import annotations
@@ -15,11 +16,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradelake.llm.storage import Stage, small_side
-from gradelake.llm.words import pieces, text_bytes
+from gradelake.llm.words import mixed, pieces, span_hashes, text_bytes
 
 SYMBOLS, ORDER = 64, 4
 #: Values are kept in steps of 1/16 nat in one byte.
@@ -27,12 +28,19 @@ STEPS = 16
 #: Characters of average text that every document is scored with: a few odd
 #: characters don't condemn a short text.
 PRIOR_CHARACTERS = 100
-#: Interquartile ranges above the third quartile that are still accepted.
+#: Interquartile ranges above the third quartile that are still accepted.  The range
+#: is taken as twice its upper half: copies of training text stretch the lower one.
 FENCE = 8.0
 #: One in so many trusted documents is held out of training: the limits come from
 #: text that the model hasn't seen.  A language needs ``LEAST_HELD_OUT`` of them.
 HOLD_OUT, LEAST_HELD_OUT = 5, 20
 
+#: N-grams that one shard's table holds, about.
+SHARD_GRAMS = 2_000_000
+#: Stands before the first and behind the last word of a text.
+BOUNDARY = np.uint64(0x5851F42D4C957F2D)
+BOUNDARY_SPELLED = -float(np.log(SYMBOLS))
+
 
 def _symbol_table() -> np.ndarray:
     """Symbol of each ASCII character: a letter each for a-z, then groups."""
@@ -46,21 +54,40 @@ def _symbol_table() -> np.ndarray:
 
 
 _TABLE = _symbol_table()
+#: Kinds of characters by their first byte: 0 blanks, 1 letters and digits, 2 ASCII
+#: signs, 3 characters that are words by themselves (such as Chinese ones).
+_KINDS = np.full(256, 2, np.uint8)
+_KINDS[[*range(33), 127]] = 0
+_KINDS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 224)]] = 1
+_KINDS[224:] = 3
+
+
+def _word_places(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and end of each word: runs of characters of one kind."""
+    heads = np.flatnonzero((data & 0xC0) != 0x80)
+    kinds = _KINDS[data[heads]]
+    new = np.ones(len(heads), bool)
+    new[1:] = (kinds[1:] != kinds[:-1]) | (kinds[1:] == 3)
+    new[np.searchsorted(heads, offsets[:-1][offsets[:-1] < offsets[1:]])] = True
+    begins = np.flatnonzero(new)
+    ends, solid = np.append(heads[begins[1:]], len(data))[: len(begins)], kinds[begins] > 0
+    return heads[begins][solid], ends[solid]
 
 
 def _grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The 4-gram that ends at each character, and each text's first one.
-    Every text begins as if behind line breaks."""
+    Every word begins as if behind line breaks, so it is always spelled alike."""
     data, offsets = text_bytes(column)
     heads = (data & 0xC0) != 0x80
     symbols = _TABLE[data].astype(np.int32)
     wide = data >= 0xC0
     following = np.append(data[1:], 0) if len(data) else data
     symbols[wide] = 48 + ((data[wide] ^ (following[wide] * 5)) & 15)
-    first = np.concatenate([[0], np.cumsum(heads)])[offsets]
+    places = np.concatenate([[0], np.cumsum(heads)])
+    first = places[offsets]
     symbols = symbols[heads]
     codes, pad = symbols.copy(), _TABLE[10]
-    starts = first[:-1][first[1:] > first[:-1]]
+    starts = np.union1d(first[:-1][first[1:] > first[:-1]], places[_word_places(data, offsets)[0]])
     for back in range(1, ORDER):
         earlier = np.full(len(symbols), pad, np.int32)
         earlier[back:] = symbols[:-back]
@@ -81,18 +108,31 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Model(NamedTuple):
-    """Steps of surprise for every n-gram, and the mean surprise in nats."""
+    """Steps of surprise for every character n-gram, and the mean surprise in nats."""
 
     surprise: np.ndarray
     mean: float
 
 
+class WordModel(NamedTuple):
+    """``gains`` (gram, gain): nats that each known word or pair saves against
+    spelling; ``unknown``: nats that announce a spelled word."""
+
+    gains: DataFrame
+    unknown: float
+
+
+def _discounts(n: list[int]) -> list[float]:
+    """What counts of 0, 1, 2 and more lose, from how many n-grams have counts 1 to 4."""
+    n = [max(1, k) for k in n]
+    y = n[0] / (n[0] + 2 * n[1])
+    return [0.0, *(min(k, max(0.1 * k, k - (k + 1) * y * n[k] / n[k - 1])) for k in (1, 2, 3))]
+
+
 def _smoothed(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
     """Modified Kneser-Ney probabilities of the last symbol, interpolated with
     those of the ``lower`` order."""
-    n = [max(1, int(np.count_nonzero(counts == k))) for k in range(1, 5)]
-    y = n[0] / (n[0] + 2 * n[1])
-    discounts = np.array([0.0, *(min(k, max(0.1 * k, k - (k + 1) * y * n[k] / n[k - 1])) for k in (1, 2, 3))], np.float32)
+    discounts = np.array(_discounts([int(np.count_nonzero(counts == k)) for k in range(1, 5)]), np.float32)
     taken = discounts[np.minimum(counts, 3)]
     total = counts.sum(-1, keepdims=True, dtype=np.float64).astype(np.float32)
     left = np.where(total > 0, taken.sum(-1, keepdims=True) / np.maximum(total, 1), 1).astype(np.float32)
@@ -126,27 +166,158 @@ def train(trusted: DataFrame, text: str = "text") -> Model:
     return kneser_ney(table["gram"].to_numpy(np.int64), table["n"].to_numpy(np.int64))
 
 
-def surprise(documents: DataFrame, model: Model, text: str = "text") -> DataFrame:
-    """``documents`` with ``surprise`` (nats per character, with the prior
-    characters) and ``perplexity`` (of the text alone; null without text).
-    Columns of these names are replaced."""
-    shared = documents.sparkSession.sparkContext.broadcast(tuple(model))
-    others = [c for c in documents.columns if c not in ("surprise", "perplexity")]
-    at = others.index(text)
+def _sequence(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Words of all texts that have any characters, each text closed by a boundary:
+    their hashes, those of the pairs that they end, the words before, and the texts."""
+    data, offsets = text_bytes(column)
+    start, end = _word_places(data, offsets)
+    filled = np.flatnonzero(offsets[1:] > offsets[:-1])
+    closes = np.searchsorted(start, offsets[filled + 1])
+    words = np.insert(span_hashes(data, start, end), closes, BOUNDARY)
+    texts = np.insert(np.searchsorted(offsets, start, side="right") - 1, closes, filled)
+    before = np.concatenate([[BOUNDARY], words[:-1]]).astype(np.uint64)[: len(words)]
+    return words, mixed(before * np.uint64(0x9E3779B97F4A7C15) + words), before, texts
+
+
+def _spelled(column: pa.Array, table: np.ndarray) -> np.ndarray:
+    """Log-probabilities of spelling each word of ``_sequence``."""
+    data, offsets = text_bytes(column)
+    start, end = _word_places(data, offsets)
+    places = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+    sums = np.concatenate([[0], np.cumsum(table[_grams(column)[0]], dtype=np.int64)])
+    closes = np.searchsorted(start, offsets[1:][offsets[1:] > offsets[:-1]])
+    return np.insert((sums[places[start]] - sums[places[end]]) / STEPS, closes, BOUNDARY_SPELLED)
+
+
+def train_words(trusted: DataFrame, model: Model, stage: Stage, text: str = "text") -> WordModel:
+    """Kneser-Ney gains of all words and word pairs of ``trusted``."""
+    shared = trusted.sparkSession.sparkContext.broadcast(model.surprise)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, 0):
+            words, pairs, before, _ = _sequence(piece.column(0))
+            grams, at, n = np.unique(pairs, return_index=True, return_counts=True)
+            spelled = _spelled(piece.column(0), shared.value)[at]
+            columns = [grams.view(np.int64), before[at].view(np.int64), words[at].view(np.int64), spelled, n.astype(np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["gram", "before", "word", "spelled", "n"])
+
+    counted = trusted.select(F.col(text).alias("text")).mapInArrow(count, "gram long, before long, word long, spelled double, n long")
+    pairs = stage.write(counted.groupBy("gram", "before", "word", "spelled").agg(F.sum("n").alias("n")))
+    kinds = stage.write(pairs.groupBy("word", "spelled").agg(F.count(F.lit(1)).alias("n")))
+
+    def discount(table: DataFrame) -> Column:
+        found = table.agg(*[F.count_if(F.col("n") == k) for k in range(1, 5)]).first()
+        return F.element_at(F.array(*map(F.lit, _discounts(list(found)))), F.least(F.col("n"), F.lit(3)).cast("int") + 1)
+
+    less, fewer = discount(pairs), discount(kinds)
+    total, left = kinds.agg(F.sum("n"), F.sum(fewer)).first()
+    if not total:
+        return WordModel(pairs.select("gram", F.lit(0.0).alias("gain")), 0.0)
+    unknown = left / total
+    contexts = pairs.groupBy("before").agg(F.sum("n").alias("total"), (F.sum(less) / F.sum("n")).alias("back"))
+    alone = (F.col("n") - fewer) / total + unknown * F.exp("spelled")
+    words = stage.write(kinds.withColumn("p", alone).join(contexts, F.col("word") == F.col("before")).select("word", "spelled", "p", "total", "back"))
+    behind = small_side(words.select(F.col("word").alias("before"), "total", "back"))
+    joined = pairs.drop("spelled").join(small_side(words.select("word", "p")), "word").join(behind, "before")
+    lower = F.col("back") * F.col("p")
+    gains = joined.select("gram", F.log((F.col("n") - less) / F.col("total") / lower + 1).alias("gain"))
+    single = words.select(F.col("word").alias("gram"), (F.log(F.col("p") * F.col("back") / unknown) - F.col("spelled")).alias("gain"))
+    return WordModel(stage.write(gains.union(single)), -float(np.log(unknown)))
+
+
+def _dealt(grams: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
+    """The shards of sorted n-grams, and where each one's lie."""
+    cuts = np.searchsorted(grams, np.array([(k << 64) // shards for k in range(1, shards)], np.uint64))
+    cuts = [0, *cuts.tolist(), len(grams)]
+    return ((k, slice(a, b)) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b)
+
+
+_DEALT = "shard int, request boolean, grams binary, numbers binary, at binary, texts binary"
+
+
+def _packed(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = [pa.int32(), pa.bool_(), *[pa.binary()] * 4]
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["shard", "request", "grams", "numbers", "at", "texts"])
+
+
+def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum the gains of each text's n-grams.  A shard's table comes before its requests."""
+    shard, parts, grams, gains = None, [], np.zeros(0, np.uint64), np.zeros(0)
+    for batch in batches:
+        for row in batch.to_pylist():
+            if row["shard"] != shard:
+                shard, parts, grams, gains = row["shard"], [], np.zeros(0, np.uint64), np.zeros(0)
+            found = np.frombuffer(row["grams"], np.uint64)
+            if not row["request"]:
+                parts.append((found, np.frombuffer(row["numbers"], np.float64)))
+                continue
+            if parts:
+                grams, gains = (np.concatenate(x) for x in zip(*parts))
+                order = np.argsort(grams)
+                parts, grams, gains = [], grams[order], gains[order]
+            times, at, texts = np.frombuffer(row["numbers"], np.int32), np.frombuffer(row["at"], np.int32), np.frombuffer(row["texts"], np.int64)
+            place = np.minimum(np.searchsorted(grams, found), max(len(grams) - 1, 0))
+            value = np.where(grams[place] == found, gains[place], 0.0) if len(grams) else np.zeros(len(found))
+            sums = np.bincount(at, value * times, len(texts))
+            copies = np.bincount(at, found == BOUNDARY, len(texts)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(texts), pa.array(sums), pa.array(copies)], ["text_key", "gain", "copies"])
+
+
+def text_gains(documents: DataFrame, model: WordModel, text: str = "text") -> DataFrame:
+    """(text_key, gain) for each distinct text that isn't empty: the nats that its
+    known words and pairs save.  ``text_key`` is the text's 64-bit hash."""
+    shards = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-model.gains.count() // SHARD_GRAMS))
+
+    def table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grams, gains = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()
+            order = np.argsort(grams)
+            grams, gains = grams[order], gains[order]
+            if len(grams):
+                yield _packed([(k, False, grams[s].tobytes(), gains[s].tobytes(), b"", b"") for k, s in _dealt(grams, shards)])
+
+    def requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, 1):
+            words, pairs, _, texts = _sequence(piece.column(1))
+            if not len(words):
+                continue
+            grams, texts, keys = np.concatenate([words, pairs]), np.concatenate([texts, texts]), piece.column(0).to_numpy()
+            order = np.lexsort((texts, grams))
+            grams, texts = grams[order], texts[order]
+            new = np.flatnonzero(np.append(True, (grams[1:] != grams[:-1]) | (texts[1:] != texts[:-1])))
+            times, grams, texts = np.diff(np.append(new, len(grams))).astype(np.int32), grams[new], texts[new]
+            rows = []
+            for k, s in _dealt(grams, shards):
+                present, at = np.unique(texts[s], return_inverse=True)
+                rows.append((k, True, grams[s].tobytes(), times[s].tobytes(), at.astype(np.int32).tobytes(), keys[present].tobytes()))
+            yield _packed(rows)
+
+    asked = documents.select(F.xxhash64(text).alias("text_key"), F.col(text).alias("text")).mapInArrow(requests, _DEALT)
+    dealt = model.gains.mapInArrow(table, _DEALT).union(asked).repartition(shards, "shard").sortWithinPartitions("shard", "request")
+    sums = dealt.mapInArrow(_look_up, "text_key long, gain double, copies long").groupBy("text_key").agg(F.sum("gain").alias("gain"), F.sum("copies").alias("copies"))
+    return sums.select("text_key", (F.col("gain") / F.col("copies")).alias("gain"))  # copies of a text are summed together
+
+
+def measured(documents: DataFrame, model: Model, words: WordModel, gains: DataFrame, text: str = "text") -> DataFrame:
+    """``documents`` with ``_nats``, the surprise of the whole text, and ``_characters``."""
+    shared = documents.sparkSession.sparkContext.broadcast(model.surprise)
+    names, unknown = documents.columns, words.unknown
+    at = names.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, mean = shared.value
         for piece in pieces(batches, at):
             grams, first = _grams(piece.column(at))
-            sums = np.diff(np.concatenate([[0], np.cumsum(table[grams], dtype=np.int64)])[first]) / STEPS
-            n = np.diff(first)
-            own = pa.array(np.exp(sums / np.maximum(n, 1)), mask=n == 0)
-            scores = (sums + PRIOR_CHARACTERS * mean) / (n + PRIOR_CHARACTERS)
-            yield pa.RecordBatch.from_arrays([*piece.columns, pa.array(scores), own], [*others, "surprise", "perplexity"])
-
-    source = documents.select(*[F.col(f"`{c}`") for c in others])
-    columns = [f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema.fields]
-    return source.mapInArrow(run, ", ".join([*columns, "surprise double", "perplexity double"]))
+            sums = np.diff(np.concatenate([[0], np.cumsum(shared.value[grams], dtype=np.int64)])[first]) / STEPS
+            n = np.bincount(_sequence(piece.column(at))[3], minlength=piece.num_rows)
+            sums += n * unknown - (n > 0) * BOUNDARY_SPELLED
+            yield pa.RecordBatch.from_arrays([*piece.columns, pa.array(sums), pa.array(np.diff(first).astype(np.int64))], [*names, "_nats", "_characters"])
+
+    columns = [f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema.fields]
+    spelled = documents.mapInArrow(run, ", ".join([*columns, "_nats double", "_characters long"])).withColumn("_key", F.xxhash64(text))
+    saved = gains.select(F.col("text_key").alias("_key"), F.col("gain").alias("_gain"))
+    return spelled.join(small_side(saved), "_key", "left").select(
+        *[F.col(f"`{c}`") for c in names], (F.col("_nats") - F.coalesce("_gain", F.lit(0.0))).alias("_nats"), "_characters"
+    )
 
 
 def judged(documents: DataFrame, trusted_ids: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
@@ -163,13 +334,20 @@ def judged(documents: DataFrame, trusted_ids: DataFrame, doc_id: str = "doc_id",
     trusted = trusted.join(small_side(ids), F.col(doc_id) == F.col("trusted_id"))
     unseen = F.pmod(F.xxhash64("trusted_id"), F.lit(HOLD_OUT)) == 0
     model = train(trusted.where(~unseen))
-    quartiles = F.percentile_approx("surprise", [0.25, 0.75], 10_000).alias("q")
-    fence = lambda q: q[1] + FENCE * (q[1] - q[0])
-    known = stage.write(surprise(trusted.where(unseen).select("language", "text"), model).select("language", "surprise"))
+    words = train_words(trusted.where(~unseen), model, stage)
+    gains = stage.write(text_gains(documents, words, text))
+    known = stage.write(measured(trusted.where(unseen).select("language", "text"), model, words, gains).select("language", "_nats", "_characters"))
+    mean = known.agg(F.sum("_nats") / F.nullif(F.sum("_characters"), F.lit(0))).first()[0] or model.mean
+    surprise = (F.col("_nats") + PRIOR_CHARACTERS * mean) / (F.col("_characters") + PRIOR_CHARACTERS)
+    known = known.withColumn("surprise", surprise)
+    quartiles = F.percentile_approx("surprise", [0.5, 0.75], 10_000).alias("q")
+    fence = lambda q: q[1] + FENCE * 2 * (q[1] - q[0])
     everywhere = known.agg(quartiles).first()["q"]
     default = F.lit(float(fence(everywhere)) if everywhere else float("inf"))
     limits = stage.write(known.groupBy("language").agg(quartiles, F.count(F.lit(1)).alias("n")).where(F.col("n") >= LEAST_HELD_OUT).select("language", fence(F.col("q")).alias("limit")))
-    scored = surprise(documents.drop("threshold", "kept"), model, text)
+    perplexity = F.when(F.col("_characters") > 0, F.exp(F.col("_nats") / F.col("_characters")))
+    scored = measured(documents.drop("surprise", "perplexity", "threshold", "kept"), model, words, gains, text)
+    scored = scored.withColumn("surprise", surprise).withColumn("perplexity", perplexity).drop("_nats", "_characters")
     return (
         scored.join(small_side(limits), F.coalesce(scored[lang], F.lit("")) == limits["language"], "left")
         .withColumn("threshold", F.coalesce("limit", default)).drop("language", "limit")
