@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradelake.llm import decontamination, html_text, language_model, licenses, mixing, ngram_join, quality_rules, secrets, sharding, tokens
+from gradelake.llm import decontamination, html_text, infilling, language_model, licenses, mixing, ngram_join, quality_rules, secrets, sharding, tokens
 
 #: Token shares of the mix: mostly clean prose, some rough text, nothing toxic.
 MIX = {"clean": 0.9, "low_quality": 0.1}
@@ -81,3 +81,8 @@ def document_tokens(spark: SparkSession, folder: str, tokenizer_file: str | None
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in documents."""
     return secrets.secret_report(_read(spark, folder, "documents"))
+
+
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill-in-the-middle examples of all documents."""
+    return infilling.infilling_report(_read(spark, folder, "documents"))
