@@ -5,6 +5,8 @@ inside a header still counts as white space.  ``\\A`` and ``\\z`` anchor at the
 very start and end of a value.
 """
 
+from typing import NamedTuple
+
 # Student header: "NRP / Nama : <10-digit id> / <name to the end of the line>".
 HEADER = r"(?U)NRP\s*/\s*Nama\s*[:\s]*([0-9]{10})\s*/\s*([^\n]+)"
 # Text that ends a student name when the header runs on into the credit total.
@@ -30,3 +32,21 @@ LETTERS = r"\A\p{L}+\z"
 # Semester names for the two term codes.
 ODD_SEMESTER = "Gasal"
 EVEN_SEMESTER = "Genap"
+
+
+class Layout(NamedTuple):
+    """How transcripts of one print format are read.
+
+    ``header`` captures the student number and the name, ``course_code`` matches
+    the first cell of a course row, and ``term`` captures the first year and the
+    semester code in a history cell.
+    """
+
+    header: str = HEADER
+    course_code: str = COURSE_CODE
+    term: str = TERM
+
+
+STANDARD = Layout()
+# The standard format, typed in any mixture of upper and lower case.
+ANY_CASE = Layout(*("(?i)" + pattern for pattern in STANDARD))

@@ -27,16 +27,16 @@ def clean_cells(cells: Column) -> Column:
     return F.transform(cells, clean_cell)
 
 
-def is_course_code(c: Column) -> Column:
-    return F.coalesce(c.rlike(P.COURSE_CODE), F.lit(False))
+def is_course_code(c: Column, layout: P.Layout = P.STANDARD) -> Column:
+    return F.coalesce(c.rlike(layout.course_code), F.lit(False))
 
 
-def parse_term(history: Column) -> Column:
+def parse_term(history: Column, layout: P.Layout = P.STANDARD) -> Column:
     """First ``YYYY/Gs`` or ``YYYY/Gn`` in a history cell as a term label such
     as 'Gasal 2023/2024'; null when the cell holds no term."""
-    year = F.regexp_extract(history, P.TERM, 1)
-    code = F.regexp_extract(history, P.TERM, 2)
-    semester = F.when(code == "Gs", F.lit(P.ODD_SEMESTER)).otherwise(F.lit(P.EVEN_SEMESTER))
+    year = F.regexp_extract(history, layout.term, 1)
+    code = F.regexp_extract(history, layout.term, 2)
+    semester = F.when(F.lower(code) == "gs", F.lit(P.ODD_SEMESTER)).otherwise(F.lit(P.EVEN_SEMESTER))
     next_year = (year.try_cast("int") + 1).cast("string")
     return F.when(
         year != "", F.concat(semester, F.lit(" "), year, F.lit("/"), next_year)
@@ -52,24 +52,24 @@ def is_letter_grade(c: Column) -> Column:
     return F.coalesce(c.rlike(P.LETTERS), F.lit(False))
 
 
-def header_match(text: Column) -> Column:
+def header_match(text: Column, layout: P.Layout = P.STANDARD) -> Column:
     """The first header match in a document's text ('' when there is none).
 
     Only this call scans the whole text; the groups are then taken from the
     short matched string, where the same pattern matches at its start with
     the same groups.
     """
-    return F.regexp_extract(text, P.HEADER, 0)
+    return F.regexp_extract(text, layout.header, 0)
 
 
-def header_student_id(match: Column) -> Column:
-    return F.nullif(F.regexp_extract(match, P.HEADER, 1), F.lit(""))
+def header_student_id(match: Column, layout: P.Layout = P.STANDARD) -> Column:
+    return F.nullif(F.regexp_extract(match, layout.header, 1), F.lit(""))
 
 
-def header_student_name(match: Column) -> Column:
+def header_student_name(match: Column, layout: P.Layout = P.STANDARD) -> Column:
     """Name from the header match: stripped, cut before 'SKS Tempuh',
     stripped again.  Null when there is no header, '' for a blank name."""
-    raw = F.regexp_extract(match, P.HEADER, 2)
+    raw = F.regexp_extract(match, layout.header, 2)
     cut = F.element_at(F.split(strip_space(raw), P.NAME_END, 2), 1)
     return F.when(match != "", strip_space(cut))
 

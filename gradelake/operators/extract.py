@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradelake.functions import text as TX
+from gradelake.functions.patterns import DIGITS, STANDARD, Layout
 from gradelake.schemas import INT_MAX
 
 POSITION = ["doc_id", "page_no", "table_no", "row_no"]
@@ -40,8 +41,7 @@ def spread_pages(pages: DataFrame) -> DataFrame:
 def table_rows(pages: DataFrame) -> DataFrame:
     """Every row of every table of every page, with its position.
 
-    Pages of documents with a decode error carry no tables; a null row is an
-    empty one.  Returns doc_id, page_no, table_no, row_no and the raw cells.
+    An error row carries no tables; a null row is an empty one.  Returns doc_id, page_no, table_no, row_no and the raw cells.
     """
     tables = pages.where(F.col("error").isNull() & F.col("page_no").isNotNull()).select(
         "doc_id", "page_no", F.posexplode("tables").alias("table_no", "rows")
@@ -50,21 +50,21 @@ def table_rows(pages: DataFrame) -> DataFrame:
     return rows.select(*POSITION, F.coalesce("cells", F.array().cast("array<string>")).alias("cells"))
 
 
-def _code_like(rows: DataFrame) -> DataFrame:
+def _code_like(rows: DataFrame, layout: Layout) -> DataFrame:
     """Rows whose first cleaned cell looks like a course code, deduplicated.
 
     Only the first cell is cleaned here; the other cells are cleaned once
     the row is known to matter.
     """
-    return rows.where(TX.is_course_code(TX.clean_cell(F.get("cells", 0)))).dropDuplicates(POSITION)
+    return rows.where(TX.is_course_code(TX.clean_cell(F.get("cells", 0)), layout)).dropDuplicates(POSITION)
 
 
-def _parsed(rows: DataFrame) -> DataFrame:
+def _parsed(rows: DataFrame, layout: Layout) -> DataFrame:
     c = F.col("cells")
     return rows.select(
         *POSITION,
         "cells",
-        TX.clean_cell(F.get(c, 0)).alias("course_code"),
+        F.upper(TX.clean_cell(F.get(c, 0))).alias("course_code"),
         TX.clean_cell(F.get(c, 1)).alias("course_name"),
         TX.clean_cell(F.get(c, 2)).alias("credits_text"),
         TX.clean_cell(F.get(c, 3)).alias("history"),
@@ -72,7 +72,7 @@ def _parsed(rows: DataFrame) -> DataFrame:
     ).select(
         "*",
         TX.parse_credits(F.col("credits_text")).alias("credits"),
-        TX.parse_term(F.col("history")).alias("term_label"),
+        TX.parse_term(F.col("history"), layout).alias("term_label"),
     )
 
 
@@ -85,27 +85,61 @@ def _reason() -> Column:
     )
 
 
-def course_lines(pages: DataFrame) -> DataFrame:
+def course_lines(pages: DataFrame, layout: Layout = STANDARD) -> DataFrame:
     """Validated course lines in document order.
 
     A row is kept when it has at least five cells, its first cell is a course
     code, its credits are ASCII digits that fit an int, its letter is one or
     more Unicode letters and its history holds a term.
     """
-    parsed = _parsed(_code_like(table_rows(pages)))
+    parsed = _parsed(_code_like(table_rows(pages), layout), layout)
     return parsed.where(_reason().isNull()).select(
         *POSITION, "course_code", "course_name", "credits", "letter", "term_label"
     )
 
 
-def rejected_course_lines(pages: DataFrame) -> DataFrame:
+def rejected_course_lines(pages: DataFrame, layout: Layout = STANDARD) -> DataFrame:
     """Code-like rows that validation drops, with the first failing reason."""
-    parsed = _parsed(_code_like(table_rows(pages)))
+    parsed = _parsed(_code_like(table_rows(pages), layout), layout)
     return parsed.select(*POSITION, _reason().alias("reason"), "cells").where(F.col("reason").isNotNull()).select(
         *POSITION, "reason", TX.clean_cells(F.col("cells")).alias("cells")
     )
 
 
+def decoded_only(rows: DataFrame, pages: DataFrame) -> DataFrame:
+    """``rows`` without those of documents that have an error row."""
+    failed = pages.where(F.col("error").isNotNull()).select("doc_id").distinct()
+    return rows.join(failed, "doc_id", "left_anti")
+
+
+TOTAL_LABEL = "Jumlah SKS"
+
+
+def printed_totals(pages: DataFrame) -> DataFrame:
+    """Each document's printed credit total beside the credits of its course
+    lines, to find documents whose course rows got lost.
+
+    A total row has ``TOTAL_LABEL`` in its second cell and the number in its
+    third; the last one counts.  A total that isn't a number is null, and so is
+    the difference.  Documents with neither a total row nor a course line, or
+    with a decode error, are left out.
+    """
+    is_total = TX.clean_cell(F.get("cells", 1)) == TOTAL_LABEL
+    rows = table_rows(pages).where(is_total | TX.is_course_code(TX.clean_cell(F.get("cells", 0)))).dropDuplicates(POSITION)
+    parsed = _parsed(rows, STANDARD)
+    total, number = F.col("course_name") == TOTAL_LABEL, F.col("credits_text")
+    line = TX.is_course_code(TX.clean_cell(F.get("cells", 0))) & _reason().isNull()
+    sums = parsed.groupBy("doc_id").agg(
+        F.max_by(F.when(total, F.struct(F.when(number.rlike(DIGITS), number.try_cast("long")).alias("n"))), F.when(total, F.struct(*POSITION[1:]))).alias("printed"),
+        F.coalesce(F.sum(F.when(line, F.col("credits"))), F.lit(0)).cast("long").alias("extracted_total"),
+        F.count_if(line).cast("int").alias("lines"),
+    )
+    printed = F.col("printed.n")
+    return decoded_only(sums, pages).where(F.col("printed").isNotNull() | (F.col("lines") > 0)).select(
+        "doc_id", printed.alias("printed_total"), "extracted_total", (printed - F.col("extracted_total")).alias("difference"), "lines"
+    )
+
+
 def document_text(pages: DataFrame) -> DataFrame:
     """Per document without a decode error: page texts joined in page order
     with no separator; a page without text adds nothing."""
@@ -124,16 +158,16 @@ def _documents(pages: DataFrame) -> DataFrame:
     return agg.select("doc_id", "has_error", F.when(~F.col("has_error"), joined).alias("text"))
 
 
-def headers_of(doc_text: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def headers_of(doc_text: DataFrame, keep: list[str] | None = None, layout: Layout = STANDARD) -> DataFrame:
     """Student number, name and entry year from each document's header."""
-    matched = doc_text.select("doc_id", *(keep or []), TX.header_match(F.col("text")).alias("_match"))
+    matched = doc_text.select("doc_id", *(keep or []), TX.header_match(F.col("text"), layout).alias("_match"))
     m = F.col("_match")
-    sid = TX.header_student_id(m)
+    sid = TX.header_student_id(m, layout)
     return matched.select(
         "doc_id",
         *(keep or []),
         sid.alias("student_id"),
-        TX.header_student_name(m).alias("student_name"),
+        TX.header_student_name(m, layout).alias("student_name"),
         F.when(sid.isNotNull(), TX.entry_year_of(sid)).alias("entry_year"),
     )
 
@@ -210,21 +244,22 @@ STAGED_COLUMNS = [
 ]
 
 
-def extract(pages: DataFrame, grade_dim: DataFrame, persist: bool = False) -> Extraction:
+def extract(pages: DataFrame, grade_dim: DataFrame, persist: bool = False, layout: Layout = STANDARD) -> Extraction:
     """Run the row walk, header parse and document checks over a page batch.
 
     With ``persist`` the graded lines and the per-document results are kept
     (memory, spilling to disk) for jobs that write several outputs from one
-    batch; they are recomputed from the pages if an executor is lost.
+    batch; they are recomputed from the pages if an executor is lost.  ``layout``
+    holds the patterns of the documents' print format.
     """
     pages = spread_pages(pages)
-    lines = course_lines(pages)
+    lines = course_lines(pages, layout)
     docs = _documents(pages)
     if persist:
         lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
         docs = docs.persist(StorageLevel.MEMORY_AND_DISK)
     doc_text = docs.where(~F.col("has_error")).select("doc_id", "text")
-    headers = headers_of(doc_text)
+    headers = headers_of(doc_text, layout=layout)
 
     g = graded(lines, grade_dim)
     per_doc = g.groupBy("doc_id").agg(
@@ -233,7 +268,7 @@ def extract(pages: DataFrame, grade_dim: DataFrame, persist: bool = False) -> Ex
         F.max("credits").alias("max_credits"),
         F.max(F.abs("exact_weighted")).alias("max_weighted"),
     )
-    d = headers_of(docs, keep=["has_error"]).join(per_doc, "doc_id", "left")
+    d = headers_of(docs, keep=["has_error"], layout=layout).join(per_doc, "doc_id", "left")
     n = F.coalesce(F.col("lines"), F.lit(0))
     reason = (
         F.when(F.length("student_id") > ID_LIMIT, F.lit("student_id_length"))
@@ -260,8 +295,8 @@ def extract(pages: DataFrame, grade_dim: DataFrame, persist: bool = False) -> Ex
     )
     staged_full = staged_rows(g, doc_status)
     return Extraction(
-        lines=lines,
-        rejected_lines=rejected_course_lines(pages),
+        lines=decoded_only(lines, pages),
+        rejected_lines=decoded_only(rejected_course_lines(pages, layout), pages),
         doc_text=doc_text,
         headers=headers,
         status=status_view(doc_status),
@@ -274,6 +309,15 @@ def extract(pages: DataFrame, grade_dim: DataFrame, persist: bool = False) -> Ex
     )
 
 
+UNREAD = ("no_header", "no_rows")
+
+
+def unread_pages(pages: DataFrame, documents: DataFrame) -> DataFrame:
+    """Pages of documents in which the layout found no student or no course
+    line; ``documents`` holds the status of each."""
+    return pages.join(documents.where(F.col("status").isin(*UNREAD)).select("doc_id"), "doc_id", "left_semi")
+
+
 def status_view(documents: DataFrame) -> DataFrame:
     """doc_id, status and rows (course lines of loaded and constraint documents)."""
     return documents.select(

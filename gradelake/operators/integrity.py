@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradelake import schemas as S
+from gradelake.sources.tables import stored
 from gradelake.sources.warehouse import Warehouse
 
 RULE_COLUMNS = "table_name string, row_key string, column_name string, rule string"
@@ -44,48 +45,46 @@ def check_columns(wh: Warehouse) -> DataFrame:
     return _union(frames)
 
 
+#: Column sets of the fact table that its key rules count.
+FACT_KEYS = [["enrollment_pk"], ["student_sk", "course_sk", "term_sk"], ["student_sk"], ["course_sk"], ["term_sk"], ["grade_sk"]]
+
+
+def _fact_key_counts(facts: DataFrame) -> DataFrame:
+    """(column_name, key_value, rows) of every non-null key of the fact table:
+    grouping sets count all of them in one scan.  Keys of the facts themselves
+    are only kept when they repeat."""
+    columns = ["enrollment_pk", "student_sk", "course_sk", "term_sk", "grade_sk"]
+    counted = facts.groupingSets([[F.col(c) for c in k] for k in FACT_KEYS], *columns).agg(F.grouping_id().alias("left_out"), F.count(F.lit(1)).alias("rows"))
+    key = F.lit(None)
+    for i, k in enumerate(FACT_KEYS):
+        left_out = sum(1 << (len(columns) - 1 - at) for at, c in enumerate(columns) if c not in k)
+        wanted = F.lit(i >= 2) | (F.col("rows") > 1)
+        for c in k:
+            wanted = wanted & F.col(c).isNotNull()
+        key = F.when((F.col("left_out") == left_out) & wanted, F.struct(F.lit(",".join(k)).alias("column_name"), F.concat_ws(",", *k).alias("key_value"))).otherwise(key)
+    return stored(counted.select(key.alias("k"), "rows").where(F.col("k").isNotNull()).select("k.*", "rows"), "fact-keys")
+
+
 def check_keys(wh: Warehouse) -> DataFrame:
     """Primary, unique and foreign key violations, one row per key value."""
     frames = []
 
-    def dupes(df: DataFrame, table: str, rule: str, cols: list[str]) -> DataFrame:
-        key = F.concat_ws(",", *[F.col(c).cast("string") for c in cols])
-        present = F.lit(True)
-        for c in cols:
-            present = present & F.col(c).isNotNull()
-        g = df.where(present).groupBy(*cols).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
-        return g.select(
-            F.lit(table).alias("table_name"),
-            F.lit(rule).alias("rule"),
-            F.lit(",".join(cols)).alias("column_name"),
-            key.alias("key_value"),
-            "rows",
-        )
+    def repeated(df: DataFrame, table: str, rule: str, column: str) -> DataFrame:
+        g = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
+        return g.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.lit(column).alias("column_name"), F.col(column).cast("string").alias("key_value"), "rows")
 
     unique = {"student_dim": "student_id", "course_dim": "course_code", "term_dim": "term_label", "grade_dim": "letter"}
-    for table, df in wh.tables().items():
-        pk = S.WAREHOUSE_TABLES[table].fieldNames()[0]
-        frames.append(dupes(df, table, "primary_key", [pk]))
-        if table in unique:
-            frames.append(dupes(df, table, "unique", [unique[table]]))
-    frames.append(dupes(wh.enrollment_fact, "enrollment_fact", "unique", ["student_sk", "course_sk", "term_sk"]))
-
-    references = {
-        "student_sk": wh.student_dim,
-        "course_sk": wh.course_dim,
-        "term_sk": wh.term_dim,
-        "grade_sk": wh.grade_dim,
-    }
-    for col, dim in references.items():
-        counts = wh.enrollment_fact.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("rows"))
-        missing = counts.join(dim.select(col).where(F.col(col).isNotNull()).distinct(), col, "left_anti")
-        frames.append(
-            missing.select(
-                F.lit("enrollment_fact").alias("table_name"),
-                F.lit("foreign_key").alias("rule"),
-                F.lit(col).alias("column_name"),
-                F.col(col).cast("string").alias("key_value"),
-                "rows",
-            )
-        )
+    for table, column in unique.items():
+        dim = getattr(wh, table)
+        frames.append(repeated(dim, table, "primary_key", S.WAREHOUSE_TABLES[table].fieldNames()[0]))
+        frames.append(repeated(dim, table, "unique", column))
+
+    counts = _fact_key_counts(wh.enrollment_fact)
+    own = {",".join(k): rule for k, rule in zip(FACT_KEYS, ("primary_key", "unique"))}
+    for column, rule in own.items():
+        frames.append(counts.where(F.col("column_name") == column).select(F.lit("enrollment_fact").alias("table_name"), F.lit(rule).alias("rule"), "column_name", "key_value", "rows"))
+    dims = {"student_sk": wh.student_dim, "course_sk": wh.course_dim, "term_sk": wh.term_dim, "grade_sk": wh.grade_dim}
+    known = _union([dim.select(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("key_value")) for c, dim in dims.items()])
+    dangling = counts.where(F.col("column_name").isin(*dims)).join(known, ["column_name", "key_value"], "left_anti")
+    frames.append(dangling.select(F.lit("enrollment_fact").alias("table_name"), F.lit("foreign_key").alias("rule"), "column_name", "key_value", "rows"))
     return _union(frames)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gradelake.functions.numeric import gpa_of, percent_text, rate_of, two_decimals
 from gradelake.operators.numbering import number_rows
-from gradelake.sources.warehouse import Warehouse
+from gradelake.sources.warehouse import Warehouse, passed_sums
 
 FAIL_LETTER = "E"
 
@@ -30,10 +30,9 @@ def _passed_facts(wh: Warehouse) -> DataFrame:
 
 
 def student_gpa_sums(wh: Warehouse) -> DataFrame:
-    """Σ weighted points and Σ credits of passed facts per stored student."""
-    sums = _passed_facts(wh).groupBy("student_sk").agg(
-        F.sum("weighted_points").alias("sum_weighted"), F.sum("credits_taken").alias("sum_credits")
-    )
+    """Σ weighted points and Σ credits of passed facts per stored student: the
+    sums that loads keep, or else those of all facts."""
+    sums = passed_sums(wh.enrollment_fact, wh.grade_dim) if wh.student_sums is None else wh.student_sums
     students = wh.student_dim.select("student_sk", "student_id", "student_name", "entry_year")
     return sums.join(students, "student_sk")
 

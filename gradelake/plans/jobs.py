@@ -19,7 +19,8 @@ from gradelake.operators import analytics as AN
 from gradelake.operators import audit as AU
 from gradelake.operators import integrity as IN
 from gradelake.operators import reports as R
-from gradelake.operators.extract import STAGED_COLUMNS, Extraction, extract, staged_rows, status_view
+from gradelake.functions.patterns import ANY_CASE, Layout
+from gradelake.operators.extract import STAGED_COLUMNS, UNREAD, Extraction, extract, printed_totals, staged_rows, status_view, unread_pages
 from gradelake.operators.upsert import keyed_batch, upsert_courses, upsert_enrollments, upsert_students, upsert_terms
 from gradelake.plans.load import load_pages, load_staged, stage_batch
 from gradelake.session import run_folder
@@ -97,6 +98,24 @@ def extract_enrollments(spark: SparkSession, folder: str) -> DataFrame:
     return _staged_job(spark, extract(read_pages(spark, folder), wh.grade_dim, persist=True), "extract")
 
 
+def recover_set_aside_documents(spark: SparkSession, folder: str, layout: Layout = ANY_CASE) -> DataFrame:
+    """Staged rows of documents that the standard layout can't read, extracted
+    by the patterns of a second one.  Documents that stay unread are listed
+    beside them, so further layouts can follow."""
+    base = run_folder(spark, "recover")
+    pages, grades = read_pages(spark, folder), read_stored(spark, folder).grade_dim
+    extract(pages, grades).status.write.parquet(f"{base}/standard")
+    ex = extract(unread_pages(pages, spark.read.parquet(f"{base}/standard")), grades, persist=True, layout=layout)
+    ex.status.where(F.col("status").isin(*UNREAD)).write.parquet(f"{base}/unread_documents")
+    ex.staged.write.parquet(f"{base}/staged")
+    ex.release()
+    return spark.read.parquet(f"{base}/staged")
+
+
+def printed_total_check(spark: SparkSession, folder: str) -> DataFrame:
+    return printed_totals(read_pages(spark, folder))
+
+
 def files_batch(spark: SparkSession, folder: str, wh: Warehouse, landing: str = DEFAULT_FOLDER) -> Extraction:
     """Scan, decode and extract the stored file listing as one batch."""
     pages = decoded_landing(spark, folder, landing)

@@ -7,7 +7,8 @@
    run folder (the staged rows are read back, so the merge does not re-walk
    the pages for each table);
 3. merge students, courses and terms, then facts, into the stored tables;
-4. write all five tables to a new folder and commit it with a manifest.
+4. write the small tables and the changed buckets of the others to a new folder
+   and commit it with a manifest.
 
 A rerun into the same folder after a stop rewrites the same tables; a run that
 finds its folder already committed only reads it back.
@@ -20,16 +21,26 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradelake import schemas as S
 from gradelake.operators.extract import Extraction, extract, rejections_view, staged_rows, status_view
 from gradelake.operators.upsert import (
     keyed_batch,
+    latest_students,
+    merge_students,
     upsert_courses,
     upsert_enrollments,
-    upsert_students,
     upsert_terms,
 )
-from gradelake.sources.warehouse import Warehouse, commit, is_committed, read_written, write_table
+from gradelake.sources.warehouse import (
+    Warehouse,
+    commit,
+    is_committed,
+    read_buckets,
+    read_written,
+    touched_part,
+    write_buckets,
+    write_sums,
+    write_table,
+)
 
 BATCH_COLUMNS = [
     "student_id",
@@ -54,16 +65,6 @@ def loadable_rows(ex: Extraction) -> DataFrame:
     return ex.graded_lines.where(F.col("status") == "loaded").select(*BATCH_COLUMNS)
 
 
-def merge_batch(wh: Warehouse, batch: DataFrame, latest_grade: bool = False) -> Warehouse:
-    """Merge graded staged rows into the warehouse (lazy tables)."""
-    students = upsert_students(wh.student_dim, batch)
-    courses = upsert_courses(wh.course_dim, batch)
-    terms = upsert_terms(wh.term_dim, batch)
-    keyed = keyed_batch(batch, students, courses, terms)
-    facts = upsert_enrollments(wh.enrollment_fact, keyed, latest_grade=latest_grade)
-    return Warehouse(students, courses, terms, wh.grade_dim, facts)
-
-
 @dataclass(frozen=True)
 class LoadResult:
     warehouse: Warehouse
@@ -92,7 +93,8 @@ def stage_batch(ex: Extraction, location: str) -> tuple[DataFrame, DataFrame, Da
 
 
 def load_staged(wh: Warehouse, batch: DataFrame, location: str, latest_grade: bool = False) -> Warehouse:
-    """Merge a graded batch and commit the five tables under ``location``.
+    """Merge a graded batch and commit the warehouse under ``location``.  Only the
+    buckets of the batch's students are read and written.
 
     A committed location is read back for the same batch and refused for any
     other one.
@@ -109,13 +111,23 @@ def load_staged(wh: Warehouse, batch: DataFrame, location: str, latest_grade: bo
             raise ValueError(f"{location} holds the load of another batch; give this one a new location")
     else:
         identity.write.mode("overwrite").parquet(f"{target}/loaded_batch")
-        students = write_table(upsert_students(wh.student_dim, batch), "student_dim", target)
+        latest = latest_students(batch)
+        some, count = touched_part(wh, "student_dim", latest)
+        student_parts = write_buckets(
+            merge_students(some, latest, wh.max_key("student_dim")), "student_dim", target, count, wh.buckets.get("student_dim")
+        )
+        students = read_buckets(spark, "student_dim", student_parts.found.values())
         courses = write_table(upsert_courses(wh.course_dim, batch), "course_dim", target)
         terms = write_table(upsert_terms(wh.term_dim, batch), "term_dim", target)
-        write_table(wh.grade_dim, "grade_dim", target)
+        grades = write_table(wh.grade_dim, "grade_dim", target)
         keyed = keyed_batch(batch, students, courses, terms)
-        write_table(upsert_enrollments(wh.enrollment_fact, keyed, latest_grade=latest_grade), "enrollment_fact", target)
-        commit(spark, target)
+        some, count = touched_part(wh, "enrollment_fact", keyed)
+        facts = write_buckets(
+            upsert_enrollments(some, keyed, latest_grade, wh.max_key("enrollment_fact")), "enrollment_fact", target, count, wh.buckets.get("enrollment_fact")
+        )
+        sums = write_sums(spark, grades, facts, target, wh.buckets.get("student_sums"))
+        small = {name: f"{target}/{name}" for name in ("course_dim", "term_dim", "grade_dim")}
+        commit(spark, target, {**small, "student_dim": student_parts, "enrollment_fact": facts, "student_sums": sums})
     return read_written(spark, target)
 
 

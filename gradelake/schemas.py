@@ -118,6 +118,15 @@ ENROLLMENT_FACT = T.StructType(
     ]
 )
 
+# Sums over a student's passed attempts, kept beside the facts they come from.
+STUDENT_SUMS = T.StructType(
+    [
+        T.StructField("student_sk", T.LongType()),
+        T.StructField("sum_weighted", T.DecimalType(15, 2)),
+        T.StructField("sum_credits", T.LongType()),
+    ]
+)
+
 WAREHOUSE_TABLES = {
     "student_dim": STUDENT_DIM,
     "course_dim": COURSE_DIM,

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from gradelake import schemas as S
+from gradelake.session import run_folder
 
 
 def table_path(folder: str, name: str) -> str:
@@ -28,3 +29,11 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """A stored binary file listing: path, modification_time, length, content."""
     return read_table(spark, folder, "transcript_files", S.FILES)
+
+
+def stored(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write an intermediate result to the shared folder and return it read back.
+    It is computed once, and Spark then knows its size and plans joins by it."""
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,23 +1,53 @@
 """The five-table star schema: reading, seeding and versioned writing.
 
-A load never overwrites the tables it reads.  It writes all five tables under a
-new folder and writes a small manifest last; a folder without a manifest is an
-unfinished load and is never read as a warehouse.  Writing the same load to the
-same folder again replaces the partial output, so a rerun after a stop gives
-the same tables.
+A load never overwrites the tables it reads.  It writes under a new folder and
+puts a manifest there last; a folder without a manifest is an unfinished load and
+is never read as a warehouse.
+
+Students and facts, the tables that grow, lie in buckets by a hash of the student.
+A load writes only the buckets that its batch touches.  The manifest names the
+folder of every bucket, so the others stay where an earlier load left them: keep
+those folders, or copy the warehouse with ``write_warehouse``.  Each bucket of
+facts has its students' GPA sums beside it, so rankings need not read the facts.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, field
 from decimal import Decimal
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gradelake import schemas as S
 from gradelake.sources.tables import read_table
 
 MANIFEST = "_manifest"
+MANIFEST_SCHEMA = "table_name string, bucket int, path string, max_key long, buckets int"
+#: The column that decides a row's bucket.
+BUCKET_COLUMN = {"student_dim": "student_id", "enrollment_fact": "student_sk", "student_sums": "student_sk"}
+SCHEMAS = {**S.WAREHOUSE_TABLES, "student_sums": S.STUDENT_SUMS}
+#: A new warehouse has at least this many buckets, of at most this many rows.
+LEAST_BUCKETS, BUCKET_ROWS = 16, 16_000_000
+
+
+class Bucket(NamedTuple):
+    path: str
+    max_key: int
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """The buckets of one table; those without rows are missing."""
+
+    count: int
+    found: dict[int, Bucket] = field(default_factory=dict)
+
+    def max_key(self) -> int:
+        return max((b.max_key for b in self.found.values()), default=0)
 
 
 @dataclass(frozen=True)
@@ -27,10 +57,18 @@ class Warehouse:
     term_dim: DataFrame
     grade_dim: DataFrame
     enrollment_fact: DataFrame
+    student_sums: DataFrame | None = None
+    buckets: dict[str, Buckets] = field(default_factory=dict)
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in S.WAREHOUSE_TABLES}
 
+    def max_key(self, name: str) -> int:
+        """The largest surrogate key of a table, 0 for an empty one."""
+        if name in self.buckets:
+            return self.buckets[name].max_key()
+        return getattr(self, name).agg(F.max(S.WAREHOUSE_TABLES[name].fieldNames()[0])).first()[0] or 0
+
 
 def read_stored(spark: SparkSession, folder: str) -> Warehouse:
     """The warehouse that a load committed under ``folder``, or else the
@@ -76,43 +114,104 @@ def is_committed(spark: SparkSession, location: str) -> bool:
 
 
 def write_table(df: DataFrame, name: str, location: str) -> DataFrame:
-    """Write one warehouse table under ``location`` and return it read back."""
-    spark = df.sparkSession
+    """Write one warehouse table whole under ``location`` and return it read back."""
     path = f"{location.rstrip('/')}/{name}"
-    out = df.select(*S.WAREHOUSE_TABLES[name].fieldNames())
-    if name == "enrollment_fact":
-        out = out.sortWithinPartitions("student_sk", "course_sk", "term_sk")
-    out.write.mode("overwrite").parquet(path)
-    return spark.read.schema(S.WAREHOUSE_TABLES[name]).parquet(path)
-
-
-def commit(spark: SparkSession, location: str) -> None:
-    """Mark a folder whose five tables are all written as a warehouse."""
-    names = list(S.WAREHOUSE_TABLES)
-    spark.createDataFrame([(n,) for n in names], "table_name string").coalesce(1).write.mode("overwrite").json(
-        f"{location.rstrip('/')}/{MANIFEST}"
+    df.select(*SCHEMAS[name].fieldNames()).write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(SCHEMAS[name]).parquet(path)
+
+
+def bucket_of(key: str, count: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(count)).cast("int")
+
+
+def bucket_count(df: DataFrame) -> int:
+    return max(LEAST_BUCKETS, -(-df.count() // BUCKET_ROWS))
+
+
+def read_buckets(spark: SparkSession, name: str, buckets: Iterable[Bucket]) -> DataFrame:
+    paths = [b.path for b in buckets]
+    return spark.read.schema(SCHEMAS[name]).parquet(*paths) if paths else spark.createDataFrame([], SCHEMAS[name])
+
+
+def touched_part(wh: Warehouse, name: str, batch: DataFrame) -> tuple[DataFrame, int]:
+    """The stored rows of all buckets that ``batch`` has keys in, and the number
+    of buckets.  A table that isn't in buckets yet is touched as a whole."""
+    stored = wh.buckets.get(name)
+    if stored is None:
+        table = getattr(wh, name)
+        return table, bucket_count(table)
+    hit = {r[0] for r in batch.select(bucket_of(BUCKET_COLUMN[name], stored.count)).distinct().collect()}
+    return read_buckets(batch.sparkSession, name, [b for i, b in stored.found.items() if i in hit]), stored.count
+
+
+def write_buckets(df: DataFrame, name: str, location: str, count: int, before: Buckets | None = None) -> Buckets:
+    """Write the buckets that ``df`` has rows in; the others stay as they were
+    ``before``.  Rows are sorted, so a lookup by student skips most of a file."""
+    path, columns = f"{location.rstrip('/')}/{name}", SCHEMAS[name].fieldNames()
+    order = [c for c in ("student_sk", "course_sk", "term_sk") if c in columns]
+    placed = df.select(bucket_of(BUCKET_COLUMN[name], count).alias("bucket"), *columns)
+    placed.repartition("bucket").sortWithinPartitions("bucket", *order).write.mode("overwrite").partitionBy("bucket").parquet(path)
+    schema = T.StructType([*SCHEMAS[name].fields, T.StructField("bucket", T.IntegerType())])
+    written = df.sparkSession.read.schema(schema).parquet(path).groupBy("bucket").agg(F.coalesce(F.max(columns[0]), F.lit(0))).collect()
+    new = {i: Bucket(f"{path}/bucket={i}", top) for i, top in written}
+    return Buckets(count, {**(before.found if before else {}), **new})
+
+
+def commit(spark: SparkSession, location: str, tables: dict[str, Buckets | str]) -> None:
+    """Make a folder a warehouse whose tables lie in these buckets or paths."""
+    rows = []
+    for name, where in tables.items():
+        if isinstance(where, str):
+            rows.append((name, None, where, None, None))
+        else:
+            rows += [(name, None, None, None, where.count), *((name, i, b.path, b.max_key, where.count) for i, b in sorted(where.found.items()))]
+    spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").json(f"{location.rstrip('/')}/{MANIFEST}")
+
+
+def write_warehouse(wh: Warehouse, location: str) -> Warehouse:
+    """A full copy under ``location`` that needs no earlier load's folders; the
+    number of buckets follows the present size."""
+    spark, base = wh.student_dim.sparkSession, location.rstrip("/")
+    places = {}
+    for name in ("course_dim", "term_dim", "grade_dim"):
+        write_table(getattr(wh, name), name, base)
+        places[name] = f"{base}/{name}"
+    for name in ("student_dim", "enrollment_fact"):
+        places[name] = write_buckets(getattr(wh, name), name, base, bucket_count(getattr(wh, name)))
+    places["student_sums"] = write_sums(spark, wh.grade_dim, places["enrollment_fact"], base)
+    commit(spark, base, places)
+    return read_written(spark, base)
+
+
+def passed_sums(facts: DataFrame, grade_dim: DataFrame) -> DataFrame:
+    """Σ weighted points and Σ credits of passed facts per student key."""
+    return facts.join(grade_dim.where(F.col("passed")).select("grade_sk"), "grade_sk").groupBy("student_sk").agg(
+        F.sum("weighted_points").alias("sum_weighted"), F.sum("credits_taken").alias("sum_credits")
     )
 
 
-def write_warehouse(wh: Warehouse, location: str) -> None:
-    """Write all five tables under ``location``, then the manifest.
-
-    Facts are sorted by student key inside each file so Parquet row-group
-    statistics let a lookup by student skip most of a file.
-    """
-    for name, df in wh.tables().items():
-        write_table(df, name, location)
-    commit(wh.student_dim.sparkSession, location)
+def write_sums(spark: SparkSession, grade_dim: DataFrame, facts: Buckets, location: str, before: Buckets | None = None) -> Buckets:
+    """The GPA sums of all buckets of facts that lie under ``location``."""
+    fresh = [b for b in facts.found.values() if b.path.startswith(f"{location.rstrip('/')}/")]
+    return write_buckets(passed_sums(read_buckets(spark, "enrollment_fact", fresh), grade_dim), "student_sums", location, facts.count, before)
 
 
 def read_written(spark: SparkSession, location: str) -> Warehouse:
-    """A warehouse written by ``write_warehouse``; refuses an unfinished one."""
+    """The warehouse that was committed at ``location``; refuses an unfinished one."""
     base = location.rstrip("/")
     if not is_committed(spark, base):
         raise FileNotFoundError(f"no committed warehouse at {base}")
-    return Warehouse(
-        **{name: spark.read.schema(schema).parquet(f"{base}/{name}") for name, schema in S.WAREHOUSE_TABLES.items()}
-    )
+    tables, buckets = {}, {}
+    for r in spark.read.schema(MANIFEST_SCHEMA).json(f"{base}/{MANIFEST}").collect():
+        if r.buckets is None:
+            tables[r.table_name] = spark.read.schema(SCHEMAS[r.table_name]).parquet(r.path)
+        else:
+            found = buckets.setdefault(r.table_name, Buckets(r.buckets)).found
+            if r.bucket is not None:
+                found[r.bucket] = Bucket(r.path, r.max_key)
+    for name, parts in buckets.items():
+        tables[name] = read_buckets(spark, name, parts.found.values())
+    return Warehouse(**tables, buckets=buckets)
 
 
 def with_natural_keys(wh: Warehouse, facts: DataFrame | None = None) -> DataFrame:

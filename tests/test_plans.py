@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gradelake.operators import reports as R
-from gradelake.operators.extract import extract
+from gradelake.operators.extract import course_lines, extract, spread_pages
 from gradelake.operators.upsert import keyed_batch, upsert_enrollments
 from gradelake.sources.tables import read_pages
 from gradelake.sources.warehouse import read_stored
@@ -58,8 +58,7 @@ def test_extraction_plan_has_no_python(spark, small, wh):
 
 
 def test_line_dedupe_needs_no_extra_shuffle(spark, small, wh):
-    ex = extract(read_pages(spark, small), wh.grade_dim)
-    plan = _plan(ex.lines)
+    plan = _plan(course_lines(spread_pages(read_pages(spark, small))))
     # One exchange spreads the pages; removing copied rows reuses it.
     assert plan.count("Exchange hashpartitioning") == 1
 

@@ -1,6 +1,7 @@
 """Reports against DuckDB SQL, and laws of the load, on the sf0.001 tables."""
 
 import os
+from dataclasses import replace
 from decimal import Decimal
 
 import duckdb
@@ -13,7 +14,7 @@ from gradelake.operators.numbering import number_rows
 from gradelake.plans.load import load_pages
 from gradelake.session import run_folder
 from gradelake.sources.tables import read_pages
-from gradelake.sources.warehouse import read_stored, with_natural_keys
+from gradelake.sources.warehouse import read_stored, with_natural_keys, write_warehouse
 
 REPORTS = {
     "student_gpa": (R.student_gpa, R.STUDENT_GPA_SQL),
@@ -183,3 +184,26 @@ def test_batch_job_rerun_into_same_location(spark, small):
     first = sorted(map(tuple, run_transcript_batch(spark, small, location=where).collect()))
     second = sorted(map(tuple, run_transcript_batch(spark, small, location=where).collect()))
     assert first == second and first
+
+
+def test_one_student_batch_leaves_other_buckets_untouched(spark, small):
+    wh = read_stored(spark, small)
+    pages = read_pages(spark, small)
+    first = load_pages(wh, pages.limit(0), run_folder(spark, "whole")).warehouse
+    doc = extract(pages, wh.grade_dim).status.where("status = 'loaded'").orderBy("doc_id").first().doc_id
+    second = load_pages(first, pages.where(F.col("doc_id") == doc), run_folder(spark, "one-student")).warehouse
+    for name in ("student_dim", "enrollment_fact", "student_sums"):
+        before, after = first.buckets[name].found, second.buckets[name].found
+        assert len(before) > 10 and sum(after[i] != b for i, b in before.items()) == 1
+    whole = load_pages(wh, pages.where(F.col("doc_id") == doc), run_folder(spark, "one-whole")).warehouse
+    assert _facts(second) == _facts(whole) and _dims(second) == _dims(whole)
+    assert _rows(R.student_gpa(second).collect()) == _rows(R.student_gpa(replace(second, student_sums=None)).collect())
+
+
+def test_full_copy_needs_no_earlier_folder(spark, small):
+    wh = read_stored(spark, small)
+    loaded = load_pages(wh, read_pages(spark, small), run_folder(spark, "before-copy")).warehouse
+    where = run_folder(spark, "copy")
+    copied = write_warehouse(loaded, where)
+    assert all(b.path.startswith(where) for parts in copied.buckets.values() for b in parts.found.values())
+    assert _facts(copied) == _facts(loaded) and _dims(copied) == _dims(loaded)
