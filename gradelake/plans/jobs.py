@@ -8,7 +8,9 @@ location, which is shared storage on a cluster.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
+from datetime import UTC, datetime
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +25,11 @@ from gradelake.functions.patterns import ANY_CASE, Layout
 from gradelake.operators.extract import STAGED_COLUMNS, UNREAD, Extraction, extract, printed_totals, staged_rows, status_view, unread_pages
 from gradelake.operators.upsert import keyed_batch, upsert_courses, upsert_enrollments, upsert_students, upsert_terms
 from gradelake.plans.load import load_pages, load_staged, stage_batch
+from gradelake.plans.runs import Inbox, ingest_as_listed, ingest_in_turn
 from gradelake.session import run_folder
 from gradelake.sources.files import DEFAULT_FOLDER, decode_files, read_landing, scan_files
 from gradelake.sources.tables import read_files, read_pages, read_table
-from gradelake.sources.warehouse import Warehouse, empty_warehouse, read_stored, with_natural_keys
+from gradelake.sources.warehouse import Warehouse, empty_warehouse, read_stored, with_natural_keys, write_warehouse
 
 GRADED_COLUMNS = [
     "load_seq",
@@ -263,18 +266,46 @@ def run_transcript_batch(
 def ingest_folder(
     spark: SparkSession, landing: str, location: str | None = None, stored: str | None = None
 ) -> DataFrame:
-    """Load the transcript files that lie in the folder ``landing`` and return
-    the GPA ranking.
+    """Load the new transcript files in the folder ``landing`` and return the GPA
+    ranking.
 
-    They are merged into the warehouse at ``stored`` (an empty one by default).
-    The result is written under ``location``, which the next ingest can take as
-    ``stored`` and every report job as its folder.
+    The first ingest at ``location`` starts from the warehouse at ``stored`` (an
+    empty one by default); later ones go on from the last and decode only files
+    that none of them took.  Every report job can take ``location`` as its folder.
     """
-    wh = read_stored(spark, stored) if stored else empty_warehouse(spark)
-    pages = decode_files(scan_files(read_landing(spark, landing), landing)).persist(StorageLevel.MEMORY_AND_DISK)
-    loaded = load_pages(wh, pages, location or run_folder(spark, "ingest")).warehouse
-    pages.unpersist()
-    return R.gpa_ranking(loaded)
+    inbox = Inbox(location or run_folder(spark, "ingest"), read_stored(spark, stored) if stored else empty_warehouse(spark))
+    return R.gpa_ranking(inbox.ingest(read_landing(spark, landing), landing).after)
+
+
+def ingest_folders_in_turn(
+    spark: SparkSession, folder: str, landings: Sequence[str] = (DEFAULT_FOLDER + "arsip/", DEFAULT_FOLDER), location: str | None = None
+) -> DataFrame:
+    """Load landing folders of the stored file listing one after another; one row
+    per run says what it added and changed."""
+    inbox, listing = Inbox(location or run_folder(spark, "in-turn"), read_stored(spark, folder)), read_files(spark, folder)
+    return ingest_in_turn(inbox, landings, lambda _: listing)
+
+
+def ingest_real_folders_in_turn(spark: SparkSession, landings: str, location: str | None = None, stored: str | None = None) -> DataFrame:
+    """The same for real folders, given as one string with commas between them."""
+    inbox = Inbox(location or run_folder(spark, "in-turn"), read_stored(spark, stored) if stored else empty_warehouse(spark))
+    return ingest_in_turn(inbox, landings.split(","), lambda landing: read_landing(spark, landing))
+
+
+LISTING_TIMES = (datetime(2026, 4, 1, tzinfo=UTC), datetime(2026, 7, 1, tzinfo=UTC))
+
+
+def ingest_new_uploads(spark: SparkSession, folder: str, landing: str = DEFAULT_FOLDER, times: Sequence[datetime] = LISTING_TIMES) -> DataFrame:
+    """Ingest the stored listing as it grew, taking each upload once; returns the
+    ledger of all files."""
+    inbox = Inbox(run_folder(spark, "uploads"), read_stored(spark, folder))
+    return ingest_as_listed(inbox, read_files(spark, folder), landing, times).select("doc_id", "run", "status", "lines", "new_facts")
+
+
+def consolidate_warehouse(spark: SparkSession, folder: str, location: str) -> DataFrame:
+    """Copy the warehouse at ``folder`` whole to ``location``, so the folders of
+    earlier loads are no longer needed; returns its control totals."""
+    return R.warehouse_reconciliation(write_warehouse(read_stored(spark, folder), f"{location.rstrip('/')}/warehouse"))
 
 
 # ------------------------------------------------------------ reports

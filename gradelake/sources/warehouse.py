@@ -71,11 +71,12 @@ class Warehouse:
 
 
 def read_stored(spark: SparkSession, folder: str) -> Warehouse:
-    """The warehouse that a load committed under ``folder``, or else the
-    snapshot stored as ``<folder>/<table>.parquet``."""
-    loaded = f"{folder.rstrip('/')}/warehouse"
-    if is_committed(spark, loaded):
-        return read_written(spark, loaded)
+    """The warehouse that a load committed under ``folder``, the last one of the
+    ingest runs there, or else the snapshot stored as ``<folder>/<table>.parquet``."""
+    base = folder.rstrip("/")
+    for loaded in (f"{base}/warehouse", *(f"{base}/run={n}/load/warehouse" for n in reversed(_numbers(spark, base, "run=")))):
+        if is_committed(spark, loaded):
+            return read_written(spark, loaded)
     return Warehouse(
         **{name: read_table(spark, folder, name, schema) for name, schema in S.WAREHOUSE_TABLES.items()}
     )
@@ -108,11 +109,22 @@ def _fs_path(spark: SparkSession, location: str):
     return fs, path
 
 
-def is_committed(spark: SparkSession, location: str) -> bool:
-    fs, path = _fs_path(spark, f"{location.rstrip('/')}/{MANIFEST}/_SUCCESS")
+def _numbers(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """The numbers n of all subfolders named ``<prefix>n``, in order."""
+    fs, path = _fs_path(spark, folder)
+    names = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+    return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix))
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    fs, path = _fs_path(spark, location)
     return bool(fs.exists(path))
 
 
+def is_committed(spark: SparkSession, location: str) -> bool:
+    return exists(spark, f"{location.rstrip('/')}/{MANIFEST}/_SUCCESS")
+
+
 def write_table(df: DataFrame, name: str, location: str) -> DataFrame:
     """Write one warehouse table whole under ``location`` and return it read back."""
     path = f"{location.rstrip('/')}/{name}"
@@ -120,6 +132,15 @@ def write_table(df: DataFrame, name: str, location: str) -> DataFrame:
     return df.sparkSession.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def changed_buckets(before: Warehouse, after: Warehouse, name: str) -> tuple[DataFrame, DataFrame]:
+    """A table's rows before and after, without the buckets that both share."""
+    old, new = before.buckets.get(name), after.buckets.get(name)
+    if not old or not new or old.count != new.count:
+        return getattr(before, name), getattr(after, name)
+    spark, differ = after.student_dim.sparkSession, [i for i, b in new.found.items() if old.found.get(i) != b]
+    return tuple(read_buckets(spark, name, [t.found[i] for i in differ if i in t.found]) for t in (old, new))
+
+
 def bucket_of(key: str, count: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(count)).cast("int")
 

@@ -1,8 +1,12 @@
 """Uploads in real folders, loaded in turn into one warehouse."""
 
 import json
+import os
 
 from gradelake.plans import jobs as J
+from gradelake.plans.runs import FILE_KEY, Inbox
+from gradelake.sources.files import read_landing, scan_files
+from gradelake.sources.warehouse import empty_warehouse
 
 
 # Made-up transcripts.
@@ -31,3 +35,54 @@ def test_two_folders_in_turn(spark, tmp_path, scratch):
     assert after == {"5025201001": 3.5, "5025201002": 1.0}
     failing = {r.course_name for r in J.course_failure_rate(spark, f"{scratch}/may").collect()}
     assert failing == {"Algebra", "Logic"}
+
+
+def _files(folder, **content):
+    for i, (name, data) in enumerate(content.items()):
+        (folder / f"{name}.pdf").write_bytes(data)
+        os.utime(folder / f"{name}.pdf", (1_700_000_000 + i, 1_700_000_000 + i))
+
+
+def test_only_new_uploads_are_decoded(spark, tmp_path, scratch):
+    algebra = ("IF1001", "Algebra", "3", "2023/Gs", "A")
+    _files(tmp_path, a=transcript("5025201001", "Ani", algebra), bad=b"made-up broken upload", none=b"[]")
+    listing = read_landing(spark, str(tmp_path))
+    inbox = Inbox(f"{scratch}/inbox", empty_warehouse(spark))
+    assert {r.doc_id: (r.status, r.lines, r.new_facts) for r in inbox.ingest(listing, str(tmp_path)).ledger.collect()} == {
+        "a.pdf": ("loaded", 1, 1), "bad.pdf": ("decode_error", 0, 0), "none.pdf": ("no_header", 0, 0)}
+
+    def refuse(_):
+        raise AssertionError("nothing is left to decode")
+
+    again = Inbox(inbox.root, empty_warehouse(spark), refuse).ingest(listing, str(tmp_path))
+    assert again.number == 2 and again.ledger.isEmpty() and again.after.buckets == again.before.buckets
+
+    (tmp_path / "b.pdf").write_bytes(transcript("5025201002", "Budi", algebra))
+    third = inbox.ingest(read_landing(spark, str(tmp_path)), str(tmp_path))
+    assert [r.doc_id for r in third.ledger.collect()] == ["b.pdf"]
+    assert J.student_gpa(spark, inbox.root).count() == 2
+    assert sorted((r.run, r.doc_id) for r in inbox.ledger().collect()) == [(1, "a.pdf"), (1, "bad.pdf"), (1, "none.pdf"), (3, "b.pdf")]
+
+
+def test_a_stopped_run_takes_the_same_files_again(spark, tmp_path, scratch):
+    algebra = ("IF1001", "Algebra", "3", "2023/Gs", "A")
+    _files(tmp_path, a=transcript("5025201001", "Ani", algebra))
+
+    inbox = Inbox(f"{scratch}/stopped", empty_warehouse(spark))
+    listing = read_landing(spark, str(tmp_path))
+    scan_files(listing, str(tmp_path), FILE_KEY).select(*FILE_KEY, "doc_id").write.parquet(f"{inbox.root}/run=1/taken")  # then it stopped
+    (tmp_path / "b.pdf").write_bytes(transcript("5025201002", "Budi", algebra))
+    listing = read_landing(spark, str(tmp_path))
+    assert [[r.doc_id for r in inbox.ingest(listing, str(tmp_path)).ledger.collect()] for _ in range(2)] == [["a.pdf"], ["b.pdf"]]
+
+
+def test_folders_in_turn_give_a_row_each(spark, tmp_path, scratch):
+    algebra, logic = ("IF1001", "Algebra", "3"), ("IF1002", "Logic", "1")
+    first, second, none = (tmp_path / n for n in ("first", "second", "none"))
+    for folder in (first, second, none):
+        folder.mkdir()
+    _files(first, a=transcript("5025201001", "Ani", (*algebra, "2023/Gs", "A")), bad=b"made-up broken upload")
+    _files(second, a=transcript("5025201001", "Ani", ("IF1001", "Algebra", "4", "2023/Gs", "E"), (*logic, "2023/Gn", "C")), b=transcript("5025201002", "Budi", (*logic, "2023/Gn", "E")))
+    rows = J.ingest_real_folders_in_turn(spark, f"{first},{second},{none},{second}", f"{scratch}/turns").orderBy("run").collect()
+    assert [tuple(r)[2:] for r in rows] == [(2, 1, 1, 1, 1, 1, 0, 1), (2, 2, 1, 1, 1, 2, 1, 1), (0, 0, 0, 0, 0, 0, 0, 1), (2, 2, 0, 0, 0, 0, 0, 1)]
+    assert spark.read.parquet(f"{scratch}/turns/reports/gpa_ranking").count() == 1
