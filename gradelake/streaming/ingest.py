@@ -8,14 +8,18 @@ Spark replays after a stop rewrites exactly the same files: the checkpoint's
 offset log fixes which files belong to ``N``, and the results are
 deterministic.  Nothing is appended twice and nothing is lost.
 
-The warehouse is versioned by epoch: micro-batch ``N`` merges into the latest
-committed version before ``N`` (or the stored tables) and commits version
-``N``.
+The warehouse is versioned by epoch.  Micro-batch ``N`` merges into the latest
+version that holds only older files, together with everything that came after
+that version, and commits version ``N``.  Files mostly arrive in order, and then
+this is the last version and the new files alone; a late file costs a replay from
+where it belongs.  So the tables, keys included, are always those of one load of
+all files in the order of their times, however they arrived.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +50,14 @@ def landing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
     return as_listing(reader.load(folder))
 
 
+def listing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Binary file listings that land as Parquet files in a folder, as a stream."""
+    reader = spark.readStream.schema(S.FILES).option("maxFileAge", MAX_FILE_AGE)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(folder)
+
+
 def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Process everything available now, micro-batch by micro-batch."""
     query = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(
@@ -72,9 +84,10 @@ def _read_epochs(spark: SparkSession, out: str, kind: str, schema) -> DataFrame:
 # ------------------------------------------------------------ extraction
 
 def stream_extract(spark: SparkSession, landing: str, grade_dim: DataFrame, out: str, checkpoint: str,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+                   max_files_per_trigger: int | None = None, stream: DataFrame | None = None) -> DataFrame:
     """Staged rows of every landed file, appended per micro-batch under
-    ``out/staged/epoch=N``, with document statuses under ``out/status``."""
+    ``out/staged/epoch=N``, with document statuses under ``out/status``.
+    ``stream`` gives the listing of ``landing``; by default its real files."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
         pages = decode_files(scan_files(batch, landing)).persist(StorageLevel.MEMORY_AND_DISK)
@@ -84,7 +97,7 @@ def stream_extract(spark: SparkSession, landing: str, grade_dim: DataFrame, out:
         ex.release()
         pages.unpersist()
 
-    _run(landing_stream(spark, landing, max_files_per_trigger), handle, checkpoint)
+    _run(landing_stream(spark, landing, max_files_per_trigger) if stream is None else stream, handle, checkpoint)
     return _read_epochs(spark, out, "staged", S.STAGED).select(*STAGED_COLUMNS)
 
 
@@ -100,20 +113,22 @@ def utc_date(ts):
 
 
 def stream_status_counts(spark: SparkSession, landing: str, grade_dim: DataFrame, out: str, checkpoint: str,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None, stream: DataFrame | None = None) -> DataFrame:
     """Files per (upload day, document status), counted per micro-batch and
-    summed over all micro-batches; late files count on their own day."""
+    summed over all micro-batches; late files count on their own day.  A file
+    without pages has no header."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
         files = scan_files(batch, landing)
         pages = decode_files(files).persist(StorageLevel.MEMORY_AND_DISK)
         ex = extract(pages, grade_dim)
         days = files.select("doc_id", utc_date(F.col("modification_time")).alias("upload_date"))
-        counts = ex.status.join(days, "doc_id").groupBy("upload_date", "status").agg(F.count(F.lit(1)).alias("files"))
+        status = F.coalesce("status", F.lit("no_header")).alias("status")
+        counts = days.join(ex.status, "doc_id", "left").groupBy("upload_date", status).agg(F.count(F.lit(1)).alias("files"))
         counts.write.mode("overwrite").parquet(_epoch_dir(out, "counts", epoch))
         pages.unpersist()
 
-    _run(landing_stream(spark, landing, max_files_per_trigger), handle, checkpoint)
+    _run(landing_stream(spark, landing, max_files_per_trigger) if stream is None else stream, handle, checkpoint)
     parts = _read_epochs(spark, out, "counts", COUNT_SCHEMA)
     return parts.groupBy("upload_date", "status").agg(F.sum("files").cast("long").alias("files"))
 
@@ -160,15 +175,34 @@ def mtime_ordered(rows: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def _from_where_it_belongs(spark: SparkSession, stored: Warehouse, out: str, epoch: int) -> tuple[Warehouse, DataFrame]:
+    """The latest version older than all files of micro-batch ``epoch``, and the
+    staged rows of all micro-batches since then."""
+    place = lambda e: _epoch_dir(out, "warehouse", e)
+    rows = [spark.read.parquet(f"{place(epoch)}/batch/staged")]
+    file = F.struct("load_seq.modification_time", "load_seq.doc_id")
+    first, last = rows[0].agg(F.min(file), F.max(file)).first()
+    earlier = [e for e in _committed_epochs(spark, out) if e < epoch]
+    latest = lambda e: spark.read.schema(_LATEST).parquet(f"{place(e)}/latest_file").first().file
+    newest = max(filter(None, [last, *(latest(e) for e in earlier[-1:])]), default=None)
+    spark.createDataFrame([(newest,)], _LATEST).write.mode("overwrite").parquet(f"{place(epoch)}/latest_file")
+    while earlier and first and (before := latest(earlier[-1])) and before >= first:
+        rows.append(spark.read.parquet(f"{place(earlier.pop())}/batch/staged"))
+    current = read_written(spark, f"{place(earlier[-1])}/warehouse") if earlier else stored
+    return current, reduce(DataFrame.unionByName, rows)
+
+
+_LATEST = "file struct<modification_time: timestamp, doc_id: string>"
+
+
 def stream_load(spark: SparkSession, landing: str, stored: Warehouse, out: str, checkpoint: str,
-                max_files_per_trigger: int | None = None, rank: bool = False) -> Warehouse:
+                max_files_per_trigger: int | None = None, rank: bool = False, stream: DataFrame | None = None) -> Warehouse:
     """Merge every landed file into the warehouse, one version per micro-batch.
 
-    Inside a micro-batch rows load in (modification_time, doc_id, page_no,
-    table_no, row_no) order; the file source hands out files oldest first, so
-    consecutive micro-batches continue that order.  Statuses and rejected
-    documents of each micro-batch are kept beside its version; with ``rank``
-    the GPA ranking is rewritten after each micro-batch.
+    Rows load in (modification_time, doc_id, page_no, table_no, row_no) order
+    over all micro-batches.  Statuses and rejected documents of each micro-batch
+    are kept beside its version; with ``rank`` the GPA ranking is rewritten after
+    each micro-batch, from the sums that the load keeps.
     """
 
     def handle(batch: DataFrame, epoch: int) -> None:
@@ -181,13 +215,12 @@ def stream_load(spark: SparkSession, landing: str, stored: Warehouse, out: str,
         mtime_ordered(loadable_rows(ex), files).write.mode("overwrite").parquet(f"{base}/batch/staged")
         ex.release()
         pages.unpersist()
-        staged = spark.read.parquet(f"{base}/batch/staged")
-        current = current_warehouse(spark, stored, out, before=epoch)
+        current, staged = _from_where_it_belongs(spark, stored, out, epoch)
         loaded = load_staged(current, staged, base)
         if rank:
             gpa_ranking(loaded).write.mode("overwrite").parquet(f"{base}/gpa_ranking")
 
-    _run(landing_stream(spark, landing, max_files_per_trigger), handle, checkpoint)
+    _run(landing_stream(spark, landing, max_files_per_trigger) if stream is None else stream, handle, checkpoint)
     return current_warehouse(spark, stored, out)
 
 

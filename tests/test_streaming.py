@@ -28,6 +28,7 @@ FIRST = [
     ("bad.pdf", 1_700_000_300, b"\x00\x01 not json"),
     ("upper.PDF", 1_700_000_400, _doc("5026230009", "Skip", [["IF1001", "Intro", "3", "2023/Gs", "A"]])),
     ("part.pdf.part", 1_700_000_500, b"[]"),
+    ("none.pdf", 1_700_000_550, b"[]"),
     (".hidden.pdf", 1_700_000_600, _doc("5026230009", "Skip", [["IF1001", "Intro", "3", "2023/Gs", "A"]])),
     ("arsip/s9.pdf", 1_700_000_700, _doc("5026230009", "Skip", [["IF1001", "Intro", "3", "2023/Gs", "A"]])),
 ]
@@ -81,6 +82,7 @@ def test_stream_status_counts(spark, landing):
         ("2023-11-14", "loaded"): 3,
         ("2020-09-13", "loaded"): 1,
         ("2023-11-14", "decode_error"): 1,
+        ("2023-11-14", "no_header"): 1,
     }
 
 
@@ -88,6 +90,8 @@ def test_stream_load_equals_one_ordered_load(spark, landing):
     base = run_folder(spark, "stream-load-test")
     stored = empty_warehouse(spark)
     uri = "file:" + landing
+    I.stream_load(spark, uri, stored, f"{base}/out", f"{base}/ck", max_files_per_trigger=2, rank=True)
+    _write(landing, LATER)  # one of them is older than most files before it
     final = I.stream_load(spark, uri, stored, f"{base}/out", f"{base}/ck", max_files_per_trigger=2, rank=True)
     again = I.stream_load(spark, uri, stored, f"{base}/out", f"{base}/ck", max_files_per_trigger=2, rank=True)
     files = scan_files(read_landing(spark, uri), uri)
@@ -98,6 +102,8 @@ def test_stream_load_equals_one_ordered_load(spark, landing):
         return sorted(map(tuple, with_natural_keys(wh).collect()), key=str)
 
     assert facts(final) == facts(one) == facts(again)
+    for name in ("student_dim", "course_dim", "term_dim"):
+        assert sorted(map(tuple, getattr(final, name).collect()), key=str) == sorted(map(tuple, getattr(one, name).collect()), key=str)
     names = {r.student_id: r.student_name for r in final.student_dim.collect()}
     assert names["5026230001"] == "Ana Putri"
     ranking = I.latest_ranking(spark, stored, f"{base}/out").orderBy("rank").collect()
