@@ -3,7 +3,9 @@
 The model is an interpolated modified Kneser-Ney model of words and word pairs.
 Its tables hold every word and pair of the trusted text, dealt to shards by
 n-gram, and grow with it.  Each document sends its distinct words and pairs there
-and gets back what they save against spelling the words.  Spelling is the model's
+and gets back what they save against spelling the words.  Two helpers of fixed size
+spare most of that traffic and never change a result: the tasks hold the commonest
+n-grams themselves, and a filter tells which others the tables can't know.  Spelling is the model's
 lowest order: character 4-grams over 64 symbols, a table of fixed size.  A document
 is rejected when its perplexity lies far above the quartiles of trusted text in
 its language.
@@ -16,6 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +40,8 @@ HOLD_OUT, LEAST_HELD_OUT = 5, 20
 
 #: N-grams that one shard's table holds, about.
 SHARD_GRAMS = 2_000_000
+#: N-grams whose values every task holds, and the bits of the filter for the others.
+COMMON_GRAMS, FILTER_BITS = 1 << 18, 1 << 25
 #: Stands before the first and behind the last word of a text.
 BOUNDARY = np.uint64(0x5851F42D4C957F2D)
 BOUNDARY_SPELLED = -float(np.log(SYMBOLS))
@@ -115,11 +120,54 @@ class Model(NamedTuple):
 
 
 class WordModel(NamedTuple):
-    """``gains`` (gram, gain): nats that each known word or pair saves against
-    spelling; ``unknown``: nats that announce a spelled word."""
+    """``gains`` (gram, gain, n): nats that each known word or pair saves against
+    spelling; ``unknown``: nats that announce a spelled word; ``helpers``: the
+    commonest n-grams, sorted, their gains, and a bit for each remainder that some
+    n-gram leaves (plain arrays, which tasks can read without this library)."""
 
     gains: DataFrame
     unknown: float
+    helpers: Broadcast
+
+
+def common_gains(helpers: Broadcast, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which n-grams are among the commonest, and their gains (else 0)."""
+    common, gains, _ = helpers.value
+    if not len(common):
+        return np.zeros(len(grams), bool), np.zeros(len(grams))
+    place = np.minimum(np.searchsorted(common, grams), len(common) - 1)
+    found = common[place] == grams
+    return found, np.where(found, gains[place], 0.0)
+
+
+def may_know(helpers: Broadcast, grams: np.ndarray) -> np.ndarray:
+    """False for n-grams that aren't in the tables; true for the rest and a few others."""
+    bits = grams % np.uint64(FILTER_BITS)
+    return (helpers.value[2][(bits >> np.uint64(3)).astype(np.int64)] >> (bits & np.uint64(7)).astype(np.uint8)) & 1 > 0
+
+
+def pair_grams(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return mixed(before * np.uint64(0x9E3779B97F4A7C15) + words)
+
+
+def _named_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        before, words = (batch.column(i).to_numpy().view(np.uint64) for i in range(2))
+        yield pa.RecordBatch.from_arrays([pa.array(pair_grams(before, words).view(np.int64)), batch.column(2), batch.column(3)], ["gram", "gain", "n"])
+
+
+def word_model(gains: DataFrame, unknown: float) -> WordModel:
+    """The model with its two helpers, made from the stored ``gains``."""
+    common = gains.orderBy(F.desc("n"), "gram").limit(COMMON_GRAMS).toArrow()
+    grams, values = common["gram"].to_numpy().view(np.uint64), common["gain"].to_numpy()
+    order = np.argsort(grams)
+    place = F.col("gram").bitwiseAND(FILTER_BITS - 1)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63).cast("int"))
+    bits = gains.groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()  # FILTER_BITS / 64 rows at most
+    known = np.zeros(FILTER_BITS // 64, np.int64)
+    known[bits["at"].to_numpy()] = bits["bits"].to_numpy()
+    helpers = (grams[order], values[order], known.view(np.uint8))
+    return WordModel(gains, unknown, gains.sparkSession.sparkContext.broadcast(helpers))
 
 
 def _discounts(n: list[int]) -> list[float]:
@@ -176,7 +224,7 @@ def _sequence(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     words = np.insert(span_hashes(data, start, end), closes, BOUNDARY)
     texts = np.insert(np.searchsorted(offsets, start, side="right") - 1, closes, filled)
     before = np.concatenate([[BOUNDARY], words[:-1]]).astype(np.uint64)[: len(words)]
-    return words, mixed(before * np.uint64(0x9E3779B97F4A7C15) + words), before, texts
+    return words, pair_grams(before, words), before, texts
 
 
 def _spelled(column: pa.Array, table: np.ndarray) -> np.ndarray:
@@ -196,14 +244,18 @@ def train_words(trusted: DataFrame, model: Model, stage: Stage, text: str = "tex
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, 0):
             words, pairs, before, _ = _sequence(piece.column(0))
-            grams, at, n = np.unique(pairs, return_index=True, return_counts=True)
-            spelled = _spelled(piece.column(0), shared.value)[at]
-            columns = [grams.view(np.int64), before[at].view(np.int64), words[at].view(np.int64), spelled, n.astype(np.int64)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["gram", "before", "word", "spelled", "n"])
-
-    counted = trusted.select(F.col(text).alias("text")).mapInArrow(count, "gram long, before long, word long, spelled double, n long")
-    pairs = stage.write(counted.groupBy("gram", "before", "word", "spelled").agg(F.sum("n").alias("n")))
-    kinds = stage.write(pairs.groupBy("word", "spelled").agg(F.count(F.lit(1)).alias("n")))
+            _, at, n = np.unique(pairs, return_index=True, return_counts=True)
+            by_word = np.argsort(words[at], kind="stable")  # equal words side by side compress well
+            at, n = at[by_word], n[by_word]
+            once = np.ones(len(at), bool)  # all but one row of a word leave its spelling out
+            once[np.unique(words[at], return_index=True)[1]] = False
+            spelled = pa.array(_spelled(piece.column(0), shared.value)[at], mask=once)
+            columns = [pa.array(before[at].view(np.int64)), pa.array(words[at].view(np.int64)), spelled, pa.array(n.astype(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, ["before", "word", "spelled", "n"])
+
+    counted = trusted.select(F.col(text).alias("text")).mapInArrow(count, "before long, word long, spelled double, n long")
+    pairs = stage.write(counted.groupBy("before", "word").agg(F.max("spelled").alias("spelled"), F.sum("n").alias("n")))
+    kinds = stage.write(pairs.groupBy("word").agg(F.max("spelled").alias("spelled"), F.count(F.lit(1)).alias("n")))
 
     def discount(table: DataFrame) -> Column:
         found = table.agg(*[F.count_if(F.col("n") == k) for k in range(1, 5)]).first()
@@ -212,17 +264,17 @@ def train_words(trusted: DataFrame, model: Model, stage: Stage, text: str = "tex
     less, fewer = discount(pairs), discount(kinds)
     total, left = kinds.agg(F.sum("n"), F.sum(fewer)).first()
     if not total:
-        return WordModel(pairs.select("gram", F.lit(0.0).alias("gain")), 0.0)
+        return word_model(pairs.select(F.col("word").alias("gram"), F.lit(0.0).cast("float").alias("gain"), "n"), 0.0)
     unknown = left / total
     contexts = pairs.groupBy("before").agg(F.sum("n").alias("total"), (F.sum(less) / F.sum("n")).alias("back"))
     alone = (F.col("n") - fewer) / total + unknown * F.exp("spelled")
-    words = stage.write(kinds.withColumn("p", alone).join(contexts, F.col("word") == F.col("before")).select("word", "spelled", "p", "total", "back"))
+    words = stage.write(kinds.withColumn("p", alone).join(contexts, F.col("word") == F.col("before")).select("word", "spelled", "n", "p", "total", "back"))
     behind = small_side(words.select(F.col("word").alias("before"), "total", "back"))
     joined = pairs.drop("spelled").join(small_side(words.select("word", "p")), "word").join(behind, "before")
     lower = F.col("back") * F.col("p")
-    gains = joined.select("gram", F.log((F.col("n") - less) / F.col("total") / lower + 1).alias("gain"))
-    single = words.select(F.col("word").alias("gram"), (F.log(F.col("p") * F.col("back") / unknown) - F.col("spelled")).alias("gain"))
-    return WordModel(stage.write(gains.union(single)), -float(np.log(unknown)))
+    gains = joined.select("before", "word", F.log((F.col("n") - less) / F.col("total") / lower + 1).cast("float").alias("gain"), "n")
+    single = words.select(F.col("word").alias("gram"), (F.log(F.col("p") * F.col("back") / unknown) - F.col("spelled")).cast("float").alias("gain"), "n")
+    return word_model(stage.write(gains.mapInArrow(_named_pairs, single.schema).union(single)), -float(np.log(unknown)))
 
 
 def _dealt(grams: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
@@ -249,7 +301,7 @@ def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 shard, parts, grams, gains = row["shard"], [], np.zeros(0, np.uint64), np.zeros(0)
             found = np.frombuffer(row["grams"], np.uint64)
             if not row["request"]:
-                parts.append((found, np.frombuffer(row["numbers"], np.float64)))
+                parts.append((found, np.frombuffer(row["numbers"], np.float32)))
                 continue
             if parts:
                 grams, gains = (np.concatenate(x) for x in zip(*parts))
@@ -265,12 +317,16 @@ def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def text_gains(documents: DataFrame, model: WordModel, text: str = "text") -> DataFrame:
     """(text_key, gain) for each distinct text that isn't empty: the nats that its
-    known words and pairs save.  ``text_key`` is the text's 64-bit hash."""
+    known words and pairs save, without the common ones.  ``text_key`` is the text's
+    64-bit hash."""
+    helpers = model.helpers
     shards = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-model.gains.count() // SHARD_GRAMS))
 
     def table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             grams, gains = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()
+            rest = ~common_gains(helpers, grams)[0]
+            grams, gains = grams[rest], gains[rest]
             order = np.argsort(grams)
             grams, gains = grams[order], gains[order]
             if len(grams):
@@ -282,18 +338,21 @@ def text_gains(documents: DataFrame, model: WordModel, text: str = "text") -> Da
             if not len(words):
                 continue
             grams, texts, keys = np.concatenate([words, pairs]), np.concatenate([texts, texts]), piece.column(0).to_numpy()
+            asked = (may_know(helpers, grams) & ~common_gains(helpers, grams)[0]) | (grams == BOUNDARY)
+            grams, texts = grams[asked], texts[asked]
             order = np.lexsort((texts, grams))
             grams, texts = grams[order], texts[order]
             new = np.flatnonzero(np.append(True, (grams[1:] != grams[:-1]) | (texts[1:] != texts[:-1])))
             times, grams, texts = np.diff(np.append(new, len(grams))).astype(np.int32), grams[new], texts[new]
             rows = []
             for k, s in _dealt(grams, shards):
-                present, at = np.unique(texts[s], return_inverse=True)
-                rows.append((k, True, grams[s].tobytes(), times[s].tobytes(), at.astype(np.int32).tobytes(), keys[present].tobytes()))
+                by_text = np.argsort(texts[s], kind="stable")  # equal numbers side by side compress well
+                present, at = np.unique(texts[s][by_text], return_inverse=True)
+                rows.append((k, True, grams[s][by_text].tobytes(), times[s][by_text].tobytes(), at.astype(np.int32).tobytes(), keys[present].tobytes()))
             yield _packed(rows)
 
     asked = documents.select(F.xxhash64(text).alias("text_key"), F.col(text).alias("text")).mapInArrow(requests, _DEALT)
-    dealt = model.gains.mapInArrow(table, _DEALT).union(asked).repartition(shards, "shard").sortWithinPartitions("shard", "request")
+    dealt = model.gains.select("gram", "gain").mapInArrow(table, _DEALT).union(asked).repartition(shards, "shard").sortWithinPartitions("shard", "request")
     sums = dealt.mapInArrow(_look_up, "text_key long, gain double, copies long").groupBy("text_key").agg(F.sum("gain").alias("gain"), F.sum("copies").alias("copies"))
     return sums.select("text_key", (F.col("gain") / F.col("copies")).alias("gain"))  # copies of a text are summed together
 
@@ -301,15 +360,18 @@ def text_gains(documents: DataFrame, model: WordModel, text: str = "text") -> Da
 def measured(documents: DataFrame, model: Model, words: WordModel, gains: DataFrame, text: str = "text") -> DataFrame:
     """``documents`` with ``_nats``, the surprise of the whole text, and ``_characters``."""
     shared = documents.sparkSession.sparkContext.broadcast(model.surprise)
-    names, unknown = documents.columns, words.unknown
+    names, unknown, helpers = documents.columns, words.unknown, words.helpers
     at = names.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, at):
             grams, first = _grams(piece.column(at))
             sums = np.diff(np.concatenate([[0], np.cumsum(shared.value[grams], dtype=np.int64)])[first]) / STEPS
-            n = np.bincount(_sequence(piece.column(at))[3], minlength=piece.num_rows)
+            single, pairs, _, texts = _sequence(piece.column(at))
+            n = np.bincount(texts, minlength=piece.num_rows)
             sums += n * unknown - (n > 0) * BOUNDARY_SPELLED
+            for grams in (single, pairs):
+                sums -= np.bincount(texts, common_gains(helpers, grams)[1], piece.num_rows)
             yield pa.RecordBatch.from_arrays([*piece.columns, pa.array(sums), pa.array(np.diff(first).astype(np.int64))], [*names, "_nats", "_characters"])
 
     columns = [f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema.fields]
