@@ -158,7 +158,7 @@ def _named_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def word_model(gains: DataFrame, unknown: float) -> WordModel:
     """The model with its two helpers, made from the stored ``gains``."""
-    common = gains.orderBy(F.desc("n"), "gram").limit(COMMON_GRAMS).toArrow()
+    common = gains.where("n > 1").orderBy(F.desc("n"), "gram").limit(COMMON_GRAMS).toArrow()
     grams, values = common["gram"].to_numpy().view(np.uint64), common["gain"].to_numpy()
     order = np.argsort(grams)
     place = F.col("gram").bitwiseAND(FILTER_BITS - 1)
@@ -274,7 +274,9 @@ def train_words(trusted: DataFrame, model: Model, stage: Stage, text: str = "tex
     lower = F.col("back") * F.col("p")
     gains = joined.select("before", "word", F.log((F.col("n") - less) / F.col("total") / lower + 1).cast("float").alias("gain"), "n")
     single = words.select(F.col("word").alias("gram"), (F.log(F.col("p") * F.col("back") / unknown) - F.col("spelled")).cast("float").alias("gain"), "n")
-    return word_model(stage.write(gains.mapInArrow(_named_pairs, single.schema).union(single)), -float(np.log(unknown)))
+    stored = stage.write(gains.mapInArrow(_named_pairs, single.schema).union(single))
+    stage.discard(pairs)
+    return word_model(stored, -float(np.log(unknown)))
 
 
 def _dealt(grams: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:

@@ -17,12 +17,20 @@ class Stage:
 
     def __init__(self, spark: SparkSession, name: str):
         self.spark, self.folder, self.count = spark, run_folder(spark, name), 0
+        self.paths: dict[int, str] = {}
 
     def write(self, df: DataFrame) -> DataFrame:
         self.count += 1
         path = f"{self.folder}/{self.count}"
         df.write.parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        written = self.spark.read.schema(df.schema).parquet(path)
+        self.paths[id(written)] = path
+        return written
+
+    def discard(self, written: DataFrame) -> None:
+        """Delete a table that ``write`` returned and that no later step reads."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.paths.pop(id(written)))
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def small_side(stored: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
