@@ -106,6 +106,16 @@ def rejected_course_lines(pages: DataFrame, layout: Layout = STANDARD) -> DataFr
     )
 
 
+def code_rows(pages: DataFrame) -> DataFrame:
+    """Every table row with its first cell, whether it gives a course line, and
+    the code and term of that line."""
+    first = TX.clean_cell(F.get("cells", 0))
+    line = TX.is_course_code(F.col("first_cell")) & _reason().isNull()
+    return _parsed(table_rows(pages), STANDARD).withColumn("first_cell", first).select(
+        "doc_id", "first_cell", line.alias("is_line"), "course_code", "term_label"
+    )
+
+
 def decoded_only(rows: DataFrame, pages: DataFrame) -> DataFrame:
     """``rows`` without those of documents that have an error row."""
     failed = pages.where(F.col("error").isNotNull()).select("doc_id").distinct()

@@ -8,6 +8,7 @@ location, which is shared storage on a cluster.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
@@ -20,15 +21,19 @@ from gradelake.operators import advising as AD
 from gradelake.operators import analytics as AN
 from gradelake.operators import audit as AU
 from gradelake.operators import integrity as IN
+from gradelake.operators import planning as PL
 from gradelake.operators import reports as R
+from gradelake.operators import unread as UN
 from gradelake.functions.patterns import ANY_CASE, Layout
-from gradelake.operators.extract import STAGED_COLUMNS, UNREAD, Extraction, extract, printed_totals, staged_rows, status_view, unread_pages
+from gradelake.operators.extract import STAGED_COLUMNS, UNREAD, Extraction, code_rows, extract, printed_totals, staged_rows, status_view, unread_pages
+from gradelake.operators.release import LEAST_GROUP, research_extract as released
+from gradelake.operators.repair import repair
 from gradelake.operators.upsert import keyed_batch, upsert_courses, upsert_enrollments, upsert_students, upsert_terms
 from gradelake.plans.load import load_pages, load_staged, stage_batch
 from gradelake.plans.runs import Inbox, ingest_as_listed, ingest_in_turn
 from gradelake.session import run_folder
 from gradelake.sources.files import DEFAULT_FOLDER, decode_files, read_landing, scan_files
-from gradelake.sources.tables import read_files, read_pages, read_table
+from gradelake.sources.tables import read_files, read_pages, read_table, stored
 from gradelake.sources.warehouse import Warehouse, empty_warehouse, read_stored, with_natural_keys, write_warehouse
 
 GRADED_COLUMNS = [
@@ -115,6 +120,15 @@ def recover_set_aside_documents(spark: SparkSession, folder: str, layout: Layout
     return spark.read.parquet(f"{base}/staged")
 
 
+def unread_document_shapes(spark: SparkSession, folder: str) -> DataFrame:
+    """Shapes of the lines and rows in documents that the standard layout can't
+    read, as a start for the patterns of a further layout."""
+    pages = read_pages(spark, folder)
+    status = extract(pages, read_stored(spark, folder).grade_dim).status.select("doc_id", "status")
+    unread = stored(status.where(F.col("status").isin(*UNREAD)), "unread")
+    return UN.document_shapes(unread_pages(pages, unread), unread)
+
+
 def printed_total_check(spark: SparkSession, folder: str) -> DataFrame:
     return printed_totals(read_pages(spark, folder))
 
@@ -238,6 +252,18 @@ def gpa_changes_after_load(spark: SparkSession, folder: str) -> DataFrame:
     return AU.gpa_changes(wh, after)
 
 
+def unconfirmed_attempts(spark: SparkSession, folder: str, landing: str = DEFAULT_FOLDER) -> DataFrame:
+    """Stored attempts that the last transcript of their student no longer
+    shows; the landing folder is a later batch than the stored pages."""
+    wh = read_stored(spark, folder)
+    decoded = stored(decode_files(scan_files(read_files(spark, folder), landing)), "decoded")
+    batches = [read_pages(spark, folder), decoded]
+    last = stored(AU.last_documents([extract(pages, wh.grade_dim).documents for pages in batches]), "last-documents")
+    of_last = [pages.join(last.where(F.col("batch") == i).select("doc_id"), "doc_id", "left_semi") for i, pages in enumerate(batches)]
+    first, second = (code_rows(pages).withColumn("batch", F.lit(i)) for i, pages in enumerate(of_last))
+    return AU.unconfirmed_attempts(wh, last, first.unionByName(second))
+
+
 def student_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     wh, ex = _extraction(spark, folder)
     staged = ex.staged.select("student_id", "student_name", "entry_year").distinct()
@@ -308,6 +334,25 @@ def consolidate_warehouse(spark: SparkSession, folder: str, location: str) -> Da
     return R.warehouse_reconciliation(write_warehouse(read_stored(spark, folder), f"{location.rstrip('/')}/warehouse"))
 
 
+def repair_warehouse(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Write a repaired copy of the stored warehouse, and the facts set aside
+    beside it; returns the facts that are left."""
+    base = (location or run_folder(spark, "repair")).rstrip("/")
+    repaired, aside = repair(read_stored(spark, folder))
+    aside.write.mode("overwrite").parquet(f"{base}/facts_set_aside")
+    return write_warehouse(repaired, f"{base}/warehouse").enrollment_fact
+
+
+def research_extract(spark: SparkSession, folder: str, secret: str | None = None, k: int = LEAST_GROUP) -> DataFrame:
+    """Grades for researchers.  Without a ``secret`` a fresh one is drawn, so
+    pseudonyms of two releases can't be matched."""
+    return released(_stored(spark, folder), secret or secrets.token_hex(32), k)
+
+
+def course_demand_forecast(spark: SparkSession, folder: str, term: str = "Genap 2024/2025") -> DataFrame:
+    return PL.course_demand_forecast(_stored(spark, folder), term)
+
+
 # ------------------------------------------------------------ reports
 
 def _stored(spark: SparkSession, folder: str) -> Warehouse:
