@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import NumericType
 
 from gradelake.llm.storage import Stage
 
@@ -57,15 +57,37 @@ def hilbert_index(cells: list[Column], bits: int) -> Column:
     return F.aggregate(F.array(*[F.lit(b) for b in range(bits - 1, -1, -1)]), start, step)["index"]
 
 
-def _ordinal(df: DataFrame, name: str) -> Column:
-    """A number that sorts as the column does; a string's first six bytes count."""
-    kind, value = df.schema[name].dataType, df[name]
-    if isinstance(kind, NumericType):
-        return value.cast("double")
-    if not isinstance(kind, StringType):
-        value = value.cast("string")
-    head = F.rpad(F.hex(F.substring(F.encode(value, "UTF-8"), 1, 6)), 12, "0")
-    return F.conv(head, 16, 10).cast("double")
+def _comparable(df: DataFrame, name: str) -> Column:
+    """A dimension as a number or as a whole string; a null is the lowest value."""
+    if isinstance(df.schema[name].dataType, NumericType):
+        return F.coalesce(df[name].cast("double"), F.lit(float("-inf")))
+    return F.coalesce(df[name].cast("string"), F.lit(""))
+
+
+def _string_bounds(values: DataFrame, stage: Stage) -> list[str]:
+    """Values of the string column ``value`` that cut its rows into ``1 << CELL_BITS``
+    parts of about equal size.  Values are counted, sorted over partitions and
+    summed up in order, so long common beginnings don't matter."""
+    counted = values.groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+    counted = stage.write(counted.repartitionByRange("value").withColumn("part", F.spark_partition_id()))
+    total, before = 0, {}
+    for part, n in sorted(map(tuple, counted.groupBy("part").agg(F.sum("n")).collect())):  # one row a partition
+        before[part], total = total, total + n
+    if not total:
+        return []
+    offset = F.element_at(F.map_from_arrays(F.array(*map(F.lit, before)), F.array(*[F.lit(n).cast("long") for n in before.values()])), F.col("part"))
+    upto = F.sum("n").over(Window.partitionBy("part").orderBy("value")) + offset
+    cell = lambda rows: F.floor(rows * (1 << CELL_BITS) / total)
+    cuts = counted.withColumn("upto", upto).where(cell(F.col("upto")) > cell(F.col("upto") - F.col("n")))
+    return sorted((r["value"] for r in cuts.select("value").collect()), key=lambda v: v.encode())  # one row a cell at most
+
+
+def _cell(value: Column, bounds: Column) -> Column:
+    return F.size(F.filter(bounds, lambda b: b < value))
+
+
+#: Parts that the copies of one text are spread over when their place is looked up.
+SALTS = 16
 
 
 def shard_rows(documents: DataFrame, shards: int, dimensions: list[str], text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -74,40 +96,47 @@ def shard_rows(documents: DataFrame, shards: int, dimensions: list[str], text: s
 
     Rows of equal text lie side by side, at the smallest curve position of
     their group.  Nulls count as the lowest value of a dimension.  Existing
-    columns named shard or slot are replaced; an empty table stays empty.
+    columns named shard or slot are replaced, all others stay whatever their
+    names; an empty table stays empty.
     """
     documents = documents.drop("shard", "slot")
     stage = Stage(documents.sparkSession, "shards")
-    group = F.coalesce(F.xxhash64(F.col(text)), F.lit(0))
-    ordinals = [F.coalesce(_ordinal(documents, d), F.lit(-1.0)) for d in dimensions]
+    values = [_comparable(documents, d) for d in dimensions]
+    numeric = [d for d in dimensions if isinstance(documents.schema[d].dataType, NumericType)]
     cuts = [i / (1 << CELL_BITS) for i in range(1, 1 << CELL_BITS)]
-    bounds = documents.agg(*[F.percentile_approx(o, cuts, 10_000) for o in ordinals]).first()
-    cells = [
-        F.size(F.filter(F.array(*[F.lit(float(b)) for b in sorted(set(found or []))]).cast("array<double>"), lambda b, o=o: b < o))
-        for o, found in zip(ordinals, bounds)
-    ]
-    keys = [f"_shard_{x}" for x in ("group", "curve", "row")]
-    groups = documents.select(group.alias(keys[0]), hilbert_index(cells, CELL_BITS).alias(keys[1])).groupBy(keys[0]).agg(F.min(keys[1]).alias(keys[1]))
-    placed = documents.withColumn(keys[0], group).join(stage.write(groups), keys[0])
-
-    order = [F.col(keys[1]), F.col(keys[0]), F.col(doc_id)]
+    found = documents.agg(F.count(F.lit(1)), *[F.percentile_approx(values[dimensions.index(d)], cuts, 10_000) for d in numeric]).first()
+    bounds = dict(zip(numeric, found[1:]))
+    cells = []
+    for d, value in zip(dimensions, values):
+        kind = "double" if d in bounds else "string"
+        cut = sorted(set(bounds[d] or [])) if d in bounds else _string_bounds(documents.select(value.alias("value")), stage)
+        cells.append(_cell(value, F.array(*[F.lit(b) for b in cut]).cast(f"array<{kind}>")))
+
+    group = F.coalesce(F.xxhash64(documents[text]), F.lit(0))
+    salt = F.pmod(F.xxhash64(documents[doc_id]), F.lit(SALTS)).cast("int")
+    rows = documents.select(F.struct("*").alias("row"), documents[doc_id].alias("id"), group.alias("group"), salt.alias("salt"), hilbert_index(cells, CELL_BITS).alias("curve"))
+    # Only copies of a text that lie apart need to look up their common place.
+    apart = rows.groupBy("group").agg(F.min("curve").alias("first"), F.max("curve").alias("last")).where("first < last")
+    places = stage.write(apart.select("group", "first")).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    placed = rows.join(places, ["group", "salt"], "left").withColumn("curve", F.coalesce("first", "curve")).drop("first", "salt")
+
+    order = [F.col(c) for c in ("curve", "group", "id")]
     partitions = max(1, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     stored = stage.write(
-        placed.repartitionByRange(partitions, *order).sortWithinPartitions(*order).withColumn(keys[2], F.monotonically_increasing_id())
+        placed.repartitionByRange(partitions, *order).sortWithinPartitions(*order).select("row", F.monotonically_increasing_id().alias("at"))
     )
-    # The id holds the partition above its lower 33 bits and the row below them.
-    part = F.shiftright(keys[2], _POSITION_BITS)
-    counts = stored.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)  # one row a partition
-    offsets = counts.withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0))).drop("_rows")
-    total = stored.count()
-    place = F.col("_before") + F.col(keys[2]).bitwiseAND((1 << _POSITION_BITS) - 1)
-    shard = F.expr(f"(_place * {shards}) div {max(total, 1)}")
+    # ``at`` holds the partition above its lower 33 bits and the row below them.
+    part = F.shiftright("at", _POSITION_BITS)
+    counts = stored.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n"))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row a partition
+    offsets = counts.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    total = found[0]
+    place = F.col("before") + F.col("at").bitwiseAND((1 << _POSITION_BITS) - 1)
     first = F.expr(f"(shard * {total} + {shards - 1}) div {shards}")
     return (
-        stored.withColumn("_part", part).join(F.broadcast(offsets), "_part").withColumn("_place", place)
-        .withColumn("shard", shard.cast("int")).withColumn("slot", F.col("_place") - first)
-        .drop("_part", "_before", "_place", *keys)
+        stored.withColumn("part", part).join(F.broadcast(offsets), "part").withColumn("place", place)
+        .withColumn("shard", F.expr(f"(place * {shards}) div {max(total, 1)}").cast("int")).withColumn("slot", F.col("place") - first)
+        .select("row.*", "shard", "slot")
     )
 
 
