@@ -68,12 +68,13 @@ class DomainModel:
                 value = F.aggregate(held, value, _looked_up(table))
             df = df.withColumn(score, value)
         odds = lambda k: sum(F.exp(F.least(F.col(s) - F.col(scores[k]), F.lit(500.0))) for s in scores)
-        return df.withColumn("p", F.array(*[1 / odds(k) for k in range(len(scores))])).drop(*scores)
+        return df.withColumn("p", F.array(*[1 / odds(k) for k in range(len(scores))]).cast("array<double>")).drop(*scores)
 
 
 def fit_domains(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DomainModel:
     """Fit on at most ``LABELLED`` rows of ``labels`` (doc_id, domain), chosen
-    by a hash of the id.  Rows with a null are left out."""
+    by a hash of the id.  Rows with a null are left out; without any other the
+    model has no domains."""
     stage = Stage(documents.sparkSession, "domains")
     chosen = labels.select(F.col(doc_id).alias("id"), "domain").dropna().distinct().orderBy(F.xxhash64("id"), "id", "domain").limit(LABELLED)
     known = stage.write(
@@ -83,7 +84,7 @@ def fit_domains(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
     sizes = {r["domain"]: r["count"] for r in known.groupBy("domain").count().collect()}
     domains, total = sorted(sizes), sum(sizes.values())
     if not domains:
-        raise ValueError("no labelled document has a domain")
+        return DomainModel([], [], {})
     counts = known.select("domain", F.explode("words").alias("word")).where("word != ''").groupBy("word").pivot("domain", domains).count().fillna(0)
     found = sum(F.col(f"`{d}`") for d in domains)
     part = lambda seen, expected: F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
@@ -138,6 +139,7 @@ def mixing_rates(
     large as it can be without any domain growing.  Where soft memberships put the
     targets out of reach, it comes as near to them as any rates do.  A text without
     words has no tokens and keeps the rate 1; repeated rows each have a rate.
+    Where no labelled document has a domain, every rate is 1 and ``domains`` empty.
     """
     model = fit_domains(documents, labels, doc_id, text)
     stage = Stage(documents.sparkSession, "mixing")
@@ -167,23 +169,33 @@ def mixing_rates(
         found = np.array([x or 0.0 for x in rated.agg(*sums).first()])
         return found[: len(domains)], found[len(domains) : -1].reshape(len(domains), -1), found[-1]
 
+    named = F.map_from_arrays(F.array(*[F.lit(d) for d in model.domains]).cast("array<string>"), F.col("p"))
+    result = lambda rate: table.select(F.col("id").alias(doc_id), "text_hash", F.col("n").alias("n_tokens"), named.alias("domains"), rate.alias("rate"))
+    if not model.domains:
+        return result(F.lit(1.0))
     now = totals(np.zeros(len(domains)))[0]
     share = np.array([weights.get(d, 0.0) / sum(weights.values()) for d in model.domains])
     goal = share * min([h / s for h, s in zip(now, share) if s > 0], default=0.0)
     prices = least_squares_prices(totals, now, goal)
-    rate = F.when(F.col("n") == 0, 1.0).otherwise(rates(prices))
-    named = F.map_from_arrays(F.array(*[F.lit(d) for d in model.domains]), F.col("p"))
-    return table.select(F.col("id").alias(doc_id), "text_hash", F.col("n").alias("n_tokens"), named.alias("domains"), rate.alias("rate"))
+    return result(F.when(F.col("n") == 0, 1.0).otherwise(rates(prices)))
 
 
-def mixed(documents: DataFrame, labels: DataFrame, weights: dict[str, float], doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``documents`` with each row as often as its rate says, rounded to the
-    nearest whole number; no rate under one half stays."""
+def mixed(
+    documents: DataFrame, labels: DataFrame, weights: dict[str, float], doc_id: str = "doc_id", text: str = "text", whole: bool = False
+) -> DataFrame:
+    """``documents`` with each row as often as its rate says.
+
+    A hash of the id turns the fraction of a rate into a copy more or none, so
+    domains get their shares whatever the rates, and a rerun gives the same rows.
+    With ``whole`` rates are rounded instead: a filter that keeps each document
+    with a rate of one half or more.
+    """
     stage = Stage(documents.sparkSession, "mixed")
-    copies = F.floor(F.col("rate") + 0.5).cast("int")
-    # Rates depend on the text alone, and most are near 1: join only the others.
-    changed = stage.write(mixing_rates(documents, labels, weights, doc_id, text).select("text_hash", copies.alias("copies")).where("copies != 1").distinct())
-    joined = documents.join(small_side(changed), F.xxhash64(documents[text]) == changed["text_hash"], "left")
-    times = F.coalesce(F.col("copies"), F.lit(1))
+    # Rates depend on the text alone, and most are near 1: join only those that may change a row.
+    changes = (F.floor(F.col("rate") + 0.5) != 1) if whole else (F.col("rate") != 1)
+    rated = stage.write(mixing_rates(documents, labels, weights, doc_id, text).where(changes).groupBy("text_hash").agg(F.min("rate").alias("rate")))
+    chance = F.lit(0.5) if whole else F.pmod(F.xxhash64(documents[doc_id], F.lit("copies")), F.lit(1 << 30)) / (1 << 30)
+    joined = documents.join(small_side(rated), F.xxhash64(documents[text]) == rated["text_hash"], "left")
+    times = F.coalesce(F.floor(rated["rate"] + chance), F.lit(1)).cast("int")
     once = F.explode(F.when(times > 0, F.sequence(F.lit(1), times)))
-    return joined.withColumn("copies", once).select(*[documents[c] for c in documents.columns])
+    return joined.select(*[documents[c] for c in documents.columns], once.alias("_copy")).select(*[documents[c] for c in documents.columns])
