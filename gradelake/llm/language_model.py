@@ -408,13 +408,13 @@ def judged(documents: DataFrame, trusted_ids: DataFrame, doc_id: str = "doc_id",
     fence = lambda q: q[1] + FENCE * 2 * (q[1] - q[0])
     everywhere = known.agg(quartiles).first()["q"]
     default = F.lit(float(fence(everywhere)) if everywhere else float("inf"))
-    limits = stage.write(known.groupBy("language").agg(quartiles, F.count(F.lit(1)).alias("n")).where(F.col("n") >= LEAST_HELD_OUT).select("language", fence(F.col("q")).alias("limit")))
+    limits = stage.write(known.groupBy("language").agg(quartiles, F.count(F.lit(1)).alias("n")).where(F.col("n") >= LEAST_HELD_OUT).select(F.col("language").alias("_language"), fence(F.col("q")).alias("_limit")))
     perplexity = F.when(F.col("_characters") > 0, F.exp(F.col("_nats") / F.col("_characters")))
     scored = measured(documents.drop("surprise", "perplexity", "threshold", "kept"), model, words, gains, text)
     scored = scored.withColumn("surprise", surprise).withColumn("perplexity", perplexity).drop("_nats", "_characters")
     return (
-        scored.join(small_side(limits), F.coalesce(scored[lang], F.lit("")) == limits["language"], "left")
-        .withColumn("threshold", F.coalesce("limit", default)).drop("language", "limit")
+        scored.join(small_side(limits), F.coalesce(scored[lang], F.lit("")) == limits["_language"], "left")
+        .withColumn("threshold", F.coalesce("_limit", default)).drop("_language", "_limit")
         .withColumn("kept", F.col("surprise") <= F.col("threshold"))
     )
 
@@ -426,6 +426,10 @@ def classify(documents: DataFrame, trusted_ids: DataFrame, doc_id: str = "doc_id
     )
 
 
-def accepted(documents: DataFrame, trusted_ids: DataFrame, **names: str) -> DataFrame:
-    """The rows of ``documents`` that the classifier keeps."""
-    return judged(documents, trusted_ids, **names).where("kept").select(*documents.columns)
+def accepted(documents: DataFrame, trusted_ids: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
+    """The rows of ``documents`` that the classifier keeps, whatever further
+    columns they have."""
+    names = {c: f"_column{i}" for i, c in enumerate(documents.columns)}
+    ids = trusted_ids.select(F.col(doc_id).alias(names[doc_id]))
+    scored = judged(documents.toDF(*names.values()), ids, names[doc_id], names[text], names[lang])
+    return scored.where("kept").select(*names.values()).toDF(*names)
