@@ -35,7 +35,7 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Bring toxic text to no tokens at all and leave all other text as it is."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").where("toxic is not null")
     domains = labels.select("doc_id", F.when(F.col("toxic") == 1, "toxic").otherwise("clean").alias("domain"))
-    return mixing.mixed(docs, domains, {"clean": 1.0})
+    return mixing.mixed(docs, domains, {"clean": 1.0}, whole=True)
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
