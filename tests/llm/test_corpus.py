@@ -179,6 +179,16 @@ def test_chunked_counts_equal_whole_texts():
             assert [counter.count(text, 700, 160), counter.count(text, 300, 150), *counter.counts([text])] == [want] * 3
 
 
+def test_counts_outlast_forgotten_pre_tokens(monkeypatch):
+    from tokenizers import Tokenizer
+
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    monkeypatch.setattr(tokens, "REMEMBERED", 3)
+    texts = ["a long text of several words " * 3000, "some short text", "", "another one"]
+    want = [len(whole.encode(t, add_special_tokens=False).ids) for t in texts]
+    assert tokens.TokenCounter(whole).counts(texts) == want
+
+
 def test_secrets(spark):
     # Made-up credentials.
     key = "9fK2mQ7xLpR4tZ8vW1nBs6"
