@@ -36,3 +36,15 @@ def test_repeated_pages_keep_their_text(spark):
     long = ("long " * 200_000).strip()
     assert got == [(1, PLAIN), (2, PLAIN), (3, long), (3, long)]
     assert html_text.page_text(df.limit(0)).count() == 0
+
+
+def test_text_beside_an_article_is_compared_across_the_host(spark):
+    menu = "Home News Sports Weather Travel Contact About Imprint Help"
+    lead = "a lead that stands above the article of this page only"
+    rows = [
+        (1, "http://h.example/a", f"<div>{menu}</div><div>{lead}</div><article>First</article>"),
+        (2, "http://h.example/b", f"<div>{menu}</div><article>Second</article>"),
+        (3, "http://h.example/c", f"<div>{menu}</div><div>{PLAIN}</div>"),
+    ]
+    got = html_text.page_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {1: f"{lead}\n\nFirst", 2: "Second", 3: PLAIN}
