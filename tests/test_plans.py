@@ -70,3 +70,12 @@ def test_fact_merge_has_no_nested_loops(spark, small, wh):
     plan = _plan(upsert_enrollments(wh.enrollment_fact, keyed))
     for op in FORBIDDEN:
         assert op not in plan
+
+
+@pytest.mark.parametrize("name", ["time_to_pass"])
+def test_attempt_reports_hash_numbers_and_spread_by_size(spark, wh, name, monkeypatch):
+    monkeypatch.setattr(R, "TASK_FACTS", 100)
+    plan = _plan(getattr(R, name)(wh))
+    assert "SortAggregate" not in plan
+    tasks = -(-wh.enrollment_fact.count() // 100)
+    assert "hashpartitioning(student_id#" in plan and f", {tasks})" in plan
