@@ -72,7 +72,7 @@ def test_fact_merge_has_no_nested_loops(spark, small, wh):
         assert op not in plan
 
 
-@pytest.mark.parametrize("name", ["time_to_pass"])
+@pytest.mark.parametrize("name", ["time_to_pass", "repeated_attempts"])
 def test_attempt_reports_hash_numbers_and_spread_by_size(spark, wh, name, monkeypatch):
     monkeypatch.setattr(R, "TASK_FACTS", 100)
     plan = _plan(getattr(R, name)(wh))
