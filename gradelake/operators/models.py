@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradelake.functions.numeric import gpa_of
-from gradelake.operators.reports import FAIL_LETTER, student_gpa_sums, term_index
+from gradelake.operators.reports import FAIL_LETTER, spread_facts, student_gpa_sums, term_index
 from gradelake.session import checkpoint_dir
+from gradelake.sources.tables import stored
 from gradelake.sources.warehouse import Warehouse
 
 # Largest course vector kept on the Spark driver.
@@ -240,16 +241,22 @@ def gpa_forecast(wh: Warehouse, min_terms: int = 6) -> DataFrame:
 def grade_profiles(wh: Warehouse) -> tuple[DataFrame, list[str]]:
     """Mean grade points per student in each course group (the two-letter
     prefix of the course code); groups a student never took are 0."""
-    a = _attempts(wh).withColumn("grp", F.substring("course_code", 1, 2))
+    courses = wh.course_dim.select("course_sk", F.substring("course_code", 1, 2).alias("grp"))
+    a = (
+        spread_facts(wh, ["course_sk", "term_sk", "grade_sk"]).join(courses, "course_sk").join(wh.term_dim.select("term_sk"), "term_sk")
+        .join(wh.grade_dim.select("grade_sk", F.col("points").cast("double").alias("pts")), "grade_sk")
+    )
     # Two capital letters: at most 676 groups.
-    groups = sorted(r.grp for r in a.select("grp").distinct().collect())
-    prof = a.groupBy("student_sk", "student_id").pivot("grp", groups).agg(F.avg("pts"))
-    return prof.fillna(0.0, subset=groups), groups
+    taken = courses.join(wh.enrollment_fact.select("course_sk").distinct(), "course_sk", "left_semi")
+    groups = sorted(r.grp for r in taken.where("grp is not null").select("grp").distinct().collect())
+    means = a.groupBy("student_sk").pivot("grp", groups).agg(F.avg("pts")).fillna(0.0, subset=groups)
+    return means.join(wh.student_dim.select("student_sk", "student_id"), "student_sk"), groups
 
 
 def student_profile_clusters(wh: Warehouse, k: int = 6, seed: int = 7) -> DataFrame:
     """K-means clusters of students' grade profiles over course groups."""
     prof, groups = grade_profiles(wh)
+    prof = stored(prof, "profiles")  # read again by every step of the fit
     assembler = VectorAssembler(inputCols=groups, outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     km = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=50)

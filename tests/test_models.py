@@ -126,3 +126,27 @@ def test_audit_sample_is_reproducible_and_bounded(spark):
         assert abs(sizes.get(year, 0) - expected) <= 3 * (expected ** 0.5) + 1
     c = AN.audit_sample(students, 0.05, seed=12)
     assert sorted(a.collect()) != sorted(c.collect())
+
+
+@pytest.mark.parametrize("fit,name", [(M.student_profile_clusters, "profiles")])
+def test_fits_read_their_input_from_a_written_table(wh, monkeypatch, fit, name):
+    written, write = [], M.stored
+    monkeypatch.setattr(M, "stored", lambda df, to: written.append(to) or write(df, to))
+    assert fit(wh).count() and written == [name]
+
+
+def test_profiles_are_mean_points_per_group(wh):
+    got, groups = M.grade_profiles(wh)
+    facts = (
+        wh.enrollment_fact.join(wh.course_dim, "course_sk").join(wh.grade_dim, "grade_sk").join(wh.term_dim, "term_sk").join(wh.student_dim, "student_sk")
+        .select("student_id", "course_code", "points").collect()
+    )
+    points = {}
+    for r in facts:
+        points.setdefault((r.student_id, r.course_code[:2]), []).append(float(r.points))
+    rows = got.collect()
+    assert {r.student_id for r in rows} == {s for s, _ in points}
+    for r in rows:
+        for g in groups:
+            p = points.get((r.student_id, g), [0.0])
+            assert abs(r[g] - sum(p) / len(p)) < 1e-9
