@@ -113,7 +113,7 @@ TARGET_TERM = "Genap 2024/2025"
 
 def _attempts(wh: Warehouse) -> DataFrame:
     return (
-        wh.enrollment_fact.join(wh.student_dim.select("student_sk", "student_id"), "student_sk")
+        spread_facts(wh, ["enrollment_pk", "course_sk", "term_sk", "grade_sk", "credits_taken", "weighted_points"]).join(wh.student_dim.select("student_sk", "student_id"), "student_sk")
         .join(wh.course_dim.select("course_sk", "course_code"), "course_sk")
         .join(wh.term_dim.select("term_sk", "term_label", "academic_year", "semester"), "term_sk")
         .join(wh.grade_dim.select("grade_sk", "letter", "points", "passed"), "grade_sk")
@@ -131,16 +131,18 @@ def _prior(per_term: DataFrame, key: str, cols: list[str]) -> DataFrame:
 
 
 def risk_features(wh: Warehouse) -> DataFrame:
-    """Per graded attempt: label and features from strictly earlier terms."""
-    a = _attempts(wh)
-    s_term = a.groupBy("student_sk", "t").agg(
-        F.count(F.lit(1)).cast("double").alias("n"), F.sum("fail").alias("e"), F.sum("pts").alias("pt")
-    )
+    """Per graded attempt: label and features from strictly earlier terms.
+
+    A student's attempts are few and already lie in one task, so windows look
+    back over them; courses are first reduced to one row per term."""
+    a = _attempts(wh).where("t is not null")
     c_term = a.groupBy("course_code", "t").agg(F.count(F.lit(1)).cast("double").alias("n"), F.sum("fail").alias("e"))
-    sc_first = a.groupBy("student_sk", "course_code").agg(F.min("t").alias("t_first"))
-    sp = _prior(s_term, "student_sk", ["n", "e", "pt"])
     cp = _prior(c_term, "course_code", ["n", "e"]).withColumnsRenamed({"prior_n": "c_n", "prior_e": "c_e"})
-    j = a.join(sp, ["student_sk", "t"]).join(cp, ["course_code", "t"]).join(sc_first, ["student_sk", "course_code"])
+    before = Window.partitionBy("student_sk").orderBy("t").rangeBetween(Window.unboundedPreceding, -1)
+    sums = {"prior_n": F.count(F.lit(1)).over(before).cast("double")}
+    sums |= {f"prior_{name}": F.coalesce(F.sum(c).over(before), F.lit(0.0)) for name, c in (("e", "fail"), ("pt", "pts"))}
+    first = F.min("t").over(Window.partitionBy("student_sk", "course_code"))
+    j = a.withColumns(sums).withColumn("t_first", first).join(cp, ["course_code", "t"])
     # Smoothed rates: a new student or course starts at the overall prior.
     return j.select(
         "enrollment_pk",
@@ -163,7 +165,7 @@ RISK_FEATURES = ["student_fail_rate", "student_mean_points", "student_attempts",
 def failure_risk(wh: Warehouse, target_term: str = TARGET_TERM) -> DataFrame:
     """Probability that each graded attempt of ``target_term`` fails, from a
     logistic regression trained on all earlier attempts."""
-    feats = risk_features(wh)
+    feats = stored(risk_features(wh), "risk-features")
     target = wh.term_dim.where(F.col("term_label") == target_term).select(
         term_index(F.col("academic_year"), F.col("semester")).alias("t_target")
     )

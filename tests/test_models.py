@@ -128,7 +128,7 @@ def test_audit_sample_is_reproducible_and_bounded(spark):
     assert sorted(a.collect()) != sorted(c.collect())
 
 
-@pytest.mark.parametrize("fit,name", [(M.student_profile_clusters, "profiles")])
+@pytest.mark.parametrize("fit,name", [(M.student_profile_clusters, "profiles"), (M.failure_risk, "risk-features")])
 def test_fits_read_their_input_from_a_written_table(wh, monkeypatch, fit, name):
     written, write = [], M.stored
     monkeypatch.setattr(M, "stored", lambda df, to: written.append(to) or write(df, to))
