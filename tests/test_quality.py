@@ -155,3 +155,11 @@ def test_batch_reviews(spark):
     unknown = {tuple(r) for r in AU.unknown_letters(batch).collect()}
     assert unknown == {("t", 1, 1)}
     assert batch.where(F.col("grade_sk").isNull()).count() == 1
+
+
+def test_identity_steps_read_written_tables(spark, monkeypatch):
+    written, write = [], AU.stored
+    monkeypatch.setattr(AU, "stored", lambda df, to: written.append(to) or write(df, to))
+    people = spark.createDataFrame([("1", "A b", 2020), ("2", "a  B", 2020), ("3", "C", None)], "student_id string, student_name string, entry_year int")
+    got = {r.student_id: (r.cluster_id, r.size) for r in AU.identity_clusters(people, people).collect()}
+    assert got == {"1": ("1", 2), "2": ("1", 2), "3": ("3", 1)} and written == ["identities", "links"]
