@@ -100,3 +100,10 @@ def test_an_error_halfway_leaves_one_error_row():
 
     rows = pd.concat(_decoded(failing))
     assert len(rows) == 1 and rows.iloc[0]["error"] == "ValueError: made-up failure"
+
+
+def test_pages_of_many_small_documents_leave_in_small_frames():
+    page = ["a" * 1000, []]  # made up for the test
+    batch = pd.DataFrame({"doc_id": [f"{i}.pdf" for i in range(5000)], "content": [json.dumps([page]).encode()] * 5000})
+    frames = [len(frame) for frame in files._decode_batches(files.json_pages)(iter([batch]))]
+    assert sum(frames) == 5000 and max(frames) * 1000 <= files.HANDED_BYTES
