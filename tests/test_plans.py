@@ -2,14 +2,16 @@
 Python evaluation outside document decoding, and scans that read only the
 columns a report needs."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
 from gradelake.operators import reports as R
 from gradelake.operators.extract import course_lines, extract, spread_pages
-from gradelake.operators.upsert import keyed_batch, upsert_enrollments
-from gradelake.sources.tables import read_pages
-from gradelake.sources.warehouse import read_stored
+from gradelake.operators.upsert import MEASURES, TRIPLE, keyed_batch, upsert_enrollments
+from gradelake.sources.tables import read_pages, stored
+from gradelake.sources.warehouse import read_stored, with_natural_keys
 
 FORBIDDEN = ["BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas"]
 
@@ -79,3 +81,18 @@ def test_attempt_reports_hash_numbers_and_spread_by_size(spark, wh, name, monkey
     assert "SortAggregate" not in plan
     tasks = -(-wh.enrollment_fact.count() // 100)
     assert "hashpartitioning(student_id#" in plan and f", {tasks})" in plan
+
+
+def test_fact_merge_moves_stored_facts_once(spark, wh):
+    facts = wh.enrollment_fact
+    keyed = stored(facts.where("enrollment_pk % 10 = 0").select(
+        *TRIPLE, F.col("grade_sk").alias("first_grade"), F.col("grade_sk").alias("last_grade"), F.col("enrollment_pk").alias("first_seq"), *MEASURES
+    ))
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(with_natural_keys(replace(wh, enrollment_fact=upsert_enrollments(facts, keyed))))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    # One exchange for facts and batch, and one for the students they are shown with.
+    assert plan.count("Exchange hashpartitioning(student_sk#") == 2
