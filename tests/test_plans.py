@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gradelake.operators import reports as R
 from gradelake.operators.extract import course_lines, extract, spread_pages
 from gradelake.operators.upsert import MEASURES, TRIPLE, keyed_batch, upsert_enrollments
+from gradelake.plans import jobs
 from gradelake.sources.tables import read_pages, stored
 from gradelake.sources.warehouse import read_stored, with_natural_keys
 
@@ -96,3 +97,10 @@ def test_fact_merge_moves_stored_facts_once(spark, wh):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
     # One exchange for facts and batch, and one for the students they are shown with.
     assert plan.count("Exchange hashpartitioning(student_sk#") == 2
+
+
+def test_merge_jobs_read_the_pages_of_a_batch_once(spark, small, monkeypatch):
+    kept, stage = [], jobs.stage_batch
+    monkeypatch.setattr(jobs, "stage_batch", lambda ex, location: kept.extend(df.is_cached for df in ex.cached) or stage(ex, location))
+    jobs._batch(spark, small)
+    assert kept == [True, True]
