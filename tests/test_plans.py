@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from gradelake.operators import reports as R
 from gradelake.operators.extract import course_lines, extract, spread_pages
-from gradelake.operators.upsert import MEASURES, TRIPLE, keyed_batch, upsert_enrollments
+from gradelake.operators.upsert import MEASURES, TRIPLE, keyed_batch, merge_into_buckets, upsert_enrollments
 from gradelake.plans import jobs
 from gradelake.sources.tables import read_pages, stored
-from gradelake.sources.warehouse import read_stored, with_natural_keys
+from gradelake.sources.warehouse import read_buckets, read_stored, with_natural_keys, write_merged_facts
 
 FORBIDDEN = ["BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas"]
 
@@ -104,3 +104,24 @@ def test_merge_jobs_read_the_pages_of_a_batch_once(spark, small, monkeypatch):
     monkeypatch.setattr(jobs, "stage_batch", lambda ex, location: kept.extend(df.is_cached for df in ex.cached) or stage(ex, location))
     jobs._batch(spark, small)
     assert kept == [True, True]
+
+
+def test_load_finds_new_facts_without_moving_stored_ones_again(spark, wh, scratch):
+    facts = wh.enrollment_fact
+    sample = facts.where("enrollment_pk % 10 = 0 and student_sk is not null and course_sk is not null and term_sk is not null")
+    # Every second row of this made-up batch is of a course that isn't stored.
+    keyed = stored(sample.select(
+        "student_sk", F.when(F.col("enrollment_pk") % 20 == 0, F.col("course_sk") + 100_000).otherwise(F.col("course_sk")).alias("course_sk"), "term_sk",
+        F.lit(1).cast("long").alias("first_grade"), F.lit(2).cast("long").alias("last_grade"), (-F.col("enrollment_pk")).alias("first_seq"),
+        F.lit(9).alias("credits_taken"), F.lit(8).alias("credits_earned"), F.lit(7).cast("decimal(5,2)").alias("weighted_points"),
+    ))
+    for latest_grade in (False, True):
+        merged = merge_into_buckets(facts, keyed, 16, latest_grade)
+        plan = _plan(merged)
+        assert plan.count("Exchange") == 1 and "Join" not in plan
+        top = facts.agg(F.max("enrollment_pk")).first()[0]
+        found = write_merged_facts(merged, f"{scratch}/{latest_grade}", 16, top).found
+        written = read_buckets(spark, "enrollment_fact", found.values())
+        plain = upsert_enrollments(facts, keyed, latest_grade).select(*written.columns)
+        assert sorted(found) == list(range(16)) and written.where(F.col("enrollment_pk") > top).count() > 0
+        assert written.exceptAll(plain).isEmpty() and plain.exceptAll(written).isEmpty()
