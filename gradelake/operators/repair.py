@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gradelake import schemas as S
 from gradelake.operators.upsert import MEASURES, TRIPLE
 from gradelake.sources.tables import stored
-from gradelake.sources.warehouse import Warehouse
+from gradelake.sources.warehouse import Warehouse, in_buckets
 
 #: What makes a dimension row unique, beside its surrogate key.
 NATURAL = {"student_dim": "student_id", "course_dim": "course_code", "term_dim": "term_label", "grade_dim": "letter"}
@@ -50,7 +50,7 @@ def _one_per_key(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
     return facts.join(repeated, key, "left_anti").unionByName(first.select(key, "first.*")), others
 
 
-def repair(wh: Warehouse) -> tuple[Warehouse, DataFrame]:
+def repair(wh: Warehouse, buckets: int | None = None) -> tuple[Warehouse, DataFrame]:
     """The warehouse with all key rules kept, and the facts set aside.
 
     Dimension rows alike in their natural key become one, and facts follow it.
@@ -58,6 +58,9 @@ def repair(wh: Warehouse) -> tuple[Warehouse, DataFrame]:
     ``unmatched``.  Facts of one student, course and term become one: key and
     grade of the first, measures of the last, as repeated loads leave them.
     Facts with a null key are legal and stay.
+
+    With ``buckets``, facts are merged where they will be written: they lie in that
+    many, named in the column ``bucket``.
     """
     dims, facts, columns = {}, wh.enrollment_fact, S.ENROLLMENT_FACT.fieldNames()
     facts, others = _one_per_key(facts.select(*columns))
@@ -72,14 +75,17 @@ def repair(wh: Warehouse) -> tuple[Warehouse, DataFrame]:
         others.withColumn("unmatched", F.array(F.lit("enrollment_pk")))
     )
     kept = judged.where(F.size("unmatched") == 0).withColumns({k: F.col(f"_{k}") for k in (*TRIPLE, "grade_sk")}).select(*columns)
+    place = [] if buckets is None else ["bucket"]
+    if place:
+        kept = in_buckets(kept, "enrollment_fact", buckets)
 
     whole = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in TRIPLE])
-    merged = kept.where(whole).groupBy(*TRIPLE).agg(
+    merged = kept.where(whole).groupBy(*place, *TRIPLE).agg(
         F.min("enrollment_pk").alias("first"),
         F.min_by("grade_sk", "enrollment_pk").alias("grade_sk"),
         *[F.max_by(m, "enrollment_pk").alias(m) for m in MEASURES],
     ).withColumnRenamed("first", "enrollment_pk")
-    return Warehouse(**dims, enrollment_fact=kept.where(~whole).unionByName(merged.select(*columns))), aside
+    return Warehouse(**dims, enrollment_fact=kept.where(~whole).unionByName(merged.select(*columns, *place))), aside
 
 
 def _kept_keys_sql(name: str) -> str:

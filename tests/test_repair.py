@@ -71,3 +71,10 @@ def test_job_equals_sql_and_keeps_its_laws(spark, small, scratch):
     assert _rows(again.enrollment_fact) == _rows(found) and aside.count() == 0
     set_aside = spark.read.parquet(f"{scratch}/facts_set_aside")
     assert set_aside.count() > 0 and set_aside.where(F.size("unmatched") == 0).count() == 0
+
+
+def test_facts_are_merged_where_they_are_written(spark, small):
+    repaired, _ = repair(read_stored(spark, small), 16)
+    plan = repaired.enrollment_fact._jdf.queryExecution().executedPlan().toString()
+    # One exchange each for facts with whole keys and for those with a null part.
+    assert "keys=[bucket#" in plan and plan.count("Exchange") == 2
