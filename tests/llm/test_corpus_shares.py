@@ -68,6 +68,30 @@ def test_mixes_without_labels_or_documents(spark):
     assert mixing.mixed(docs.limit(0), labels, {"clean": 1.0}).count() == 0
 
 
+def test_perplexity_does_not_depend_on_what_tasks_hold(spark, monkeypatch):
+    rng = random.Random(6)
+    texts = [made_up(rng, 50) for _ in range(120)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate([*texts, *texts[:9], "", None])], "doc_id long, text string, lang string")
+    score = lambda: {r.doc_id: r.perplexity for r in language_model.classify(docs, docs.where("doc_id < 80").select("doc_id")).collect() if r.perplexity}
+    want = score()
+    monkeypatch.setattr(language_model, "COMMON_GRAMS", 3)  # nearly all words and pairs are looked up
+    monkeypatch.setattr(language_model, "SHARD_GRAMS", 300)
+    got = score()
+    assert got == pytest.approx(want, rel=1e-5) and got[0] == pytest.approx(got[120])
+
+
+def test_a_request_gets_one_answer_however_many_texts_it_has():
+    import numpy as np
+
+    grams, gains, n = np.array([5, 9], np.uint64), np.array([1.5, 2.0], np.float32), 1000
+    texts = np.arange(n, dtype=np.int32)
+    asked = [grams, np.full(2, n // 2, np.int32), np.concatenate([texts[::2], texts[1::2]]), np.ones(n, np.int32)]
+    rows = [(0, False, grams.tobytes(), gains.tobytes(), b"", b"", None, b""), (0, True, *[a.tobytes() for a in asked], 7, np.arange(n).tobytes())]
+    answers = list(language_model._look_up(iter([language_model._packed(rows)])))
+    assert sum(a.num_rows for a in answers) == 1
+    assert language_model._added(language_model.pa.Table.from_batches(answers))["gain"].to_pylist() == [1.5, 2.0] * (n // 2)
+
+
 def test_accepted_rows_keep_columns_of_any_name(spark):
     rng = random.Random(9)
     rows = [(i, made_up(rng, 30), "en", "l", "k", 1.5) for i in range(60)]
